@@ -80,9 +80,17 @@ def label_summary(valid: DataFrame, compat: bool = False) -> DataFrame:
     non-null success flag.  Every double is rounded to one decimal, half to
     even, from the exact value.
     """
+    return label_summary_from_histogram(sample_histogram(valid, ["build_id", "label"]), compat)
+
+
+def label_summary_from_histogram(hist: DataFrame, compat: bool = False) -> DataFrame:
+    """Label summary from counts per (build_id, label, elapsed_ms, success).
+
+    Lets a summary be rebuilt from any source of such counts, such as the
+    running state of a streaming job, without touching the samples again.
+    """
     keys = ["build_id", "label"]
-    stats = histogram_stats(sample_histogram(valid, keys), keys, SUMMARY_QUANTILES)
-    return summary_from_stats(stats, keys, compat)
+    return summary_from_stats(histogram_stats(hist, keys, SUMMARY_QUANTILES), keys, compat)
 
 
 def label_percentiles(valid: DataFrame) -> DataFrame:
