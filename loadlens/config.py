@@ -40,16 +40,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    Stores below it outlive the session, so a later run finds what an earlier
+    one wrote.
     The library never invents a machine-local folder: callers running on a
     cluster must configure one.
     """
     sc = spark.sparkContext
-    found = sc.getCheckpointDir()
+    found = spark.conf.get("spark.checkpoint.dir", None)
+    if found and not sc.getCheckpointDir():
+        sc.setCheckpointDir(found)
     if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
-        if found:
-            sc.setCheckpointDir(found)
-            found = sc.getCheckpointDir() or found
+        found = sc.getCheckpointDir()
     if not found:
         raise RuntimeError(
             "loadlens needs a shared folder for stores and checkpoints: "

@@ -35,7 +35,7 @@ def classify_lines(lines: DataFrame, marker: str = config.MARKER_TEXT) -> DataFr
     epoch = _field(1).try_cast("decimal(38,6)")
     kind = (
         F.when(contains_text("line", marker), F.lit("marker"))
-        .when(F.trim(F.col("line")) == "", F.lit("empty"))
+        .when(F.col("line").rlike(r"^\s*$"), F.lit("empty"))
         .when((n == N_FIELDS) & (_field(0) != "") & epoch.isNotNull(), F.lit("reading"))
         .when(_field(1) == "time", F.lit("header"))
         .otherwise(F.lit("malformed"))
