@@ -190,7 +190,7 @@ def read_monitor_lines(spark: SparkSession, files: DataFrame) -> DataFrame:
     uris = [r.uri for r in mon.select("uri").collect()]
     if not uris:
         return spark.createDataFrame([], "build_id bigint, line_no bigint, line string")
-    text = spark.read.option("wholetext", "true").text(uris).withColumn("uri", F.col("_metadata.file_path"))
+    text = spark.read.text(uris, wholetext=True).withColumn("uri", F.col("_metadata.file_path"))
     body = F.regexp_replace("value", r"\r?\n$", "")
     lines = text.select("uri", F.posexplode(F.split(body, r"\r?\n")).alias("pos", "line"))
     return lines.join(mon.select("uri", "build_id"), "uri").select(
@@ -204,7 +204,7 @@ def read_builds(spark: SparkSession, files: DataFrame) -> DataFrame:
         build_dir(F.col("path")), F.lit("/build.xml"))))
     uris = [r.uri for r in xml.select("uri").collect()]
     if uris:
-        text = spark.read.option("wholetext", "true").text(uris).select(
+        text = spark.read.text(uris, wholetext=True).select(
             F.col("_metadata.file_path").alias("uri"), F.col("value").alias("build_xml"))
         xml = xml.join(text, "uri").select("build_id", "build_xml")
     else:

@@ -15,7 +15,8 @@ current result reads, per key, the row of the latest batch.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens import config
@@ -52,9 +53,18 @@ def run_to_end(counts: DataFrame, sink: str, checkpoint: str, name: str | None =
     w.start().awaitTermination()
 
 
-def current_state(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
-    """The latest written row of every key of a live job's output."""
-    df = spark.read.parquet(sink)
+def current_state(spark: SparkSession, sink: str, keys: list[str], schema=None) -> DataFrame:
+    """The latest written row of every key of a live job's output.
+
+    ``schema`` (of the running counts) gives an empty state before the first
+    batch has been written.
+    """
+    try:
+        df = spark.read.parquet(sink)
+    except AnalysisException:
+        if schema is None:
+            raise
+        df = spark.createDataFrame([], schema).withColumn("batch", F.lit(0).cast("long"))
     cols = [c for c in df.columns if c != "batch"]
     latest = df.groupBy(*[F.col(k) for k in keys]).agg(
         F.max_by(F.struct(*[c for c in cols if c not in keys]), "batch").alias("_v"))
@@ -128,8 +138,9 @@ def sample_counts(samples: DataFrame) -> DataFrame:
 
 def live_label_summary_from(spark: SparkSession, source: str, sink: str, checkpoint: str,
                             max_files: int | None = None) -> DataFrame:
-    run_to_end(sample_counts(stream_samples(spark, source, max_files)), sink, checkpoint)
-    state = current_state(spark, sink, ["build_id", "kind", "label", "elapsed_ms", "success"])
+    counts = sample_counts(stream_samples(spark, source, max_files))
+    run_to_end(counts, sink, checkpoint)
+    state = current_state(spark, sink, ["build_id", "kind", "label", "elapsed_ms", "success"], counts.schema)
     hist = _chosen(state).where(F.col("label").isNotNull())
     return M.label_summary_from_histogram(hist)
 
@@ -153,8 +164,9 @@ def failure_counts(samples: DataFrame) -> DataFrame:
 
 def live_error_series_from(spark: SparkSession, source: str, sink: str, checkpoint: str,
                            max_files: int | None = None) -> DataFrame:
-    run_to_end(failure_counts(stream_samples(spark, source, max_files)), sink, checkpoint)
-    state = current_state(spark, sink, ["build_id", "kind", "bucket"])
+    counts = failure_counts(stream_samples(spark, source, max_files))
+    run_to_end(counts, sink, checkpoint)
+    state = current_state(spark, sink, ["build_id", "kind", "bucket"], counts.schema)
     return _chosen(state).where(F.col("bucket").isNotNull()).select("build_id", "bucket", "errors")
 
 
@@ -179,8 +191,9 @@ def code_counts(samples: DataFrame) -> DataFrame:
 
 def live_response_codes_from(spark: SparkSession, source: str, sink: str, checkpoint: str,
                              max_files: int | None = None) -> DataFrame:
-    run_to_end(code_counts(stream_samples(spark, source, max_files)), sink, checkpoint)
-    state = current_state(spark, sink, ["build_id", "kind", "response_code", "timed"])
+    counts = code_counts(stream_samples(spark, source, max_files))
+    run_to_end(counts, sink, checkpoint)
+    state = current_state(spark, sink, ["build_id", "kind", "response_code", "timed"], counts.schema)
     return (
         _chosen(state).where(F.col("response_code").isNotNull())
         .groupBy("build_id", "response_code")
@@ -205,8 +218,9 @@ def cpu_sums(lines: DataFrame) -> DataFrame:
 
 def live_host_cpu_from(spark: SparkSession, source: str, sink: str, checkpoint: str,
                        max_files: int | None = None) -> DataFrame:
-    run_to_end(cpu_sums(stream_lines(spark, source, max_files)), sink, checkpoint)
-    state = current_state(spark, sink, ["build_id", "server_name"])
+    counts = cpu_sums(stream_lines(spark, source, max_files))
+    run_to_end(counts, sink, checkpoint)
+    state = current_state(spark, sink, ["build_id", "server_name"], counts.schema)
     means = state.select(
         "build_id", "server_name",
         *[(F.col(f"{c}_sum") / F.nullif(F.col(f"{c}_n"), F.lit(0))).alias(c)
