@@ -203,6 +203,32 @@ def mean_series_in_zone(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_
         "build_id", "bucket", "mean_ms")
 
 
+def label_p95_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact 95th-percentile latency per build, label and bucket, unrounded."""
+    return TS.latency_series(_valid(spark, tables_dir), ["build_id", "label"], {"p95_ms": "0.95"},
+                             rounded=False, mean=False)
+
+
+def build_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per build: first and last sample time, span, requests, failures and rate.
+
+    ``requests_per_minute`` divides the valid requests by the span in
+    minutes (at least one second), rounded to one decimal half to even.
+    """
+    from loadlens.functions.scalar import round_ratio_tenth
+
+    agg = S.with_time(_valid(spark, tables_dir)).groupBy("build_id").agg(
+        F.min("ts").alias("first_sample"), F.max("ts").alias("last_sample"),
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("success") == F.lit(False)).alias("failures"),
+    )
+    span = (F.unix_seconds("last_sample") - F.unix_seconds("first_sample")).alias("span_s")
+    return agg.select(
+        "build_id", "first_sample", "last_sample", span, "requests", "failures",
+        round_ratio_tenth(F.col("requests") * 60, F.greatest(span, F.lit(1))).alias("requests_per_minute"),
+    )
+
+
 def error_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failures per build and bucket, from the first to the last failure."""
     return TS.error_series(_valid(spark, tables_dir), ["build_id"])

@@ -11,13 +11,16 @@ from loadlens import config
 def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Return ``df`` marked for broadcast if it has at most ``max_rows`` rows.
 
-    The table is cached and counted first, so the size is measured rather than
-    estimated.  Beyond the limit it is returned unmarked and the join falls
-    back to a shuffle join, where adaptive execution splits skewed keys.
+    The table is checkpointed to the shared checkpoint folder and counted, so
+    its size is measured rather than estimated, it is computed once, and a
+    lost executor does not force it to be recomputed.  Beyond the limit it is
+    returned unmarked and the join falls back to a shuffle join, where
+    adaptive execution splits skewed keys.
     """
     spark = df.sparkSession
     limit = config.broadcast_row_limit(spark) if max_rows is None else max_rows
-    cached = df.cache()
-    if cached.count() <= limit:
-        return F.broadcast(cached)
-    return cached
+    config.checkpoint_dir(spark)
+    stored = df.checkpoint(eager=True)
+    if stored.count() <= limit:
+        return F.broadcast(stored)
+    return stored

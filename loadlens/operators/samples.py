@@ -23,13 +23,13 @@ SAMPLE_COLUMNS = [
 
 
 def results_choice(samples: DataFrame) -> DataFrame:
-    """One row per build: the results file its samples are taken from."""
+    """One row per build (``_build``): the results file its samples come from (``_chosen``)."""
     return (
         samples.where(F.col("source_file").isin(config.PLAIN_RESULTS, config.ZIPPED_RESULTS))
         .groupBy("build_id")
         .agg(F.max((F.col("source_file") == config.PLAIN_RESULTS).cast("int")).alias("_plain"))
         .select(
-            "build_id",
+            F.col("build_id").alias("_build"),
             F.when(F.col("_plain") == 1, F.lit(config.PLAIN_RESULTS))
             .otherwise(F.lit(config.ZIPPED_RESULTS))
             .alias("_chosen"),
@@ -45,7 +45,7 @@ def chosen_results(samples: DataFrame, choice: DataFrame | None = None) -> DataF
     """
     if choice is None:
         choice = bounded_broadcast(results_choice(samples))
-    cond = (samples["build_id"] == choice["build_id"]) & (samples["source_file"] == choice["_chosen"])
+    cond = (F.col("build_id") == F.col("_build")) & (F.col("source_file") == F.col("_chosen"))
     return samples.join(choice, cond, "left_semi")
 
 
@@ -115,7 +115,7 @@ def duplicate_sample_report(samples: DataFrame) -> DataFrame:
     by the full row, not by build.
     """
     choice = bounded_broadcast(results_choice(samples))
-    flagged = samples.join(choice, "build_id", "left").withColumn(
+    flagged = samples.join(choice, F.col("build_id") == F.col("_build"), "left").drop("_build").withColumn(
         "_is_chosen", F.coalesce(F.col("source_file") == F.col("_chosen"), F.lit(False))
     )
     totals = flagged.groupBy("build_id").agg(

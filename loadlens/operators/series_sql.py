@@ -42,6 +42,8 @@ LATENCY_P95_SERIES_SQL = _latency("build_id", "build_id, bucket, p95_ms", {"p95_
 LABEL_MEAN_SERIES_SQL = _latency("build_id, label", "build_id, label, bucket, mean_ms", {})
 LABEL_MEDIAN_SERIES_SQL = _latency("build_id, label", "build_id, label, bucket, median_ms",
                                    {"median_ms": "0.5"}, mean=False)
+LABEL_P95_SERIES_SQL = _latency("build_id, label", "build_id, label, bucket, p95_ms", {"p95_ms": "0.95"},
+                                rounded=False, mean=False)
 ERROR_SERIES_SQL = _errors("build_id")
 LABEL_ERROR_SERIES_SQL = _errors("build_id, label")
 
@@ -104,3 +106,15 @@ LABEL_SLUGS_SQL = VALID_SAMPLES_SQL + """, labels AS (
   FROM valid)
 SELECT build_id, label, label_slug, count(*) OVER (PARTITION BY build_id, label_slug) > 1 AS clash FROM labels
 """
+
+BUILD_THROUGHPUT_SQL = VALID_SAMPLES_SQL + """, agg AS (
+  SELECT build_id, min(ts) AS first_sample, max(ts) AS last_sample, count(*) AS requests,
+         count_if(success = false) AS failures FROM valid GROUP BY build_id)
+SELECT build_id, first_sample, last_sample,
+  CAST(epoch(last_sample) - epoch(first_sample) AS BIGINT) AS span_s,
+  CAST(requests AS BIGINT) AS requests, CAST(failures AS BIGINT) AS failures,
+  CAST(round_even(CAST(requests * 60 AS DECIMAL(38,0))
+       / greatest(CAST(epoch(last_sample) - epoch(first_sample) AS BIGINT), 1), 1) AS DOUBLE)
+    AS requests_per_minute
+FROM agg
+"""

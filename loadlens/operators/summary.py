@@ -150,14 +150,10 @@ def sorted_label_summary(summary: DataFrame) -> DataFrame:
     Order: error rate descending with nulls last, then the label trimmed and
     lower-cased, then the exact label as a final tie-break.
     """
-    w = Window.partitionBy("build_id").orderBy(
-        F.col("error_pct").desc_nulls_last(),
-        F.lower(F.trim(F.col("label"))).asc(),
-        F.col("label").asc(),
-    )
-    return summary.select(
-        "build_id", F.row_number().over(w).alias("position"), *SUMMARY_COLUMNS[1:]
-    )
+    from loadlens.operators.sorting import sort_table
+
+    ranked = sort_table(summary, [("error_pct", False)], within=["build_id"], tie="label")
+    return ranked.select("build_id", "position", *SUMMARY_COLUMNS[1:])
 
 
 def distinct_labels(valid_with_ts: DataFrame) -> DataFrame:

@@ -205,3 +205,16 @@ def test_null_keys_form_no_group(spark):
 def test_filter_by_takes_a_function(spark, tables):
     df = jobs.filter_by(spark, tables, lambda d: d["label"] == F.lit("/home"))
     assert df.count() == 5  # four in build 10, one in build 9
+
+
+def test_sort_table_puts_nulls_last_both_ways(spark):
+    from loadlens.operators.sorting import sort_table
+    df = spark.createDataFrame([(1, " b", 2.0), (1, "A", None), (1, "a", 2.0), (1, "c", 1.0)],
+                               "build_id long, label string, d double")
+    asc = [r["label"] for r in sort_table(df, [("d", True)], ["build_id"]).orderBy("position").collect()]
+    desc = [r["label"] for r in sort_table(df, [("d", False)], ["build_id"]).orderBy("position").collect()]
+    assert asc == ["c", "a", " b", "A"]
+    assert desc == ["a", " b", "c", "A"]
+    by_label = [r["label"] for r in sort_table(df, [("label", True)], ["build_id"], tie=None)
+                .orderBy("position").collect()]
+    assert by_label == ["A", "a", " b", "c"]
