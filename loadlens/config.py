@@ -1,8 +1,8 @@
 """Shared constants and session-level settings.
 
-The defaults reproduce the behaviour of the original report generator: ten
-minute buckets, the ``exclude_`` warm-up pattern, the two results file names
-and the regression thresholds.
+The defaults are the conventions of the load-test reports: ten minute
+buckets, the ``exclude_`` warm-up pattern, the two results file names and the
+regression thresholds.
 """
 
 from __future__ import annotations

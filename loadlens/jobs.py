@@ -377,7 +377,7 @@ def compare_builds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compare_builds_positional(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Diffs aligned by row position in label order (original behaviour)."""
+    """Diffs aligned by row position in label order (legacy alignment)."""
     return C.compare_builds_positional(_summary(spark, tables_dir), _ranks(spark, tables_dir))
 
 
@@ -393,7 +393,7 @@ def regression_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def regression_verdicts_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original report's literal colour rule for each diff."""
+    """The legacy colour rule for each diff, kept to compare with older reports."""
     return C.regression_verdicts(
         C.compare_builds(_summary(spark, tables_dir), _ranks(spark, tables_dir)), compat=True)
 

@@ -52,7 +52,7 @@ def compare_builds(summary: DataFrame, ranks: DataFrame) -> DataFrame:
 
 
 def compare_builds_positional(summary: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Diffs aligned by row position in label order, as the original report did.
+    """Diffs aligned by row position in label order, the legacy alignment.
 
     Each build's summary rows are numbered in ascending code-point order of the
     label; row i of an older build is paired with row i of the current build,
@@ -94,7 +94,7 @@ def verdict(diff, base, floor, pct: float = config.REGRESSION_PCT) -> Column:
 
 def verdict_compat(diff, base, pct: float = config.REGRESSION_PCT,
                    floor: float = config.LATENCY_FLOOR_MS) -> Column:
-    """The original report's literal cell-colour rule.
+    """The legacy cell-colour rule, kept to compare with older reports.
 
     Missing values read as 0; the first matching rule wins: ``d = 0`` or
     ``b = 0`` is neutral; ``r < pct`` or ``d < 50`` (signed) is neutral;

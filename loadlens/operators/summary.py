@@ -54,7 +54,7 @@ def error_pct(compat: bool = False) -> Column:
     """Error rate in percent, exactly rounded.
 
     Default: ``100 * failures / n``, so a label that always fails gives 100.0.
-    ``compat=True`` keeps the original report's result: no rate at all for a
+    ``compat=True`` keeps the legacy result: no rate at all for a
     label without a single success.
     """
     failures = F.col("n") - F.col("successes")

@@ -3,7 +3,7 @@
 Used by the tests as an independent statement of what the Spark operators
 return, over the input tables registered as views under their names.
 Quantiles are spelled out with row numbers and exact DECIMAL arithmetic, so
-half-way values round to even exactly, as the contract of the operators says.
+half-way values round to even exactly, as the operators do.
 """
 
 from fractions import Fraction

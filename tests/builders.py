@@ -41,13 +41,13 @@ MONITORING_10 = [
 DESCRIPTOR_10 = """<?xml version='1.0' encoding='UTF-8'?>
 <build>
   <actions>
-    <hudson.model.ParametersAction>
+    <ci.model.ParametersAction>
       <parameters>
-        <hudson.model.StringParameterValue><name>USERS</name><value>50</value></hudson.model.StringParameterValue>
-        <hudson.model.StringParameterValue><name>NOTE</name><value/></hudson.model.StringParameterValue>
-        <hudson.model.BooleanParameterValue><name>WARM</name><value>true</value></hudson.model.BooleanParameterValue>
+        <ci.model.StringParameterValue><name>USERS</name><value>50</value></ci.model.StringParameterValue>
+        <ci.model.StringParameterValue><name>NOTE</name><value/></ci.model.StringParameterValue>
+        <ci.model.BooleanParameterValue><name>WARM</name><value>true</value></ci.model.BooleanParameterValue>
       </parameters>
-    </hudson.model.ParametersAction>
+    </ci.model.ParametersAction>
   </actions>
   <displayName>release-2</displayName>
 </build>
