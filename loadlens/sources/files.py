@@ -11,21 +11,16 @@ as Parquet.  Inputs are only read.
   paths, sizes and times are read.
 * Plain results are read by Spark's CSV reader with a fixed schema applied by
   position (the header line is skipped, never used for names or types).
-* Zipped results are opened on the executors by an Arrow-batched
-  ``mapInPandas`` that streams each archive member through the standard CSV
-  parser and emits bounded batches.
+* Zipped results are opened on the executors by ``mapInArrow``, which
+  streams each archive member through Arrow's CSV reader in bounded blocks.
 * Descriptors and monitoring files are small and read whole per file.
 """
 
 from __future__ import annotations
 
-import csv
 import io
 import sys
 import zipfile
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,8 +36,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Columns of a results file, by position.
 RESULTS_CSV = T.StructType([f for f in REQUEST_SAMPLES.fields if f.name not in ("build_id", "source_file")])
 
-BATCH_ROWS = 50_000
-
 
 def _relative(path_col, root: str):
     """Path below ``root``, whatever URI scheme prefix the listing adds."""
@@ -112,54 +105,47 @@ def _attach(rows: DataFrame, files: DataFrame) -> DataFrame:
     return rows.join(meta, "uri").select(*[f.name for f in REQUEST_SAMPLES.fields])
 
 
-def _parse_value(text: str, kind):
-    if text == "":
-        return None
-    try:
-        if isinstance(kind, (T.LongType, T.IntegerType)):
-            return int(text)
-        if isinstance(kind, T.BooleanType):
-            low = text.strip().lower()
-            return True if low == "true" else False if low == "false" else None
-    except ValueError:
-        return None
-    return text
+def _arrow_types():
+    import pyarrow as pa
 
+    kinds = {"bigint": pa.int64(), "int": pa.int32(), "boolean": pa.bool_(), "string": pa.string()}
+    return {f.name: kinds[f.dataType.simpleString()] for f in RESULTS_CSV.fields}
 
-def _zip_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    names = [f.name for f in RESULTS_CSV.fields]
-    kinds = [f.dataType for f in RESULTS_CSV.fields]
-
-    def frame(rows, uri):
-        df = pd.DataFrame(rows, columns=names)
-        for n, k in zip(names, kinds):
-            if isinstance(k, (T.LongType, T.IntegerType)):
-                df[n] = df[n].astype("Int64")
-            elif isinstance(k, T.BooleanType):
-                df[n] = df[n].astype("boolean")
-        df["uri"] = uri
-        return df
 
+def _zip_batches(batches):
+    """Arrow batches of the rows of each zipped results file in ``batches``.
+
+    Each archive member is streamed through Arrow's CSV reader in blocks, so
+    memory stays bounded by the block size whatever the file size.  Quoted
+    line breaks stay inside their field; an unquoted empty field is null and
+    a quoted empty one is empty text; rows with a wrong field count are
+    skipped.
+    """
+    import pyarrow as pa
+    from pyarrow import csv as pacsv
+
+    names = [f.name for f in RESULTS_CSV.fields]
+    read = pacsv.ReadOptions(column_names=names, skip_rows=1, block_size=8 << 20)
+    parse = pacsv.ParseOptions(newlines_in_values=True, invalid_row_handler=lambda row: "skip")
+    convert = pacsv.ConvertOptions(column_types=_arrow_types(), null_values=[""], strings_can_be_null=True,
+                                   quoted_strings_can_be_null=False, true_values=["true", "TRUE", "True"],
+                                   false_values=["false", "FALSE", "False"])
     for batch in batches:
-        for uri, content in zip(batch["path"], batch["content"]):
-            with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        paths = batch.column("path").to_pylist()
+        contents = batch.column("content")
+        for i, uri in enumerate(paths):
+            with zipfile.ZipFile(io.BytesIO(contents[i].as_py())) as archive:
                 for member in archive.namelist():
                     if member.endswith("/"):
                         continue
                     with archive.open(member) as raw:
-                        reader = csv.reader(io.TextIOWrapper(raw, encoding="utf-8", newline=""))
-                        next(reader, None)
-                        rows = []
-                        for rec in reader:
-                            if not rec:
-                                continue
-                            rec = (rec + [""] * len(names))[: len(names)]
-                            rows.append([_parse_value(v, k) for v, k in zip(rec, kinds)])
-                            if len(rows) >= BATCH_ROWS:
-                                yield frame(rows, uri)
-                                rows = []
-                        if rows:
-                            yield frame(rows, uri)
+                        try:
+                            reader = pacsv.open_csv(raw, read_options=read, parse_options=parse,
+                                                    convert_options=convert)
+                        except pa.ArrowInvalid:
+                            continue
+                        for rb in reader:
+                            yield rb.append_column("uri", pa.array([uri] * rb.num_rows, pa.string()))
 
 
 def read_zipped_results(spark: SparkSession, files: DataFrame) -> DataFrame:
@@ -170,7 +156,7 @@ def read_zipped_results(spark: SparkSession, files: DataFrame) -> DataFrame:
     if not uris:
         return spark.createDataFrame([], REQUEST_SAMPLES)
     content = spark.read.format("binaryFile").load(uris).select("path", "content")
-    rows = content.mapInPandas(_zip_batches, out_schema)
+    rows = content.mapInArrow(_zip_batches, out_schema)
     return _attach(rows, zipped)
 
 
