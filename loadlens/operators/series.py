@@ -53,9 +53,22 @@ def latency_series(
     to one decimal half to even unless ``rounded`` is false.  Every valid row
     counts for the span, even one without a latency.
     """
-    quantiles = quantiles or {}
     b = valid.select(*keys, bucket_column(width_s, tz).alias("bucket"), "elapsed_ms")
     hist = b.groupBy(*keys, "bucket", "elapsed_ms").agg(F.count(F.lit(1)).alias("cnt"))
+    return latency_series_from_histogram(hist, keys, quantiles, rounded, mean, width_s)
+
+
+def latency_series_from_histogram(
+    hist: DataFrame,
+    keys: list[str],
+    quantiles: dict[str, str] | None = None,
+    rounded: bool = True,
+    mean: bool = True,
+    width_s: int = config.BUCKET_SECONDS,
+) -> DataFrame:
+    """:func:`latency_series` from counts per (keys, bucket, elapsed_ms) in ``cnt``."""
+    quantiles = quantiles or {}
+    hist = hist.groupBy(*keys, "bucket", "elapsed_ms").agg(F.sum("cnt").alias("cnt"))
     span = hist.groupBy(*keys).agg(F.min("bucket").alias("lo"), F.max("bucket").alias("hi"))
     gkeys = [*keys, "bucket"]
     aggs = [
@@ -97,9 +110,13 @@ def error_series(valid: DataFrame, keys: list[str], width_s: int = config.BUCKET
     Only rows with ``success`` false count; a series without failures has no
     rows.
     """
-    failed = valid.where(F.col("success") == F.lit(False))
-    counts = failed.groupBy(*keys, bucket_column(width_s).alias("bucket")).agg(
-        F.count(F.lit(1)).alias("errors"))
+    return error_series_from_counts(failure_counts(valid, keys, width_s), keys, width_s)
+
+
+def error_series_from_counts(counts: DataFrame, keys: list[str],
+                             width_s: int = config.BUCKET_SECONDS) -> DataFrame:
+    """Dense failure series from failures per (keys, bucket) in ``errors``."""
+    counts = counts.where(F.col("errors") > 0).groupBy(*keys, "bucket").agg(F.sum("errors").alias("errors"))
     span = counts.groupBy(*keys).agg(F.min("bucket").alias("lo"), F.max("bucket").alias("hi"))
     gkeys = [*keys, "bucket"]
     return (

@@ -5,8 +5,9 @@ files in the folder listing.  A build is refreshed when it has no stored
 fingerprint or a different one.  The refresh
 
 1. records the reasons of this run (``<store>/refresh_runs``),
-2. recomputes summaries, series and counts of the refreshed builds only and
-   overwrites just their partitions under ``<store>/results``,
+2. recomputes the latency cube, summaries, series and counts of the
+   refreshed builds only and overwrites just their partitions under
+   ``<store>/results``,
 3. appends the new fingerprints to ``<store>/refresh_manifest`` last.
 
 A stop before step 3 leaves the old fingerprints in place, so the next run
@@ -24,32 +25,25 @@ from pyspark.sql import functions as F
 from loadlens import config
 from loadlens.operators import breakdowns as B
 from loadlens.operators import builds as BL
+from loadlens.operators import cube as CB
 from loadlens.operators import hosts as H
 from loadlens.operators import samples as S
-from loadlens.operators import series as TS
-from loadlens.operators import summary as M
 from loadlens.operators.joins import bounded_broadcast
 from loadlens.plans.store import read_store, write_store
 from loadlens.sources.tables import REFRESH_MANIFEST, Tables
 
 
-def build_results(valid: DataFrame) -> dict[str, DataFrame]:
-    """Per-build result tables kept in the store, from valid samples.
+def derived_results(cube: DataFrame, valid: DataFrame) -> dict[str, DataFrame]:
+    """Per-build result tables kept in the store.
 
-    Failure counts sit beside latency in the series tables, so every build
-    with samples has rows in every table and its partitions are always
-    replaced on refresh.
+    Summary and series derive from the latency cube.  Failure counts sit
+    beside latency in the series tables, so every build with samples has rows
+    in every table and its partitions are always replaced on refresh.
     """
-    keys = ["build_id", "bucket"]
-    series = TS.latency_series(valid, ["build_id"], {"median_ms": "0.5"}).join(
-        TS.error_series(valid, ["build_id"]), keys, "full")
-    lkeys = ["build_id", "label", "bucket"]
-    label_series = TS.latency_series(valid, ["build_id", "label"], {"median_ms": "0.5"}).join(
-        TS.error_series(valid, ["build_id", "label"]), lkeys, "full")
     return {
-        "label_summary": M.label_summary(valid),
-        "series": series,
-        "label_series": label_series,
+        "label_summary": CB.summary_from_cube(cube),
+        "series": CB.series_from_cube(cube, ["build_id"], {"median_ms": "0.5"}),
+        "label_series": CB.series_from_cube(cube, ["build_id", "label"], {"median_ms": "0.5"}),
         "response_code_counts": B.response_code_counts(valid),
         "outcome_counts": B.outcome_counts(valid),
     }
@@ -88,7 +82,10 @@ def build_refresh(spark: SparkSession, tables_dir: str, store: str | None = None
 
     samples = t.request_samples.join(ids, "build_id", "left_semi")
     valid = S.valid_samples(samples)
-    for name, df in build_results(valid).items():
+    cube_path = f"{store}/results/latency_cube"
+    write_store(CB.latency_cube(valid), cube_path, balance="range")
+    cube = read_store(spark, cube_path).join(ids, "build_id", "left_semi")
+    for name, df in derived_results(cube, valid).items():
         write_store(df, f"{store}/results/{name}")
     lines = t.monitor_lines.join(ids, "build_id", "left_semi")
     write_store(H.server_cpu_summary(H.host_readings(lines)), f"{store}/results/server_cpu_summary")

@@ -218,3 +218,18 @@ def test_sort_table_puts_nulls_last_both_ways(spark):
     by_label = [r["label"] for r in sort_table(df, [("label", True)], ["build_id"], tie=None)
                 .orderBy("position").collect()]
     assert by_label == ["A", "a", " b", "c"]
+
+
+def test_cube_gives_the_same_tables(spark, tables):
+    from loadlens.operators import cube as CB
+    valid = S.valid_samples(spark.read.parquet(tables + "/request_samples.parquet"))
+    cube = CB.latency_cube(valid)
+    key = lambda r: repr(tuple(r))
+    assert sorted(CB.summary_from_cube(cube).collect(), key=key) == sorted(M.label_summary(valid).collect(), key=key)
+    overview = CB.series_from_cube(cube, ["build_id"], {"median_ms": "0.5"}).where("build_id = 10")
+    assert rows(overview, "bucket") == [
+        (10, utc(0, 0), 283.3, 200.0, None),
+        (10, utc(0, 10), 300.0, 300.0, 1),
+        (10, utc(0, 20), None, None, 0),
+        (10, utc(0, 30), 650.0, 650.0, 1),
+    ]
