@@ -132,6 +132,25 @@ def sorted_label_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.sorted_label_summary(_summary(spark, tables_dir))
 
 
+def slowest_labels(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Per build, the ``k`` labels with the highest p99 latency (a top-k report).
+
+    Ranked by p99, then mean, descending, then label; ``request_share_pct``
+    is the label's share of the build's judged requests, exactly rounded.
+    """
+    from pyspark.sql import Window
+    from loadlens.functions.scalar import round_ratio_tenth
+
+    summary = _summary(spark, tables_dir)
+    w = Window.partitionBy("build_id").orderBy(
+        F.col("p99_ms").desc_nulls_last(), F.col("mean_ms").desc_nulls_last(), F.col("label"))
+    total = F.sum("n").over(Window.partitionBy("build_id"))
+    ranked = summary.select(
+        "build_id", F.row_number().over(w).cast("int").alias("rank"), "label", "p99_ms", "mean_ms", "n",
+        round_ratio_tenth(F.col("n") * 100, total).alias("request_share_pct"))
+    return ranked.where(F.col("rank") <= k)
+
+
 def distinct_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct labels per build with first and last time seen."""
     return M.distinct_labels(S.with_time(_valid(spark, tables_dir)))

@@ -164,3 +164,14 @@ SELECT f.build_id, CAST(count(*) AS BIGINT) AS total_rows, CAST(count_if(is_chos
        CAST(coalesce(any_value(r.repeated), 0) AS BIGINT) AS repeated_rows
 FROM flagged f LEFT JOIN repeats r USING (build_id) GROUP BY f.build_id
 """
+
+SLOWEST_LABELS_SQL = f"""
+SELECT * FROM (
+  SELECT build_id,
+    CAST(row_number() OVER (PARTITION BY build_id ORDER BY p99_ms DESC NULLS LAST, mean_ms DESC NULLS LAST,
+                            label COLLATE "binary") AS INTEGER) AS rank,
+    label, p99_ms, mean_ms, n,
+    round_even(100.0 * n / nullif(sum(n) OVER (PARTITION BY build_id), 0), 1) AS request_share_pct
+  FROM ({LABEL_SUMMARY_SQL}))
+WHERE rank <= 10
+"""
