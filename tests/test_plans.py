@@ -27,3 +27,14 @@ def test_host_parsing_is_jvm_only(spark, data_root):
 
 def test_series_plan_has_no_python(spark, data_root):
     assert _no_python(_plan(jobs.latency_overview(spark, f"{data_root}/sf0.001")))
+
+
+def test_hot_labels_spread_on_the_histogram_shuffle(spark, data_root):
+    import re
+    plan = _plan(jobs.label_summary(spark, f"{data_root}/sf0.001"))
+    keys = [m.group(1) for m in re.finditer(r"hashpartitioning\(([^)]*)\)", plan)]
+    # The big shuffle is keyed by latency too, so one label's samples go to many tasks;
+    # only the per-latency counts are then gathered per label.
+    assert any("elapsed_ms" in k and "label" in k for k in keys)
+    assert not any(k.startswith("build_id") and "label" in k and "elapsed_ms" not in k and "success" in k
+                   for k in keys)
