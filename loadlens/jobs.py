@@ -9,10 +9,11 @@ the rest are lazy and leave all execution to the caller's action.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadlens import config
+from loadlens.functions.scalar import label_slug, round_ratio_tenth
 from loadlens.operators import breakdowns as B
 from loadlens.operators import builds as BL
 from loadlens.operators import compare as C
@@ -138,9 +139,6 @@ def slowest_labels(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFra
     Ranked by p99, then mean, descending, then label; ``request_share_pct``
     is the label's share of the build's judged requests, exactly rounded.
     """
-    from pyspark.sql import Window
-    from loadlens.functions.scalar import round_ratio_tenth
-
     summary = _summary(spark, tables_dir)
     w = Window.partitionBy("build_id").orderBy(
         F.col("p99_ms").desc_nulls_last(), F.col("mean_ms").desc_nulls_last(), F.col("label"))
@@ -163,9 +161,6 @@ def approx_label_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_slugs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """File-name slug of each build's labels, flagging slugs shared by labels."""
-    from pyspark.sql import Window
-    from loadlens.functions.scalar import label_slug
-
     labels = _valid(spark, tables_dir).select("build_id", "label").distinct()
     w = Window.partitionBy("build_id", "label_slug")
     return labels.withColumn("label_slug", label_slug("label")).withColumn(
@@ -234,8 +229,6 @@ def build_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``requests_per_minute`` divides the valid requests by the span in
     minutes (at least one second), rounded to one decimal half to even.
     """
-    from loadlens.functions.scalar import round_ratio_tenth
-
     agg = S.with_time(_valid(spark, tables_dir)).groupBy("build_id").agg(
         F.min("ts").alias("first_sample"), F.max("ts").alias("last_sample"),
         F.count(F.lit(1)).alias("requests"),
@@ -272,8 +265,6 @@ def label_error_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-label mean, median and failures on one axis, with the label slug."""
-    from loadlens.functions.scalar import label_slug
-
     valid = _valid(spark, tables_dir)
     lat = TS.latency_series(valid, ["build_id", "label"], {"median_ms": "0.5"})
     err = TS.error_series(valid, ["build_id", "label"])

@@ -233,3 +233,15 @@ def test_cube_gives_the_same_tables(spark, tables):
         (10, utc(0, 20), None, None, 0),
         (10, utc(0, 30), 650.0, 650.0, 1),
     ]
+
+
+def test_a_build_against_its_copy_has_zero_diffs(spark, scratch):
+    # Build 11 is an exact copy of build 10 in the same job; it becomes the current build.
+    samples = B.samples_df(spark, {10: B.BUILD_10, 11: B.BUILD_10})
+    files = B.files_df(spark, [(f"{B.ROOT}/10/{B.PLAIN}", 10, 5), (f"{B.ROOT}/11/{B.PLAIN}", 11, 5)])
+    tables = B.write_tables(spark, scratch + "/t", samples, files)
+    diffs = jobs.compare_builds(spark, tables).collect()
+    assert {r["build_id"] for r in diffs} == {10}
+    assert all(r["mean_diff"] == 0 and r["median_diff"] == 0 and r["n_diff"] == 0 for r in diffs)
+    verdicts = jobs.regression_verdicts(spark, tables).collect()
+    assert {r["mean_verdict"] for r in verdicts} == {"neutral"}

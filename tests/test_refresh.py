@@ -55,3 +55,15 @@ def test_stop_before_manifest_redoes_builds(spark, scratch):
     shutil.rmtree(store + "/refresh_manifest")  # the stop: no fingerprints were recorded
     assert _reasons(refresh.build_refresh(spark, tables, store, run_id="b")) == {9: "new", 10: "changed"}
     assert _reasons(refresh.build_refresh(spark, tables, store, run_id="c")) == {9: "unchanged", 10: "unchanged"}
+
+
+def test_incremental_equals_full(spark, scratch):
+    from loadlens import jobs
+    tables = B.fixture_tables(spark, scratch + "/tables")
+    store = scratch + "/store"
+    refresh.build_refresh(spark, tables, store)
+    stored = spark.read.parquet(store + "/results/label_summary")
+    full = jobs.label_summary(spark, tables)
+    cols = full.columns
+    key = lambda r: repr(tuple(r))
+    assert sorted(stored.select(*cols).collect(), key=key) == sorted(full.collect(), key=key)
