@@ -245,3 +245,12 @@ def test_a_build_against_its_copy_has_zero_diffs(spark, scratch):
     assert all(r["mean_diff"] == 0 and r["median_diff"] == 0 and r["n_diff"] == 0 for r in diffs)
     verdicts = jobs.regression_verdicts(spark, tables).collect()
     assert {r["mean_verdict"] for r in verdicts} == {"neutral"}
+
+
+def test_label_matrix_keeps_case_variants_apart(spark):
+    r = [(1704153600000, v, lab, "200", True, "t", None, 1, 1) for v, lab in [(10, "/a"), (30, "/A"), (50, "a.b")]]
+    valid = S.valid_samples(B.samples_df(spark, {1: r}))
+    wide = TS.label_matrix(TS.latency_series(valid, ["build_id", "label"]), "mean_ms", "_avg")
+    assert wide.columns == ["build_id", "bucket", "_A_avg", "_a_avg~2", "a_b_avg"]
+    row = wide.first()
+    assert (row["_A_avg"], row["_a_avg~2"], row["a_b_avg"]) == (30.0, 10.0, 50.0)
