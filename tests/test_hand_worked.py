@@ -224,7 +224,9 @@ def test_cube_gives_the_same_tables(spark, tables):
     from loadlens.operators import cube as CB
     valid = S.valid_samples(spark.read.parquet(tables + "/request_samples.parquet"))
     cube = CB.latency_cube(valid)
-    key = lambda r: repr(tuple(r))
+    def key(r):
+        return repr(tuple(r))
+
     assert sorted(CB.summary_from_cube(cube).collect(), key=key) == sorted(M.label_summary(valid).collect(), key=key)
     overview = CB.series_from_cube(cube, ["build_id"], {"median_ms": "0.5"}).where("build_id = 10")
     assert rows(overview, "bucket") == [

@@ -99,7 +99,9 @@ def test_results_ignore_partitioning(spark, folder):
     samples = spark.read.parquet(f"{folder}/request_samples.parquet")
     a = M.label_summary(S.valid_samples(samples)).collect()
     b = M.label_summary(S.valid_samples(samples.repartition(13, "epoch_ms"))).collect()
-    key = lambda r: (r["build_id"], r["label"])
+    def key(r):
+        return (r["build_id"], r["label"])
+
     assert sorted(a, key=key) == sorted(b, key=key)
 
 

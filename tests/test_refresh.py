@@ -65,5 +65,7 @@ def test_incremental_equals_full(spark, scratch):
     stored = spark.read.parquet(store + "/results/label_summary")
     full = jobs.label_summary(spark, tables)
     cols = full.columns
-    key = lambda r: repr(tuple(r))
+    def key(r):
+        return repr(tuple(r))
+
     assert sorted(stored.select(*cols).collect(), key=key) == sorted(full.collect(), key=key)

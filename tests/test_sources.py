@@ -90,6 +90,8 @@ def test_zipped_equals_plain(spark, scratch):
     files = FS.list_files(spark, root)
     plain = FS.read_plain_results(spark, files).drop("source_file")
     zipped = FS.read_zipped_results(spark, files).drop("source_file")
-    key = lambda r: repr(tuple(r))
+    def key(r):
+        return repr(tuple(r))
+
     assert sorted(plain.collect(), key=key) == sorted(zipped.collect(), key=key)
     assert plain.count() == len(B.BUILD_10)

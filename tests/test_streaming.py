@@ -33,7 +33,9 @@ def _stage(src, dst, order, start=0):
 
 
 def _same(a, b):
-    key = lambda r: repr(tuple(r))
+    def key(r):
+        return repr(tuple(r))
+
     return sorted(a.collect(), key=key) == sorted(b.collect(), key=key)
 
 
