@@ -13,14 +13,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
 
     The table is checkpointed to the shared checkpoint folder and counted, so
     its size is measured rather than estimated, it is computed once, and a
-    lost executor does not force it to be recomputed.  Beyond the limit it is
+    lost executor does not force it to be recomputed.  Without a configured
+    checkpoint folder it is cached in memory instead.  Beyond the limit it is
     returned unmarked and the join falls back to a shuffle join, where
     adaptive execution splits skewed keys.
     """
     spark = df.sparkSession
     limit = config.broadcast_row_limit(spark) if max_rows is None else max_rows
-    config.checkpoint_dir(spark)
-    stored = df.checkpoint(eager=True)
+    if config.has_checkpoint_dir(spark):
+        config.checkpoint_dir(spark)
+        stored = df.checkpoint(eager=True)
+    else:
+        stored = df.cache()
     if stored.count() <= limit:
         return F.broadcast(stored)
     return stored
