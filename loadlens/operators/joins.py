@@ -22,7 +22,10 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     limit = config.broadcast_row_limit(spark) if max_rows is None else max_rows
     if config.has_checkpoint_dir(spark):
         config.checkpoint_dir(spark)
+        # Persisted first, so the checkpoint write does not recompute it.
+        df = df.persist()
         stored = df.checkpoint(eager=True)
+        df.unpersist()
     else:
         stored = df.cache()
     if stored.count() <= limit:
