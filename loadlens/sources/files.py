@@ -10,7 +10,8 @@ as Parquet.  Inputs are only read.
 * The listing uses the ``binaryFile`` source with content pruned, so only
   paths, sizes and times are read.
 * Plain results are read by Spark's CSV reader with a fixed schema applied by
-  position (the header line is skipped, never used for names or types).
+  position (the header line is skipped, never used for names or types);
+  large files without quoted line breaks are read in splits.
 * Zipped results are opened on the executors by ``mapInArrow``, which
   streams each archive member through Arrow's CSV reader in bounded blocks.
 * Descriptors and monitoring files are small and read whole per file.
@@ -78,23 +79,61 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     ).where(F.col("build_id").isNotNull())
 
 
-def read_plain_results(spark: SparkSession, files: DataFrame, multiline: bool = True) -> DataFrame:
-    """Rows of every non-empty plain results file in ``files`` (a listing).
+# Plain results files larger than this are read in splits when they hold no
+# quoted line breaks.
+SPLIT_BYTES = 1 << 30
 
-    ``multiline`` keeps quoted line breaks inside one field (one task per
-    file); turn it off to let Spark split very large files.
-    """
-    plain = files.where(F.col("path").endswith("/" + config.PLAIN_RESULTS) & (F.col("size_bytes") > 0))
-    uris = [r.uri for r in plain.select("uri").collect()]
-    if not uris:
-        return spark.createDataFrame([], REQUEST_SAMPLES)
-    rows = (
+
+def _csv_reader(spark: SparkSession, multiline: bool):
+    return (
         spark.read.schema(RESULTS_CSV)
         .option("header", "true").option("escape", '"').option("multiLine", str(multiline).lower())
         .option("mode", "PERMISSIVE")
-        .csv(uris)
-        .withColumn("uri", F.col("_metadata.file_path"))
     )
+
+
+def files_with_line_breaks(spark: SparkSession, uris: list[str]) -> set[str]:
+    """Files holding a quoted field that spans lines.
+
+    With quotes doubled inside fields, every line of a record has an even
+    number of quote characters unless a quoted field crosses a line break, so
+    an odd count marks such a file.  The check reads the files as text, in
+    splits, across the cluster.
+    """
+    if not uris:
+        return set()
+    text = spark.read.text(uris)
+    quotes = F.length("value") - F.length(F.regexp_replace("value", '"', ""))
+    odd = text.where(F.pmod(quotes, F.lit(2)) == 1).select(F.col("_metadata.file_path").alias("uri")).distinct()
+    return {r.uri for r in odd.collect()}
+
+
+def read_plain_results(spark: SparkSession, files: DataFrame, multiline: bool | None = None,
+                       split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Rows of every non-empty plain results file in ``files`` (a listing).
+
+    ``multiline`` True reads each file whole, so quoted line breaks stay
+    inside their field (one task per file); False lets Spark split files.
+    The default decides per file: files up to ``split_bytes`` are read whole,
+    larger ones are split unless :func:`files_with_line_breaks` finds a
+    quoted line break in them, so one huge file never lands on one task.
+    """
+    plain = files.where(F.col("path").endswith("/" + config.PLAIN_RESULTS) & (F.col("size_bytes") > 0))
+    listed = [(r.uri, r.size_bytes) for r in plain.select("uri", "size_bytes").collect()]
+    if not listed:
+        return spark.createDataFrame([], REQUEST_SAMPLES)
+    if multiline is None:
+        big = [u for u, size in listed if size > split_bytes]
+        whole = [u for u, size in listed if size <= split_bytes] + sorted(files_with_line_breaks(spark, big))
+        split = [u for u in big if u not in set(whole)]
+    else:
+        whole, split = ([u for u, _ in listed], []) if multiline else ([], [u for u, _ in listed])
+    parts = [_csv_reader(spark, True).csv(whole)] if whole else []
+    parts += [_csv_reader(spark, False).csv(split)] if split else []
+    parts = [p.withColumn("uri", F.col("_metadata.file_path")) for p in parts]
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
     return _attach(rows, plain)
 
 

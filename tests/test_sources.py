@@ -95,3 +95,25 @@ def test_zipped_equals_plain(spark, scratch):
 
     assert sorted(plain.collect(), key=key) == sorted(zipped.collect(), key=key)
     assert plain.count() == len(B.BUILD_10)
+
+
+def test_large_files_split_unless_fields_span_lines(spark, scratch):
+    root = scratch + "/builds"
+    rows10 = _tree(root)
+    clean = "jobs/app2/builds/11/performance-reports/JMeterCSV/jmeter.jtl"
+    os.makedirs(os.path.dirname(os.path.join(root, clean)))
+    with open(os.path.join(root, clean), "w") as f:
+        f.write(_csv(B.BUILD_9))
+    files = FS.list_files(spark, root)
+    uris = [r.uri for r in files.where(files.path.endswith("jmeter.jtl")).collect()]
+    # Only the file holding a quoted line break is flagged.
+    flagged = FS.files_with_line_breaks(spark, uris)
+    assert len(flagged) == 1 and "/app2/builds/10/" in next(iter(flagged))
+    whole = FS.read_plain_results(spark, files, multiline=True)
+    auto = FS.read_plain_results(spark, files, split_bytes=1)
+
+    def key(r):
+        return repr(tuple(r))
+
+    assert sorted(auto.collect(), key=key) == sorted(whole.collect(), key=key)
+    assert auto.count() == len(rows10) + len(B.BUILD_9)
