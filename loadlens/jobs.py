@@ -274,19 +274,30 @@ def label_series(spark: SparkSession, tables_dir: str) -> DataFrame:
         "mean_ms", "median_ms", "errors")
 
 
+def _labels(valid: DataFrame) -> list[str]:
+    """Distinct labels, in code point order: the columns of a label matrix."""
+    return sorted(r[0] for r in valid.select("label").distinct().collect())
+
+
 def label_mean_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per build and bucket, one mean-latency column per label."""
-    return TS.label_matrix(label_mean_series(spark, tables_dir), "mean_ms", "_avg")
+    valid = _valid(spark, tables_dir)
+    series = TS.latency_series(valid, ["build_id", "label"]).select("build_id", "label", "bucket", "mean_ms")
+    return TS.label_matrix(series, "mean_ms", "_avg", _labels(valid))
 
 
 def label_median_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per build and bucket, one median-latency column per label."""
-    return TS.label_matrix(label_median_series(spark, tables_dir), "median_ms", "_med")
+    valid = _valid(spark, tables_dir)
+    series = TS.latency_series(valid, ["build_id", "label"], {"median_ms": "0.5"}, mean=False)
+    return TS.label_matrix(series, "median_ms", "_med", _labels(valid))
 
 
 def label_error_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per build and bucket, one failure-count column per label."""
-    return TS.label_matrix(label_error_series(spark, tables_dir), "errors", "_err")
+    """Per build and bucket, one failure-count column per label that ever failed."""
+    valid = _valid(spark, tables_dir)
+    failing = _labels(valid.where(F.col("success") == F.lit(False)))
+    return TS.label_matrix(TS.error_series(valid, ["build_id", "label"]), "errors", "_err", failing)
 
 
 # ---------------------------------------------------------------- breakdowns
