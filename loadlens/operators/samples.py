@@ -55,8 +55,8 @@ def valid_label(pattern: str = config.EXCLUDE_PATTERN) -> Column:
 
 def valid_samples(samples: DataFrame, pattern: str = config.EXCLUDE_PATTERN) -> DataFrame:
     """Chosen rows with a non-null label free of the exclusion pattern."""
-    return chosen_results(samples.where(F.col("source_file").isin(
-        config.PLAIN_RESULTS, config.ZIPPED_RESULTS)), None).where(valid_label(pattern))
+    results = samples.where(F.col("source_file").isin(config.PLAIN_RESULTS, config.ZIPPED_RESULTS))
+    return chosen_results(results).where(valid_label(pattern))
 
 
 def with_time(samples: DataFrame) -> DataFrame:
