@@ -10,7 +10,7 @@ per bucket, never per sample.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadlens import config
@@ -31,6 +31,26 @@ def bucket_column(width_s: int = config.BUCKET_SECONDS, tz: str | None = None) -
     return F.timestamp_add("SECOND", -F.pmod(secs_of_day, F.lit(width_s)), local)
 
 
+def fill_span(rows: DataFrame, keys: list[str], width_s: int) -> DataFrame:
+    """``rows`` (one per keys and bucket) plus every empty bucket between them.
+
+    Each row also emits the empty buckets up to the next row of its series
+    (found with ``lead`` over the series' buckets in order), with null
+    values.  One window over the aggregated rows does it: no join back, and
+    no second aggregate that the optimizer could turn into another scan.
+    """
+    step = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(width_s))
+    w = Window.partitionBy(*keys).orderBy("bucket")
+    last = F.coalesce(F.lead("bucket").over(w) - step, F.col("bucket"))
+    values = [c for c in rows.columns if c not in (*keys, "bucket")]
+    ends = rows.withColumn("_last", last)
+    out = ends.withColumn("_fill", F.explode(F.sequence(F.col("bucket"), F.col("_last"), step)))
+    return out.select(
+        *keys, F.col("_fill").alias("bucket"),
+        *[F.when(F.col("_fill") == F.col("bucket"), F.col(c)).alias(c) for c in values],
+    )
+
+
 def dense_grid(span: DataFrame, keys: list[str], width_s: int) -> DataFrame:
     """Every bucket start from ``lo`` to ``hi`` for each series in ``span``."""
     step = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(width_s))
@@ -69,7 +89,6 @@ def latency_series_from_histogram(
     """:func:`latency_series` from counts per (keys, bucket, elapsed_ms) in ``cnt``."""
     quantiles = quantiles or {}
     hist = hist.groupBy(*keys, "bucket", "elapsed_ms").agg(F.sum("cnt").alias("cnt"))
-    span = hist.groupBy(*keys).agg(F.min("bucket").alias("lo"), F.max("bucket").alias("hi"))
     gkeys = [*keys, "bucket"]
     aggs = [
         F.sum(F.when(F.col("elapsed_ms").isNotNull(), F.col("cnt"))).alias("k"),
@@ -88,8 +107,8 @@ def latency_series_from_histogram(
                     else (F.col("total_ms") / F.col("k")).alias("mean_ms"))
     for name, q in quantiles.items():
         cols.append(Q.interpolate_tenth(q, name) if rounded else Q.interpolate(q, name))
-    stats = stats.select(*gkeys, *cols)
-    return dense_grid(span, keys, width_s).join(stats, gkeys, "left")
+    # Every bucket holding a valid row has a stats row, so the span is theirs.
+    return fill_span(stats.select(*gkeys, *cols), keys, width_s)
 
 
 def approx_quantile_series(
@@ -98,10 +117,8 @@ def approx_quantile_series(
 ) -> DataFrame:
     """Approximate quantile per bucket with a bounded-memory sketch, dense span."""
     b = valid.select(*keys, bucket_column(width_s).alias("bucket"), "elapsed_ms")
-    gkeys = [*keys, "bucket"]
-    stats = b.groupBy(*gkeys).agg(F.percentile_approx("elapsed_ms", q, accuracy).alias(name))
-    span = stats.groupBy(*keys).agg(F.min("bucket").alias("lo"), F.max("bucket").alias("hi"))
-    return dense_grid(span, keys, width_s).join(stats, gkeys, "left")
+    stats = b.groupBy(*keys, "bucket").agg(F.percentile_approx("elapsed_ms", q, accuracy).alias(name))
+    return fill_span(stats, keys, width_s)
 
 
 def error_series(valid: DataFrame, keys: list[str], width_s: int = config.BUCKET_SECONDS) -> DataFrame:
@@ -117,13 +134,8 @@ def error_series_from_counts(counts: DataFrame, keys: list[str],
                              width_s: int = config.BUCKET_SECONDS) -> DataFrame:
     """Dense failure series from failures per (keys, bucket) in ``errors``."""
     counts = counts.where(F.col("errors") > 0).groupBy(*keys, "bucket").agg(F.sum("errors").alias("errors"))
-    span = counts.groupBy(*keys).agg(F.min("bucket").alias("lo"), F.max("bucket").alias("hi"))
-    gkeys = [*keys, "bucket"]
-    return (
-        dense_grid(span, keys, width_s)
-        .join(counts, gkeys, "left")
-        .select(*gkeys, F.coalesce("errors", F.lit(0)).cast("long").alias("errors"))
-    )
+    return fill_span(counts, keys, width_s).select(
+        *keys, "bucket", F.coalesce("errors", F.lit(0)).cast("long").alias("errors"))
 
 
 def failure_counts(valid: DataFrame, keys: list[str], width_s: int = config.BUCKET_SECONDS) -> DataFrame:

@@ -38,3 +38,10 @@ def test_hot_labels_spread_on_the_histogram_shuffle(spark, data_root):
     assert any("elapsed_ms" in k and "label" in k for k in keys)
     assert not any(k.startswith("build_id") and "label" in k and "elapsed_ms" not in k and "success" in k
                    for k in keys)
+
+
+def test_series_scan_the_samples_once(spark, data_root):
+    for df in (jobs.latency_overview(spark, f"{data_root}/sf0.001"),
+               jobs.label_error_series(spark, f"{data_root}/sf0.001")):
+        plan = _plan(df)
+        assert len([line for line in plan.splitlines() if line.startswith("(") and "Scan parquet" in line]) == 1
