@@ -14,7 +14,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens.llm.common import read_table, sliced, texts_of
+from loadlens.llm.common import in_parts, read_table, sliced, texts_of
 
 # The split pattern of byte-level BPE vocabularies.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -173,7 +173,7 @@ def encode_texts(docs: DataFrame, definition: str, id_col: str = "doc_id", text_
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(BytePairs(definition))
-        for batch in batches:
+        for batch in in_parts(batches):
             packed = pa.array([encoder.encode(text) for text in texts_of(batch.column(1))], pa.binary())
             yield from sliced({id_col: batch.column(0), "token_ids": packed})
 
@@ -189,7 +189,7 @@ def decode_tokens(encoded: DataFrame, definition: str, id_col: str = "doc_id") -
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = BytePairs(definition)
-        for batch in batches:
+        for batch in in_parts(batches):
             texts = pa.array([decode(pairs, ids.as_py() or b"") for ids in batch.column(1)], pa.string())
             yield from sliced({id_col: batch.column(0), "token_ids": batch.column(1), "text": texts})
 

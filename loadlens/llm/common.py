@@ -51,6 +51,13 @@ def join_same(left: DataFrame, right: DataFrame, columns: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), match, how).drop(*renamed.values())
 
 
+def in_parts(batches: Iterable[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
+    """Record batches cut into parts of few rows, so that only their results are held at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def sliced(columns: dict[str, pa.Array]) -> Iterator[pa.RecordBatch]:
     """One record batch, cut so that no part is much larger than ``BATCH_BYTES``."""
     batch = pa.RecordBatch.from_pydict(columns)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens.llm.common import read_table, sliced, texts_of
+from loadlens.llm.common import in_parts, read_table, sliced, texts_of
 
 # Elements without an end tag, and elements whose content is not markup.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -186,7 +186,7 @@ def extract_pages(pages: DataFrame, html_col: str = "html", keep_share: float =
     rows = pages.select(*others, html_col)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             texts = pa.array([main_text(source, keep_share) for source in texts_of(batch.column(len(others)))], pa.string())
             yield from sliced({c: batch.column(k) for k, c in enumerate(others)} | {"text": texts})
 
