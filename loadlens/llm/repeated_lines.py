@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens.llm.common import read_table
+from loadlens.llm.common import read_table, stored
 
 # Lines in a window, and the words after which a long paragraph is wrapped, so
 # that a window never holds more than 48 words and a longer passage is found
@@ -37,7 +37,9 @@ def remove_repeated_lines(
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"))
     lines = text_lines(F.coalesce("body", F.lit("")), wrap_words)
-    hashed = source.select("id", F.transform(lines, lambda line: F.xxhash64(F.trim(F.regexp_replace(line, r"\s+", " ")))).alias("h"))
+    hashes = F.transform(lines, lambda line: F.xxhash64(F.btrim(line, F.lit(" \t\n\x0b\f\r"))))
+    # Read twice below, so the texts are cut into lines only once for it.
+    hashed = stored(source.select("id", hashes.alias("h")), "line-hashes")
     # Two hashes of the same three lines: a window is the same only if both agree.
     windows = hashed.where(F.size("h") >= WINDOW_LINES).select(
         "id",
