@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.llm.common import read_table, texts_of
+from loadlens.operators.joins import bounded_broadcast
 
 # Longest byte sequence that is counted: a byte is predicted from up to four before it.
 LONGEST = 5
@@ -142,7 +143,8 @@ def score_domain(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_id",
     """
     texts = docs.select(F.col(id_col), F.col(text_col).alias("text"))
     marks = target_ids.select(F.col(id_col).alias("target_id")).distinct().withColumn("in_target", F.lit(True))
-    marked = texts.join(marks, F.col(id_col) == F.col("target_id"), "left")
+    # A counted list of ids goes to the texts; only a longer one is worth moving them.
+    marked = texts.join(bounded_broadcast(marks), F.col(id_col) == F.col("target_id"), "left")
     models = matched(sequence_counts(marked))
     known = bool(models[1][:, 0].any())
 
