@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,35 +24,63 @@ CELL_BITS = 18
 GROUP_KEYS = 4
 # Bits of the filters that are sent to all tasks (8 MB each, whatever the input).
 FILTER_BITS = 26
-CACHE_WORDS = 400_000
+# Bytes hashed at once, and the base of the hash.
+BLOCK = 1 << 18
+BASE = 0x5851F42D4C957F2D
+SPACE = re.compile(rb"[ \t\n\v\f\r]")
 
 PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
-class WordHashes(dict):
-    """64-bit hash of each word seen so far."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHE_WORDS:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-    def shingles(self, text: str) -> np.ndarray:
+class Shingles:
+    """Hashes of the word sequences of texts."""
+
+    def __init__(self) -> None:
+        self.is_space = np.zeros(256, bool)
+        self.is_space[list(b" \t\n\v\f\r")] = True
+        self.byte_values = np.random.default_rng(11).integers(0, 2**64, 256, np.uint64)
+        self.grow(BLOCK)
+
+    def grow(self, size: int) -> None:
+        """Powers of an odd base and of its inverse, which place a byte within its word."""
+        self.powers = np.cumprod(np.full(size, BASE, np.uint64))
+        self.inverse = np.cumprod(np.full(size, pow(BASE, -1, 2**64), np.uint64))
+
+    def words(self, data: bytes) -> np.ndarray:
+        """64-bit hash of every word, from sums over all bytes at once."""
+        values = np.frombuffer(data, np.uint8)
+        if len(values) > len(self.powers):
+            self.grow(2 * len(values))
+        gap = np.ones(len(values) + 2, bool)
+        gap[1:-1] = self.is_space[values]
+        edges = np.flatnonzero(gap[1:] != gap[:-1])
+        sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(self.byte_values[values] * self.powers[: len(values)], out=sums[1:])
+        start, end = edges[::2], edges[1::2]
+        return _mix((sums[end] - sums[start]) * self.inverse[start]) if len(start) else np.zeros(0, np.uint64)
+
+    def of(self, text: str) -> np.ndarray:
         """Sorted hashes of a text's distinct shingles, as signed 64-bit numbers.
 
         Only A to Z are lower-cased, and only ASCII white space separates words.
         """
-        words = text.encode().lower().split()
-        if not words:
+        data, parts, start = text.encode().lower(), [], 0
+        while start < len(data):
+            # Long texts are read in blocks that end between words.
+            gap = SPACE.search(data, start + BLOCK)
+            end = gap.start() if gap else len(data)
+            parts.append(self.words(data[start:end]))
+            start = end
+        hashes = np.concatenate(parts) if parts else np.zeros(0, np.uint64)
+        if not len(hashes):
             return np.zeros(0, np.int64)
-        hashes = np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
         width = min(SHINGLE_WORDS, len(hashes))
         n = len(hashes) - width + 1
         mixed = np.full(n, width, np.uint64)
         for k in range(width):
             mixed += hashes[k : k + n] * PLACES[k]
-        return np.unique(_mix(mixed).view(np.int64))
+        found = np.sort(_mix(mixed).view(np.int64))
+        return found[np.append(True, found[1:] != found[:-1])]
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -79,11 +107,11 @@ def sketch(docs: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type) for f in kinds], schema=kinds)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, seen = WordHashes(), np.zeros(1 << CELL_BITS, np.int64)
+        shingles, seen = Shingles(), np.zeros(1 << CELL_BITS, np.int64)
         for batch in batches:
             sizes, digests, keys = [], [], []
             for text in texts_of(batch.column(1)):
-                tokens = words.shingles(text)
+                tokens = shingles.of(text)
                 np.add.at(seen, _cells(tokens), 1)
                 sizes.append(len(tokens))
                 digests.append(hashlib.blake2b(tokens.tobytes(), digest_size=16).digest())
@@ -120,10 +148,10 @@ def chosen_sets(docs: DataFrame, ids: np.ndarray) -> DataFrame:
     """Shingle sets (``tokens``, packed) of the documents that may be in the filter ``ids``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordHashes()
+        shingles = Shingles()
         for batch in batches:
             batch = batch.filter(pa.array(passes(batch.column(0).to_numpy(), ids)))
-            yield from sliced({"id": batch.column(0), "tokens": pa.array([words.shingles(t).tobytes() for t in texts_of(batch.column(1))], pa.binary())})
+            yield from sliced({"id": batch.column(0), "tokens": pa.array([shingles.of(t).tobytes() for t in texts_of(batch.column(1))], pa.binary())})
 
     return docs.select("id", "text").mapInArrow(run, "id long, tokens binary")
 
@@ -151,39 +179,39 @@ def prefixes(docs: DataFrame, seen: np.ndarray, ids: np.ndarray, tokens: np.ndar
     """The rarest shingles of each document: so many that linked documents share at least one.
 
     Rare comes first by the counts in ``seen``, ties by hash, the same order in
-    every document.  ``rest`` is the number of shingles from this one on.  Only
-    documents that may be in the filter ``ids`` and, if given, shingles that may
-    be in the filter ``tokens`` are returned.
+    every document.  Only documents that may be in the filter ``ids`` and, if
+    given, shingles that may be in the filter ``tokens`` are returned.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordHashes()
+        shingles = Shingles()
         for batch in batches:
             batch = batch.filter(pa.array(passes(batch.column(0).to_numpy(), ids)))
             parts = []
             for number, text in zip(batch.column(0).to_pylist(), texts_of(batch.column(1))):
-                own = words.shingles(text)
+                own = shingles.of(text)
                 n = len(own)
                 if not n:
                     continue
                 picked = own[np.lexsort((own, seen[_cells(own)]))[: n - -(-SHARED * n // OF) + 1]]
-                rest = n - np.arange(len(picked))
                 if tokens is not None:
-                    found = passes(picked, tokens)
-                    picked, rest = picked[found], rest[found]
-                parts.append((picked, np.full(len(picked), number), rest, np.full(len(picked), n)))
+                    picked = picked[passes(picked, tokens)]
+                parts.append((picked, np.full(len(picked), number), np.full(len(picked), n)))
             if parts:
-                yield from sliced(dict(zip(("token", "id", "rest", "n"), (pa.array(np.concatenate(c), pa.int64()) for c in zip(*parts)))))
+                yield from sliced(dict(zip(("token", "id", "n"), (pa.array(np.concatenate(c), pa.int64()) for c in zip(*parts)))))
 
-    return docs.select("id", "text").mapInArrow(run, "token long, id long, rest long, n long")
+    return docs.select("id", "text").mapInArrow(run, "token long, id long, n long")
 
 
-def may_link(rest_a: str, rest_b: str, size_a: str, size_b: str) -> str:
-    """Condition that a first shared shingle leaves enough to share.
+def may_link(common: str, largest: str, sizes: str) -> str:
+    """Condition that two sets with so many common rare shingles can share enough.
 
-    Linked sets of sizes p and q share at least SHARED / (SHARED + OF) of p + q.
+    Linked sets share at least SHARED / (SHARED + OF) of the sum of their
+    ``sizes``.  Beyond the rare shingles they can share no more than the larger
+    set has left.
     """
-    return f"{SHARED + OF} * least({rest_a}, {rest_b}) >= {SHARED} * ({size_a} + {size_b})"
+    left = f"ceil({SHARED} * {largest} / {OF}) - 1"
+    return f"{SHARED + OF} * ({common} + {left}) >= {SHARED} * ({sizes})"
 
 
 def proposed_by_keys(sets: DataFrame) -> DataFrame:
@@ -198,24 +226,26 @@ def proposed_by_keys(sets: DataFrame) -> DataFrame:
 def proposed_by_matrix(docs: DataFrame, groups: DataFrame, seen: np.ndarray) -> DataFrame:
     """All pairs from different groups that may link, given each set's group (``id``, ``group``).
 
-    The matrix holds, for every shingle that several sets share, the groups
-    whose union contains it, with the most that a member can still share from
-    there on and the smallest member.  Two groups are opened only if these
-    bounds allow a link; only then are their members paired.
+    The matrix holds, for every rare shingle that several sets have, the groups
+    whose union contains it.  The shingles that two unions have in common bound
+    what any two members share.  Only groups that could hold a link by this
+    bound are opened, and the same bound then decides on their members.
     """
     ids = filter_of(groups.select("id"))
     shared = prefixes(docs, seen, ids).groupBy("token").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high")
-    rows = prefixes(docs, seen, ids, filter_of(shared.select("token"))).join(groups, "id")
-    rows = stored(rows, "group-tokens")
-    matrix = rows.groupBy("token", "group").agg(F.max("rest").alias("rest"), F.min("n").alias("n"))
-    a = matrix.select("token", F.col("group").alias("group_a"), F.col("rest").alias("rest_a"), F.col("n").alias("n_a"))
-    b = matrix.select("token", F.col("group").alias("group_b"), F.col("rest").alias("rest_b"), F.col("n").alias("n_b"))
-    opened = a.join(b, "token").where("group_a < group_b").where(may_link("rest_a", "rest_b", "n_a", "n_b")).select("token", "group_a", "group_b")
-    opened = stored(opened, "opened-groups")
-    left = rows.select("token", F.col("group").alias("group_a"), F.col("id").alias("a"), F.col("rest").alias("rest_a"), F.col("n").alias("n_a"))
-    right = rows.select("token", F.col("group").alias("group_b"), F.col("id").alias("b"), F.col("rest").alias("rest_b"), F.col("n").alias("n_b"))
-    members = opened.join(left, ["token", "group_a"]).join(right, ["token", "group_b"])
-    return members.where(may_link("rest_a", "rest_b", "n_a", "n_b")).select("a", "b")
+    rows = stored(prefixes(docs, seen, ids, filter_of(shared.select("token"))).join(groups, "id"), "group-tokens")
+
+    matrix = rows.groupBy("token", "group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    a, b = (matrix.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("group", "least", "most")]) for side in "ab")
+    near_size = f"{OF} * most_a >= {SHARED} * least_b AND {OF} * most_b >= {SHARED} * least_a"
+    unions = a.join(b, "token").where("group_a < group_b").where(near_size).groupBy("group_a", "group_b")
+    unions = unions.agg(F.count("*").alias("common"), F.max(F.greatest("most_a", "most_b")).alias("most"), F.min(F.expr("least_a + least_b")).alias("sizes"))
+    opened = stored(unions.where(may_link("common", "most", "sizes")).select("group_a", "group_b"), "opened-groups")
+
+    left, right = (rows.select("token", F.col("group").alias(f"group_{x}"), F.col("id").alias(x), F.col("n").alias(f"n_{x}")) for x in "ab")
+    near_size = f"{OF} * least(n_a, n_b) >= {SHARED} * greatest(n_a, n_b)"
+    members = opened.join(left, "group_a").join(right, ["group_b", "token"]).where(near_size).groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("common"))
+    return members.where(may_link("common", "greatest(n_a, n_b)", "n_a + n_b")).select("a", "b")
 
 
 def find_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
