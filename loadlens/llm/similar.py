@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens.llm.common import read_table, sliced, stored, texts_of
+from loadlens.llm.common import in_parts, read_table, sliced, stored, texts_of
 from loadlens.llm.components import components
 
 # Words in a shingle; texts with fewer words are one shingle.
@@ -108,7 +108,7 @@ def sketch(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, seen = Shingles(), np.zeros(1 << CELL_BITS, np.int64)
-        for batch in batches:
+        for batch in in_parts(batches):
             sizes, digests, keys = [], [], []
             for text in texts_of(batch.column(1)):
                 tokens = shingles.of(text)
@@ -149,7 +149,7 @@ def chosen_sets(docs: DataFrame, ids: np.ndarray) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingles()
-        for batch in batches:
+        for batch in in_parts(batches):
             batch = batch.filter(pa.array(passes(batch.column(0).to_numpy(), ids)))
             yield from sliced({"id": batch.column(0), "tokens": pa.array([shingles.of(t).tobytes() for t in texts_of(batch.column(1))], pa.binary())})
 
@@ -185,7 +185,7 @@ def prefixes(docs: DataFrame, seen: np.ndarray, ids: np.ndarray, tokens: np.ndar
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingles()
-        for batch in batches:
+        for batch in in_parts(batches):
             batch = batch.filter(pa.array(passes(batch.column(0).to_numpy(), ids)))
             parts = []
             for number, text in zip(batch.column(0).to_pylist(), texts_of(batch.column(1))):
@@ -239,12 +239,12 @@ def proposed_by_matrix(docs: DataFrame, groups: DataFrame, seen: np.ndarray) ->
     a, b = (matrix.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("group", "least", "most")]) for side in "ab")
     near_size = f"{OF} * most_a >= {SHARED} * least_b AND {OF} * most_b >= {SHARED} * least_a"
     unions = a.join(b, "token").where("group_a < group_b").where(near_size).groupBy("group_a", "group_b")
-    unions = unions.agg(F.count("*").alias("common"), F.max(F.greatest("most_a", "most_b")).alias("most"), F.min(F.expr("least_a + least_b")).alias("sizes"))
-    opened = stored(unions.where(may_link("common", "most", "sizes")).select("group_a", "group_b"), "opened-groups")
+    unions = unions.agg(F.collect_list("token").alias("tokens"), F.max(F.greatest("most_a", "most_b")).alias("most"), F.min(F.expr("least_a + least_b")).alias("sizes"))
+    opened = stored(unions.where(may_link("size(tokens)", "most", "sizes")).select("group_a", "group_b", F.explode("tokens").alias("token")), "opened-groups")
 
     left, right = (rows.select("token", F.col("group").alias(f"group_{x}"), F.col("id").alias(x), F.col("n").alias(f"n_{x}")) for x in "ab")
     near_size = f"{OF} * least(n_a, n_b) >= {SHARED} * greatest(n_a, n_b)"
-    members = opened.join(left, "group_a").join(right, ["group_b", "token"]).where(near_size).groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("common"))
+    members = opened.join(left, ["group_a", "token"]).join(right, ["group_b", "token"]).where(near_size).groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("common"))
     return members.where(may_link("common", "greatest(n_a, n_b)", "n_a + n_b")).select("a", "b")
 
 
