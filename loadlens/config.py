@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 from pyspark.sql import SparkSession
 
@@ -77,7 +78,9 @@ def store_root(spark: SparkSession, tables_dir: str | None = None) -> str:
     root = root.rstrip("/")
     if tables_dir is None:
         return root
-    key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    # A path with a scheme is complete as it is; only a local one depends on the working folder.
+    place = tables_dir.rstrip("/") if re.match(r"[A-Za-z][\w+.-]*:", tables_dir) else os.path.abspath(tables_dir)
+    key = hashlib.sha1(place.encode()).hexdigest()[:12]
     return f"{root}/tables-{key}"
 
 

@@ -24,6 +24,10 @@ READING_COLUMNS = ["build_id", "line_no", "server_name", "ts", *METRIC_FIELDS]
 N_FIELDS = 14
 
 
+# First and last second of the years 1 to 9999, which a timestamp can hold.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
 def _field(i: int) -> Column:
     return F.try_element_at(F.col("_f"), F.lit(i + 1))
 
@@ -36,7 +40,7 @@ def classify_lines(lines: DataFrame, marker: str = config.MARKER_TEXT) -> DataFr
     kind = (
         F.when(contains_text("line", marker), F.lit("marker"))
         .when(F.col("line").rlike(r"^\s*$"), F.lit("empty"))
-        .when((n == N_FIELDS) & (_field(0) != "") & epoch.isNotNull(), F.lit("reading"))
+        .when((n == N_FIELDS) & (_field(0) != "") & F.coalesce(epoch.between(FIRST_SECOND, LAST_SECOND), F.lit(False)), F.lit("reading"))
         .when(_field(1) == "time", F.lit("header"))
         .otherwise(F.lit("malformed"))
     )

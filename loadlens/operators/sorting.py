@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 def _key(df: DataFrame, name: str, ascending: bool) -> list[Column]:
     col = F.col(name)
     text = isinstance(df.schema[name].dataType, T.StringType)
-    keys = [F.lower(F.trim(col))] if text else [col]
+    keys = [F.lower(F.regexp_replace(col, r"(?U)^\s+|\s+$", ""))] if text else [col]
     out = [k.asc_nulls_last() if ascending else k.desc_nulls_last() for k in keys]
     if text:
         out.append(col.asc_nulls_last() if ascending else col.desc_nulls_last())

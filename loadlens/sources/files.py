@@ -42,9 +42,19 @@ def _relative(path_col, root: str):
     """Path below ``root``, whatever URI scheme prefix the listing adds."""
     root = root.rstrip("/")
     tail = root.split(":", 1)[1] if ":" in root.split("/", 1)[0] else root
+    # ``hdfs:///data`` names the default host, which the listing spells out.
+    tail = tail[2:] if tail.startswith("///") else tail
     return F.regexp_replace(path_col, "^.*?" + _regex_escape(tail) + "/", "")
 
 
+def _file_uri():
+    """Path of the file that a row was read from, spelled as in the listing.
+
+    The reader encodes spaces and other characters of a path; the listing does not.
+    """
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def _regex_escape(text: str) -> str:
     return "".join("\\" + c if c in r".^$*+?{}[]\|()" else c for c in text)
 
@@ -104,7 +114,7 @@ def files_with_line_breaks(spark: SparkSession, uris: list[str]) -> set[str]:
         return set()
     text = spark.read.text(uris)
     quotes = F.length("value") - F.length(F.regexp_replace("value", '"', ""))
-    odd = text.where(F.pmod(quotes, F.lit(2)) == 1).select(F.col("_metadata.file_path").alias("uri")).distinct()
+    odd = text.where(F.pmod(quotes, F.lit(2)) == 1).select(_file_uri().alias("uri")).distinct()
     return {r.uri for r in odd.collect()}
 
 
@@ -130,7 +140,7 @@ def read_plain_results(spark: SparkSession, files: DataFrame, multiline: bool |
         whole, split = ([u for u, _ in listed], []) if multiline else ([], [u for u, _ in listed])
     parts = [_csv_reader(spark, True).csv(whole)] if whole else []
     parts += [_csv_reader(spark, False).csv(split)] if split else []
-    parts = [p.withColumn("uri", F.col("_metadata.file_path")) for p in parts]
+    parts = [p.withColumn("uri", _file_uri()) for p in parts]
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
@@ -215,7 +225,7 @@ def read_monitor_lines(spark: SparkSession, files: DataFrame) -> DataFrame:
     uris = [r.uri for r in mon.select("uri").collect()]
     if not uris:
         return spark.createDataFrame([], "build_id bigint, line_no bigint, line string")
-    text = spark.read.text(uris, wholetext=True).withColumn("uri", F.col("_metadata.file_path"))
+    text = spark.read.text(uris, wholetext=True).withColumn("uri", _file_uri())
     body = F.regexp_replace("value", r"\r?\n$", "")
     lines = text.select("uri", F.posexplode(F.split(body, r"\r?\n")).alias("pos", "line"))
     return lines.join(mon.select("uri", "build_id"), "uri").select(
@@ -230,7 +240,7 @@ def read_builds(spark: SparkSession, files: DataFrame) -> DataFrame:
     uris = [r.uri for r in xml.select("uri").collect()]
     if uris:
         text = spark.read.text(uris, wholetext=True).select(
-            F.col("_metadata.file_path").alias("uri"), F.col("value").alias("build_xml"))
+            _file_uri().alias("uri"), F.col("value").alias("build_xml"))
         xml = xml.join(text, "uri").select("build_id", "build_xml")
     else:
         xml = spark.createDataFrame([], "build_id bigint, build_xml string")
