@@ -92,6 +92,24 @@ def label_slug(label="label") -> Column:
     return F.translate(_col(label), '?/"', "___")
 
 
+def distinct_names(names: list[str]) -> list[str]:
+    """Column names that differ in more than case, in the given order.
+
+    Spark resolves names ignoring case.  The first of equal names stays as it
+    is; the next get the first free of ``~2``, ``~3`` ...
+    """
+    taken = {name.lower() for name in names}
+    seen, out = set(), []
+    for name in names:
+        unique, n = name, 1
+        while unique.lower() in seen or n > 1 and unique.lower() in taken:
+            n += 1
+            unique = f"{name}~{n}"
+        seen.add(unique.lower())
+        out.append(unique)
+    return out
+
+
 def contains_text(c, text: str) -> Column:
     """Case-sensitive substring test (null stays null)."""
     return F.instr(_col(c), text) > 0

@@ -392,25 +392,27 @@ def stale_builds(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- comparison
 
 
-def compare_builds(spark: SparkSession, tables_dir: str) -> DataFrame:
+def compare_builds(spark: SparkSession, tables_dir: str, current: int | None = None) -> DataFrame:
     """Current build's rounded statistics minus each older build's, by label."""
-    return C.compare_builds(_summary(spark, tables_dir), _ranks(spark, tables_dir)).drop("job_name")
+    return C.compare_builds(_summary(spark, tables_dir), _ranks(spark, tables_dir, current)).drop("job_name")
 
 
-def compare_builds_positional(spark: SparkSession, tables_dir: str) -> DataFrame:
+def compare_builds_positional(spark: SparkSession, tables_dir: str, current: int | None = None) -> DataFrame:
     """Diffs aligned by row position in label order (legacy alignment)."""
-    return C.compare_builds_positional(_summary(spark, tables_dir), _ranks(spark, tables_dir))
+    return C.compare_builds_positional(_summary(spark, tables_dir), _ranks(spark, tables_dir, current))
 
 
-def comparison_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def comparison_table(spark: SparkSession, tables_dir: str, current: int | None = None) -> DataFrame:
     """Older build statistics, each followed by its formatted diff."""
     summary = _summary(spark, tables_dir)
-    return C.comparison_table(C.compare_builds(summary, _ranks(spark, tables_dir)), summary)
+    return C.comparison_table(C.compare_builds(summary, _ranks(spark, tables_dir, current)), summary)
 
 
-def regression_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def regression_verdicts(spark: SparkSession, tables_dir: str, current: int | None = None,
+                        pct: float = config.REGRESSION_PCT, floor_ms: float = config.LATENCY_FLOOR_MS) -> DataFrame:
     """Verdict of each mean, median and error-rate diff."""
-    return C.regression_verdicts(C.compare_builds(_summary(spark, tables_dir), _ranks(spark, tables_dir)))
+    return C.regression_verdicts(C.compare_builds(_summary(spark, tables_dir), _ranks(spark, tables_dir, current)),
+                                 pct, floor_ms)
 
 
 def regression_verdicts_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -424,9 +426,10 @@ def verdict_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.verdict_counts(regression_verdicts(spark, tables_dir))
 
 
-def high_error_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Labels of each job's current build with an error rate above 10%."""
-    return C.high_error_labels(_summary(spark, tables_dir), _ranks(spark, tables_dir))
+def high_error_labels(spark: SparkSession, tables_dir: str, current: int | None = None,
+                      threshold: float = config.HIGH_ERROR_THRESHOLD) -> DataFrame:
+    """Labels of each job's current build with an error rate above ``threshold`` percent."""
+    return C.high_error_labels(_summary(spark, tables_dir), _ranks(spark, tables_dir, current), threshold)
 
 
 # ---------------------------------------------------------------- hosts and trends

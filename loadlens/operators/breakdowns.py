@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadlens.functions.scalar import round_ratio_tenth
+from loadlens.functions.scalar import distinct_names, round_ratio_tenth
 
 
 def category_counts(valid: DataFrame, key: str) -> DataFrame:
@@ -51,4 +51,4 @@ def response_code_counts_wide(counts: DataFrame, codes: list[str] | None = None)
     if codes is None:
         codes = sorted(r[0] for r in counts.select("response_code").distinct().collect())
     wide = counts.groupBy("build_id").pivot("response_code", codes).agg(F.first("n"))
-    return wide.toDF("build_id", *[f"code_{c}" for c in codes])
+    return wide.toDF("build_id", *distinct_names([f"code_{c}" for c in codes]))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadlens import config
-from loadlens.functions.scalar import contains_text
+from loadlens.functions.scalar import contains_text, distinct_names
 
 METRIC_FIELDS = [
     "mem_used", "mem_free", "mem_buff", "mem_cached", "net_recv", "net_send",
@@ -120,4 +120,4 @@ def cpu_matrix(cpu_summary: DataFrame, servers: list[str] | None = None) -> Data
         cpu_summary.where(F.col("server_name").isNotNull())
         .groupBy("build_id").pivot("server_name", servers).agg(F.first("cpu_total"))
     )
-    return wide.toDF("build_id", *[f"cpu_{s}" for s in servers])
+    return wide.toDF("build_id", *distinct_names([f"cpu_{s}" for s in servers]))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loadlens import config
 from loadlens.functions import quantiles as Q
-from loadlens.functions.scalar import bucket_time, local_wall_clock, round_ratio_tenth
+from loadlens.functions.scalar import bucket_time, distinct_names, local_wall_clock, round_ratio_tenth
 
 
 def bucket_column(width_s: int = config.BUCKET_SECONDS, tz: str | None = None) -> Column:
@@ -163,15 +163,8 @@ def unique_aliases(labels: list[str], suffix: str) -> list[str]:
     Spark resolves column names case-insensitively, so labels differing only
     by case, or sharing a slug, get a ``~2``, ``~3`` ... tail.
     """
-    seen: dict[str, int] = {}
-    out = []
-    for label in labels:
-        base = (label.replace("?", "_").replace("/", "_").replace('"', "_")
-                .replace(".", "_").replace("`", "_")) + suffix
-        key = base.lower()
-        seen[key] = seen.get(key, 0) + 1
-        out.append(base if seen[key] == 1 else f"{base}~{seen[key]}")
-    return out
+    slugs = str.maketrans('?/".`', "_____")
+    return distinct_names([label.translate(slugs) + suffix for label in labels])
 
 
 def label_matrix(series: DataFrame, metric: str, suffix: str, labels: list[str] | None = None) -> DataFrame:

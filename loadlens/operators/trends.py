@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadlens.functions import quantiles as Q
-from loadlens.functions.scalar import tenths
+from loadlens.functions.scalar import distinct_names, tenths
 
 
 def latency_trend(summary: DataFrame, ranks: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def release_overview(trend_long: DataFrame) -> DataFrame:
     keys = ["job_name", "build_id", "display_name", "position"]
     values = ["mean_of_means", "median_of_means", *servers]
     wide = trend_long.groupBy(*keys).pivot("series", values).agg(F.first("value"))
-    return wide.toDF(*keys, "mean_of_means", "median_of_means", *[f"cpu_{s}" for s in servers])
+    return wide.toDF(*keys, "mean_of_means", "median_of_means", *distinct_names([f"cpu_{s}" for s in servers]))
 
 
 def split_trend_series(trend_long: DataFrame) -> DataFrame:

@@ -10,6 +10,10 @@ fingerprint or a different one.  The refresh
    ``<store>/results``,
 3. appends the new fingerprints to ``<store>/refresh_manifest`` last.
 
+Every result row names its run.  :func:`current_results` returns each listed
+build's rows of its latest refresh, so builds that are gone, or have no valid
+rows left, have none.
+
 A stop before step 3 leaves the old fingerprints in place, so the next run
 redoes those builds; rewriting a partition twice gives the same result.
 """
@@ -29,7 +33,7 @@ from loadlens.operators import cube as CB
 from loadlens.operators import hosts as H
 from loadlens.operators import samples as S
 from loadlens.operators.joins import bounded_broadcast
-from loadlens.plans.store import read_store, write_store
+from loadlens.plans.store import RUN, read_store, write_store
 from loadlens.sources.tables import REFRESH_MANIFEST, Tables
 
 
@@ -56,6 +60,16 @@ def stored_manifest(spark: SparkSession, store: str) -> DataFrame | None:
         return None
 
 
+def current_results(spark: SparkSession, store: str, name: str) -> DataFrame:
+    """A result table (``label_summary``, ``series`` ...) for the builds of the last listing."""
+    runs = spark.read.parquet(store + "/refresh_runs").withColumn("run_id", F.col("run_id").cast("string"))
+    refreshed = F.max(F.when(F.col("reason") != "unchanged", F.col("run_id")))
+    builds = runs.groupBy("build_id").agg(F.max("run_id").alias("listed_in"), refreshed.alias(RUN))
+    last = runs.agg(F.max("run_id").alias("listed_in"))
+    current = builds.join(last, "listed_in").select("build_id", RUN)
+    return spark.read.parquet(f"{store}/results/{name}").join(current, ["build_id", RUN], "left_semi").drop(RUN)
+
+
 def build_refresh(spark: SparkSession, tables_dir: str, store: str | None = None,
                   run_id: str | None = None) -> DataFrame:
     """Refresh stale builds; return one row per discovered build with its reason."""
@@ -83,12 +97,14 @@ def build_refresh(spark: SparkSession, tables_dir: str, store: str | None = None
     samples = t.request_samples.join(ids, "build_id", "left_semi")
     valid = S.valid_samples(samples)
     cube_path = f"{store}/results/latency_cube"
-    write_store(CB.latency_cube(valid), cube_path, balance="range")
-    cube = read_store(spark, cube_path).join(ids, "build_id", "left_semi")
+    new_cube = CB.latency_cube(valid).withColumn(RUN, F.lit(run_id))
+    write_store(new_cube, cube_path, balance="range")
+    cube = read_store(spark, cube_path, like=new_cube).where(F.col(RUN) == run_id).drop(RUN)
     for name, df in derived_results(cube, valid).items():
-        write_store(df, f"{store}/results/{name}")
+        write_store(df.withColumn(RUN, F.lit(run_id)), f"{store}/results/{name}")
     lines = t.monitor_lines.join(ids, "build_id", "left_semi")
-    write_store(H.server_cpu_summary(H.host_readings(lines)), f"{store}/results/server_cpu_summary")
+    cpu = H.server_cpu_summary(H.host_readings(lines)).withColumn(RUN, F.lit(run_id))
+    write_store(cpu, f"{store}/results/server_cpu_summary")
 
     fresh = stale.select(
         "build_id", F.current_timestamp().alias("refreshed_at"), "n_files", "total_bytes", "last_modified")

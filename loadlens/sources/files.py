@@ -11,15 +11,17 @@ as Parquet.  Inputs are only read.
   paths, sizes and times are read.
 * Plain results are read by Spark's CSV reader with a fixed schema applied by
   position (the header line is skipped, never used for names or types);
-  large files without quoted line breaks are read in splits.
+  files without quoted line breaks are read in splits.
 * Zipped results are opened on the executors by ``mapInArrow``, which
-  streams each archive member through Arrow's CSV reader in bounded blocks.
+  streams the records of each archive member to the same CSV rules.
 * Descriptors and monitoring files are small and read whole per file.
 """
 
 from __future__ import annotations
 
 import io
+import itertools
+import re
 import sys
 import zipfile
 from pyspark import cloudpickle
@@ -39,8 +41,13 @@ RESULTS_CSV = T.StructType([f for f in REQUEST_SAMPLES.fields if f.name not in (
 
 
 def _relative(path_col, root: str):
-    """Path below ``root``, whatever URI scheme prefix the listing adds."""
+    """Path below ``root``, whatever URI scheme prefix the listing adds.
+
+    A root that is one job's folder, or its ``builds`` folder, keeps the job in
+    the path, so a build has the same id from either root.
+    """
     root = root.rstrip("/")
+    root = re.sub(r"(?:/jobs/[^/]+)+(?:/builds)?$", "", root)
     tail = root.split(":", 1)[1] if ":" in root.split("/", 1)[0] else root
     # ``hdfs:///data`` names the default host, which the listing spells out.
     tail = tail[2:] if tail.startswith("///") else tail
@@ -89,11 +96,6 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     ).where(F.col("build_id").isNotNull())
 
 
-# Plain results files larger than this are read in splits when they hold no
-# quoted line breaks.
-SPLIT_BYTES = 1 << 30
-
-
 def _csv_reader(spark: SparkSession, multiline: bool):
     return (
         spark.read.schema(RESULTS_CSV)
@@ -118,26 +120,23 @@ def files_with_line_breaks(spark: SparkSession, uris: list[str]) -> set[str]:
     return {r.uri for r in odd.collect()}
 
 
-def read_plain_results(spark: SparkSession, files: DataFrame, multiline: bool | None = None,
-                       split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def read_plain_results(spark: SparkSession, files: DataFrame, multiline: bool | None = None) -> DataFrame:
     """Rows of every non-empty plain results file in ``files`` (a listing).
 
     ``multiline`` True reads each file whole, so quoted line breaks stay
     inside their field (one task per file); False lets Spark split files.
-    The default decides per file: files up to ``split_bytes`` are read whole,
-    larger ones are split unless :func:`files_with_line_breaks` finds a
-    quoted line break in them, so one huge file never lands on one task.
+    The default decides per file by its content: only files in which
+    :func:`files_with_line_breaks` finds a quoted line break are read whole.
     """
     plain = files.where(F.col("path").endswith("/" + config.PLAIN_RESULTS) & (F.col("size_bytes") > 0))
-    listed = [(r.uri, r.size_bytes) for r in plain.select("uri", "size_bytes").collect()]
+    listed = [r.uri for r in plain.select("uri").collect()]
     if not listed:
         return spark.createDataFrame([], REQUEST_SAMPLES)
     if multiline is None:
-        big = [u for u, size in listed if size > split_bytes]
-        whole = [u for u, size in listed if size <= split_bytes] + sorted(files_with_line_breaks(spark, big))
-        split = [u for u in big if u not in set(whole)]
+        spanning = files_with_line_breaks(spark, listed)
+        whole, split = [u for u in listed if u in spanning], [u for u in listed if u not in spanning]
     else:
-        whole, split = ([u for u, _ in listed], []) if multiline else ([], [u for u, _ in listed])
+        whole, split = (listed, []) if multiline else ([], listed)
     parts = [_csv_reader(spark, True).csv(whole)] if whole else []
     parts += [_csv_reader(spark, False).csv(split)] if split else []
     parts = [p.withColumn("uri", _file_uri()) for p in parts]
@@ -154,59 +153,69 @@ def _attach(rows: DataFrame, files: DataFrame) -> DataFrame:
     return rows.join(meta, "uri").select(*[f.name for f in REQUEST_SAMPLES.fields])
 
 
-def _arrow_types():
-    import pyarrow as pa
+# A line that ends inside a quoted field: whole fields first, then an open quote.
+_OPEN_FIELD = re.compile(r'(?:(?:"[^"]*(?:""[^"]*)*"(?!")[^,]*|[^",][^,]*|),)*"[^"]*(?:""[^"]*)*\Z')
 
-    kinds = {"bigint": pa.int64(), "int": pa.int32(), "boolean": pa.bool_(), "string": pa.string()}
-    return {f.name: kinds[f.dataType.simpleString()] for f in RESULTS_CSV.fields}
+
+def _records(lines):
+    """Records of a CSV text: its lines, joined where a quoted field spans several."""
+    open_lines = []
+    for line in lines:
+        open_lines.append(line)
+        if len(open_lines) > 1 and '"' not in line:
+            continue
+        record = "".join(open_lines)
+        if '"' in line and _OPEN_FIELD.match(record.rstrip("\r\n")):
+            continue
+        open_lines = []
+        if record.strip():
+            yield record.rstrip("\r\n")
+    if open_lines:
+        yield "".join(open_lines).rstrip("\r\n")
 
 
 def _zip_batches(batches):
-    """Arrow batches of the rows of each zipped results file in ``batches``.
+    """Arrow batches of the records of each zipped results file, header lines left out.
 
-    Each archive member is streamed through Arrow's CSV reader in blocks, so
-    memory stays bounded by the block size whatever the file size.  Quoted
-    line breaks stay inside their field; an unquoted empty field is null and
-    a quoted empty one is empty text; rows with a wrong field count are
-    skipped.
+    Archive members are streamed line by line, so memory beyond the archive
+    itself stays bounded.
     """
     import pyarrow as pa
-    from pyarrow import csv as pacsv
-
-    names = [f.name for f in RESULTS_CSV.fields]
-    read = pacsv.ReadOptions(column_names=names, skip_rows=1, block_size=8 << 20)
-    parse = pacsv.ParseOptions(newlines_in_values=True, invalid_row_handler=lambda row: "skip")
-    convert = pacsv.ConvertOptions(column_types=_arrow_types(), null_values=[""], strings_can_be_null=True,
-                                   quoted_strings_can_be_null=False, true_values=["true", "TRUE", "True"],
-                                   false_values=["false", "FALSE", "False"])
+
+    def batch_of(uri, records):
+        return pa.RecordBatch.from_pydict({"uri": pa.array([uri] * len(records), pa.string()),
+                                           "record": pa.array(records, pa.string())})
+
     for batch in batches:
         paths = batch.column("path").to_pylist()
         contents = batch.column("content")
         for i, uri in enumerate(paths):
-            with zipfile.ZipFile(io.BytesIO(contents[i].as_py())) as archive:
-                for member in archive.namelist():
-                    if member.endswith("/"):
+            with zipfile.ZipFile(pa.BufferReader(contents[i].as_buffer())) as archive:
+                for member in archive.infolist():
+                    if member.is_dir():
                         continue
                     with archive.open(member) as raw:
-                        try:
-                            reader = pacsv.open_csv(raw, read_options=read, parse_options=parse,
-                                                    convert_options=convert)
-                        except pa.ArrowInvalid:
-                            continue
-                        for rb in reader:
-                            yield rb.append_column("uri", pa.array([uri] * rb.num_rows, pa.string()))
+                        text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="\n")
+                        records = itertools.islice(_records(text), 1, None)
+                        while part := list(itertools.islice(records, 20_000)):
+                            yield batch_of(uri, part)
 
 
 def read_zipped_results(spark: SparkSession, files: DataFrame) -> DataFrame:
-    """Rows of every non-empty zipped results file, unzipped on the executors."""
+    """Rows of every non-empty zipped results file, unzipped on the executors.
+
+    Records are parsed by the same rules as plain files: a cell that does not
+    fit its column is null, missing cells are null and extra ones are ignored.
+    """
     zipped = files.where(F.col("path").endswith("/" + config.ZIPPED_RESULTS) & (F.col("size_bytes") > 0))
     uris = [r.uri for r in zipped.select("uri").collect()]
-    out_schema = T.StructType([*RESULTS_CSV.fields, T.StructField("uri", T.StringType())])
     if not uris:
         return spark.createDataFrame([], REQUEST_SAMPLES)
     content = spark.read.format("binaryFile").load(uris).select("path", "content")
-    rows = content.mapInArrow(_zip_batches, out_schema)
-    return _attach(rows, zipped)
+    records = content.mapInArrow(_zip_batches, "uri string, record string")
+    parsed = F.from_csv("record", RESULTS_CSV.simpleString()[len("struct<"):-1].replace(":", " "),
+                        {"escape": '"', "multiLine": "true", "mode": "PERMISSIVE"})
+    return _attach(records.select("uri", parsed.alias("row")).select("uri", "row.*"), zipped)
 
 
 def read_results(spark: SparkSession, files: DataFrame) -> DataFrame:

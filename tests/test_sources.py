@@ -97,7 +97,7 @@ def test_zipped_equals_plain(spark, scratch):
     assert plain.count() == len(B.BUILD_10)
 
 
-def test_large_files_split_unless_fields_span_lines(spark, scratch):
+def test_files_split_unless_fields_span_lines(spark, scratch):
     root = scratch + "/builds"
     rows10 = _tree(root)
     clean = "jobs/app2/builds/11/performance-reports/JMeterCSV/jmeter.jtl"
@@ -110,7 +110,7 @@ def test_large_files_split_unless_fields_span_lines(spark, scratch):
     flagged = FS.files_with_line_breaks(spark, uris)
     assert len(flagged) == 1 and "/app2/builds/10/" in next(iter(flagged))
     whole = FS.read_plain_results(spark, files, multiline=True)
-    auto = FS.read_plain_results(spark, files, split_bytes=1)
+    auto = FS.read_plain_results(spark, files)
 
     def key(r):
         return repr(tuple(r))
