@@ -24,6 +24,8 @@ CELL_BITS = 18
 GROUP_KEYS = 4
 # Bits of the filters that are sent to all tasks (8 MB each, whatever the input).
 FILTER_BITS = 26
+# Groups are compared in blocks of about so many sets and shingles at most.
+BLOCK_SETS, BLOCK_SHINGLES = 256, 8_192
 # Bytes hashed at once, and the base of the hash.
 BLOCK = 1 << 18
 BASE = 0x5851F42D4C957F2D
@@ -223,29 +225,79 @@ def proposed_by_keys(sets: DataFrame) -> DataFrame:
     return keyed.join(leaders, ["slot", "key"]).where(near_size).select(F.col("id").alias("a"), "b")
 
 
-def proposed_by_matrix(docs: DataFrame, groups: DataFrame, seen: np.ndarray) -> DataFrame:
-    """All pairs from different groups that may link, given each set's group (``id``, ``group``).
+def opened_groups(docs: DataFrame, groups: DataFrame, seen: np.ndarray) -> DataFrame:
+    """Pairs of groups whose members may link, given each set's size and group (``id``, ``n``, ``group``).
 
     The matrix holds, for every rare shingle that several sets have, the groups
     whose union contains it.  The shingles that two unions have in common bound
-    what any two members share.  Only groups that could hold a link by this
-    bound are opened, and the same bound then decides on their members.
+    what any two members share.
     """
     ids = filter_of(groups.select("id"))
     shared = prefixes(docs, seen, ids).groupBy("token").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high")
-    rows = stored(prefixes(docs, seen, ids, filter_of(shared.select("token"))).join(groups, "id"), "group-tokens")
+    rows = prefixes(docs, seen, ids, filter_of(shared.select("token"))).join(groups.select("id", "group"), "id")
+    matrix = stored(rows.groupBy("token", "group").agg(F.min("n").alias("least"), F.max("n").alias("most")), "group-tokens")
 
-    matrix = rows.groupBy("token", "group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
     a, b = (matrix.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("group", "least", "most")]) for side in "ab")
     near_size = f"{OF} * most_a >= {SHARED} * least_b AND {OF} * most_b >= {SHARED} * least_a"
     unions = a.join(b, "token").where("group_a < group_b").where(near_size).groupBy("group_a", "group_b")
-    unions = unions.agg(F.collect_list("token").alias("tokens"), F.max(F.greatest("most_a", "most_b")).alias("most"), F.min(F.expr("least_a + least_b")).alias("sizes"))
-    opened = stored(unions.where(may_link("size(tokens)", "most", "sizes")).select("group_a", "group_b", F.explode("tokens").alias("token")), "opened-groups")
+    unions = unions.agg(F.count("*").alias("common"), F.max(F.greatest("most_a", "most_b")).alias("most"), F.min(F.expr("least_a + least_b")).alias("sizes"))
+    return unions.where(may_link("common", "most", "sizes")).select("group_a", "group_b")
 
-    left, right = (rows.select("token", F.col("group").alias(f"group_{x}"), F.col("id").alias(x), F.col("n").alias(f"n_{x}")) for x in "ab")
-    near_size = f"{OF} * least(n_a, n_b) >= {SHARED} * greatest(n_a, n_b)"
-    members = opened.join(left, ["group_a", "token"]).join(right, ["group_b", "token"]).where(near_size).groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("common"))
-    return members.where(may_link("common", "greatest(n_a, n_b)", "n_a + n_b")).select("a", "b")
+
+def first_link(left: list[np.ndarray], right: list[np.ndarray]) -> tuple[int, int] | None:
+    """Positions of the first two sets, one of each list, that share enough."""
+    sizes = np.array([len(y) for y in right])
+    tokens, starts = np.concatenate(right), np.cumsum(sizes) - sizes
+    for k, x in enumerate(left):
+        found = x[np.minimum(np.searchsorted(x, tokens), len(x) - 1)] == tokens
+        both = np.add.reduceat(found.astype(np.int64), starts)
+        links = np.flatnonzero(OF * both >= SHARED * (len(x) + sizes - both))
+        if len(links):
+            return k, int(links[0])
+    return None
+
+
+def links_between(docs: DataFrame, groups: DataFrame, opened: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) that join the opened pairs of groups, decided on whole sets.
+
+    Groups are cut into blocks of limited size, and each pair of blocks is
+    compared in one go.  As the members of a group are linked already, one link
+    for each pair of blocks is enough, so no pairs of members are listed.
+    """
+    opened = stored(opened, "opened-groups")
+    used = opened.select(F.col("group_a").alias("group")).union(opened.select("group_b")).distinct()
+    members = stored(groups.join(used, "group"), "opened-members")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.least(F.count("*"), F.sum("n") / BLOCK_SHINGLES)))
+    sizes = stored(members.groupBy("group").agg(F.struct(blocks.alias("blocks"), F.col("group")).alias("size")), "group-sizes")
+
+    sets = chosen_sets(docs, filter_of(members.select("id"))).join(members.join(sizes, "group"), "id")
+    block = F.pmod(F.xxhash64("id"), "size.blocks").alias("block")
+    filled = stored(sets.groupBy("group", block).agg(F.collect_list(F.struct("id", "tokens")).alias("sets")), "group-blocks")
+
+    # The group with fewer blocks travels to the blocks of the other.
+    small, large = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
+    pairs = opened
+    for side in "ab":
+        pairs = pairs.join(sizes.select(F.col("group").alias(f"group_{side}"), F.col("size").alias(f"size_{side}")), f"group_{side}")
+    pairs = pairs.select(small.alias("a"), large.alias("b"))
+    for side in "ab":
+        pairs = pairs.withColumn(f"block_{side}", F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{side}.blocks") - 1)))
+    pairs = pairs.select(F.col("a.group").alias("group_a"), "block_a", F.col("b.group").alias("group_b"), "block_b")
+    for side in "ab":
+        own = filled.select(*[F.col(c).alias(f"{c}_{side}") for c in filled.columns])
+        pairs = pairs.join(own, [f"group_{side}", f"block_{side}"])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links = []
+            for pair in zip(batch.column(0), batch.column(1)):
+                ids, sets = zip(*((v.values.field("id"), [np.frombuffer(t.as_buffer(), np.int64) for t in v.values.field("tokens")]) for v in pair))
+                link = first_link(*sets)
+                if link:
+                    links.append([own[k].as_py() for own, k in zip(ids, link)])
+            yield pa.RecordBatch.from_pydict({side: pa.array([link[k] for link in links], pa.int64()) for k, side in enumerate("ab")})
+
+    return pairs.select("sets_a", "sets_b").mapInArrow(run, "a long, b long")
 
 
 def find_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -259,7 +311,7 @@ def find_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Equal sets are handled as one.  Sets with a common smallest shingle are
     compared with the smallest id among them, which forms the groups; the
-    matrix then finds every remaining pair across groups that could link.
+    matrix then finds every pair of groups that could hold another link.
     Every link is decided on whole sets.  Ids are expected to be unique whole
     numbers; rows that repeat an id with the same text stay repeated.
 
@@ -278,9 +330,9 @@ def find_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     sets = described.join(one.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"]).select("id", "n", "keys")
 
     found = stored(linked(texts, proposed_by_keys(sets)), "similar-pairs")
-    groups = sets.select("id").join(components(found), "id", "left").select("id", F.coalesce("root", "id").alias("group"))
+    groups = sets.select("id", "n").join(components(found), "id", "left").select("id", "n", F.coalesce("root", "id").alias("group"))
     groups = stored(groups, "document-groups")
-    rest = stored(linked(texts, proposed_by_matrix(texts, groups, seen)), "similar-pairs")
+    rest = stored(links_between(texts, groups, opened_groups(texts, groups, seen)), "similar-pairs")
     roots = components(found.union(rest)).withColumnRenamed("id", "first")
 
     reached = one.join(roots, "first", "left").where("copies > 1 OR root IS NOT NULL")
