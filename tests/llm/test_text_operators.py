@@ -166,3 +166,16 @@ def test_domain_scores_prefer_the_target(spark):
     found = domain_scores.score_domain(table, table.where("doc_id < 20")).toPandas().set_index("doc_id")
     assert found.score[20:29].min() > found.score[30:59].max()
     assert found.score[60] == found.score[61] == 0 and np.isnan(found.target_loss[61])
+
+
+def test_groups_are_linked_across_blocks(spark, monkeypatch):
+    """Whichever block holds the only linked member, its group is found."""
+    monkeypatch.setattr(similar, "BLOCK_SETS", 2)
+    base = [f"w{k}" for k in range(60)]
+    texts = [" ".join(base[:n]) for n in range(30, 45)] + [" ".join(f"v{k}" for k in range(40))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    groups = spark.createDataFrame([(k, len(t.split()) - 4, 0 if k < 14 else k) for k, t in enumerate(texts)], "id long, n long, group long")
+    opened = spark.createDataFrame([(0, 14), (0, 15)], "group_a long, group_b long")
+    links = {tuple(sorted(r)) for r in similar.links_between(docs, groups, opened).collect()}
+    sets = [shingle_set(t) for t in texts]
+    assert links and all(b == 14 and 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b]) for a, b in links)
