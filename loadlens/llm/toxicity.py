@@ -23,6 +23,7 @@ TERMS = 2_000
 LEAST_TEXTS = 5
 # Lengths of the word beginnings that count as terms beside whole words.
 STEMS = range(4, 9)
+SHORTEST = STEMS[0]
 TOXIC_SCORE = 0.5
 PENALTY = 1e-4
 
@@ -149,10 +150,14 @@ class Terms(dict):
     def __init__(self, costs: np.ndarray, position: dict[str, int]):
         super().__init__()
         self.costs, self.position = costs, position
+        self.starts = {term.rstrip("*")[:SHORTEST] for term in position}
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        terms = terms_of(plain_words(word, self.costs))
-        found = tuple(sorted(self.position[t] for t in terms if t in self.position))
+        found: tuple[int, ...] = ()
+        words = plain_words(word, self.costs)
+        # Few words begin like a listed term, so the others need no further look.
+        if any(w[:SHORTEST] in self.starts for w in words):
+            found = tuple(sorted(self.position[t] for t in terms_of(words) if t in self.position))
         if len(self) >= CACHE_WORDS:
             self.clear()
         self[word] = found
