@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -15,13 +16,13 @@ from loadlens.llm.common import first_rows, read_table, stored
 # Neighbours kept per node, and how many each node may gain from one comparison.
 DEGREE = 24
 GAIN = 6
-# Rounds of random blocks that start the graph, their size, and rounds of descent.
+# Rounds of random blocks that start the graph, and their size.
 START_ROUNDS = 12
 BLOCK_NODES = 1_500
-DESCENT_ROUNDS = 2
-# Candidates a query keeps while it walks the graph, and steps of the walk.
-BEAM = 64
-STEPS = 2
+# The graph is settled once a round of descent replaces no more than this share of its edges.
+SETTLED_SHARE = 0.01
+# Candidates a query keeps while it walks the graph.
+BEAM = 256
 # Nodes from which every query starts beside its own place in the graph.
 ENTRY_NODES = 64
 
@@ -92,7 +93,9 @@ def distinct_nodes(rows: DataFrame, k: int, seed: int) -> DataFrame:
 def compare_groups(groups: DataFrame, gain: int) -> DataFrame:
     """For each member of each group, the ``gain`` nearest others that beat its worst neighbour so far.
 
-    ``groups`` has ``members``: an array of (node, worst, code) of bounded length.
+    ``groups`` has ``members``: an array of (node, worst, code, known) of bounded
+    length.  Neighbours that a member already knows are not named again, else
+    they would take the places of new ones.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,11 +108,19 @@ def compare_groups(groups: DataFrame, gain: int) -> DataFrame:
             ends = np.cumsum(sizes)
             node, worst = (members.field(k).to_numpy(zero_copy_only=False) for k in (0, 1))
             codes = _unit(_matrix(members.field(2), np.float32))
+            known = members.field(3)
+            knows = np.repeat(np.arange(len(node)), known.value_lengths().to_numpy(zero_copy_only=False))
+            known = known.flatten().to_numpy(zero_copy_only=False)
+            bounds = np.searchsorted(knows, np.append(ends - sizes, len(node)))
             found = []
-            for start, end in zip(ends - sizes, ends):
+            for start, end, low, high in zip(ends - sizes, ends, bounds, bounds[1:]):
                 near = codes[start:end] @ codes[start:end].T
                 np.fill_diagonal(near, -2)
                 near[near <= worst[start:end, None]] = -2
+                order = np.argsort(node[start:end])
+                place = order[np.minimum(np.searchsorted(node[start:end], known[low:high], sorter=order), end - start - 1)]
+                here = node[start + place] == known[low:high]
+                near[knows[low:high][here] - start, place[here]] = -2
                 best = np.argpartition(-near, min(gain, end - start) - 1, axis=1)[:, :gain]
                 a = np.repeat(np.arange(end - start), best.shape[1])
                 b = best.ravel()
@@ -122,8 +133,8 @@ def compare_groups(groups: DataFrame, gain: int) -> DataFrame:
 
 
 def nearest_edges(edges: DataFrame) -> DataFrame:
-    """The best ``DEGREE`` distinct edges of each node."""
-    distinct = edges.groupBy("node", "near").agg(F.max("score").alias("score"))
+    """The best ``DEGREE`` distinct edges of each node, with the round that found each first."""
+    distinct = edges.groupBy("node", "near").agg(F.max("score").alias("score"), F.min("found_in").alias("found_in"))
     return first_rows(distinct, ["node"], [F.desc("score"), F.col("near")], DEGREE)
 
 
@@ -139,34 +150,41 @@ def starting_edges(nodes: DataFrame) -> DataFrame:
     sizes = keyed.groupBy("round", "key").agg(F.ceil(F.count("*") / (2 * BLOCK_NODES)).alias("splits"))
     placed = keyed.join(F.broadcast(sizes), ["round", "key"])  # at most START_ROUNDS * 2^16 rows
     part = F.pmod(F.xxhash64("node", "round"), F.col("splits"))
-    member = F.struct("node", F.lit(-1.5).cast("float").alias("worst"), "code")
+    member = F.struct("node", F.lit(-1.5).cast("float").alias("worst"), "code", F.array().cast("array<long>").alias("known"))
     groups = placed.groupBy("round", "key", part.alias("part")).agg(F.collect_list(member).alias("members"))
-    return nearest_edges(compare_groups(groups, DEGREE))
+    return nearest_edges(compare_groups(groups, DEGREE).withColumn("found_in", F.lit(0)))
 
 
-def descend(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """One round of NN-descent: the neighbours of each node are compared with each other.
+def descend(nodes: DataFrame, edges: DataFrame, number: int) -> DataFrame:
+    """Round ``number`` of NN-descent: the neighbours of each node are compared with each other.
 
     Around every node meet the nodes that it names and the best of those that
     name it, so neighbours of neighbours are found in both directions.
     """
-    worst = edges.groupBy("node").agg(F.min("score").alias("worst"))
-    known = nodes.select("node", "code").join(worst, "node", "left").withColumn("worst", F.coalesce("worst", F.lit(-1.5).cast("float")))
+    own = edges.groupBy("node").agg(F.min("score").alias("worst"), F.collect_list("near").alias("known"))
+    known = nodes.select("node", "code").join(own, "node", "left").select(
+        "node", F.coalesce("worst", F.lit(-1.5).cast("float")).alias("worst"), "code", F.coalesce("known", F.array().cast("array<long>")).alias("known")
+    )
     named = edges.select(F.col("node").alias("center"), F.col("near").alias("node"))
     naming = edges.select(F.col("near").alias("node"), F.col("node").alias("near"), "score")
     naming = first_rows(naming, ["node"], [F.desc("score"), F.col("near")], DEGREE)
     around = named.union(naming.select("node", "near")).distinct().join(known, "node")
-    groups = around.groupBy("center").agg(F.collect_list(F.struct("node", "worst", "code")).alias("members"))
-    return nearest_edges(edges.union(compare_groups(groups, GAIN)))
+    groups = around.groupBy("center").agg(F.collect_list(F.struct("node", "worst", "code", "known")).alias("members"))
+    return nearest_edges(edges.union(compare_groups(groups, GAIN).withColumn("found_in", F.lit(number))))
 
 
 def build_index(rows: DataFrame, k: int, seed: int = 5) -> Index:
-    """Neighbour graph over all usable vectors (``id``, ``vector``)."""
+    """Neighbour graph over all usable vectors (``id``, ``vector``).
+
+    The descent goes on until the graph is settled, as larger tables need more
+    rounds.  Edges are only ever replaced by better ones, so it comes to an end.
+    """
     nodes = stored(distinct_nodes(rows, k, seed), "vector-nodes")
     edges = stored(starting_edges(nodes), "vector-edges")
-    for _ in range(DESCENT_ROUNDS):
-        edges = stored(descend(nodes, edges), "vector-edges")
-    return Index(nodes, edges)
+    for number in itertools.count(1):
+        edges = stored(descend(nodes, edges, number), "vector-edges")
+        if edges.where(F.col("found_in") == number).count() <= SETTLED_SHARE * edges.count():
+            return Index(nodes, edges)
 
 
 def _scored(pairs: DataFrame, kind: type) -> DataFrame:
@@ -188,7 +206,8 @@ def walk(index: Index, queries: DataFrame) -> DataFrame:
 
     A query that is itself a node starts there, and every query also starts at
     a few nodes spread over the graph.  In each step the neighbours of its best
-    nodes that it has not left yet become candidates.
+    nodes that it has not left yet become candidates.  The walk ends when no
+    query has found a better node to leave from.
     """
     entries = index.nodes.select("node").orderBy(F.xxhash64("node")).limit(ENTRY_NODES)
     starts = queries.select("query").crossJoin(F.broadcast(entries)).union(queries.select("query", F.col("query").alias("node"))).distinct()
@@ -202,7 +221,7 @@ def walk(index: Index, queries: DataFrame) -> DataFrame:
         return _scored(pairs.join(codes, "node").join(own, "query"), np.float32).withColumn("left", F.lit(False))
 
     beam = stored(best(scored(starts)), "walk")
-    for _ in range(STEPS):
+    while not beam.where("NOT left").isEmpty():
         ahead = beam.where("NOT left").join(index.edges.select("node", "near"), "node").select("query", F.col("near").alias("node")).distinct()
         fresh = ahead.join(beam.select("query", "node"), ["query", "node"], "left_anti")
         beam = stored(best(beam.withColumn("left", F.lit(True)).union(scored(fresh))), "walk")

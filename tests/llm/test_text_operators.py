@@ -179,3 +179,18 @@ def test_groups_are_linked_across_blocks(spark, monkeypatch):
     links = {tuple(sorted(r)) for r in similar.links_between(docs, groups, opened).collect()}
     sets = [shingle_set(t) for t in texts]
     assert links and all(b == 14 and 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b]) for a, b in links)
+
+
+def test_neighbour_graph_settles_from_a_poor_start(spark, monkeypatch):
+    """Neighbours are found however far the descent has to go, not only within the first blocks."""
+    monkeypatch.setattr(nearest, "START_ROUNDS", 2)
+    monkeypatch.setattr(nearest, "BLOCK_NODES", 30)
+    vectors = np.random.default_rng(4).normal(size=(6000, 24))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    index = nearest.build_index(nearest.usable(table, "vec_id", "embedding"), 5)
+    edges = index.edges.toPandas().groupby("node").near.apply(set)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    score = unit[::60] @ unit.T
+    score[np.arange(100), np.arange(0, 6000, 60)] = -9
+    best = np.argsort(-score, axis=1)[:, :5]
+    assert sum(len(edges[60 * k] & set(b)) for k, b in enumerate(best)) >= 0.9 * 500
