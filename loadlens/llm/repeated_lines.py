@@ -1,4 +1,4 @@
-"""Passages that repeat across documents, removed by windows of three lines."""
+"""Passages that repeat across documents, removed by windows of lines and of words."""
 
 from __future__ import annotations
 
@@ -7,84 +7,115 @@ from pyspark.sql import functions as F
 
 from loadlens.llm.common import read_table, stored
 
-# Lines in a window, and the words after which a long paragraph is wrapped, so
-# that a window never holds more than 48 words and a longer passage is found
-# even where it is written as one paragraph.
+# Lines in a window of lines.
 WINDOW_LINES = 3
-WRAP_WORDS = 16
+# Words in a window of words.  Of as many neighbouring words one starts a window,
+# so two equal passages of twice this length less one share a window wherever they begin.
+WINDOW_WORDS = 25
 
 
-def text_lines(text: Column, wrap_words: int = WRAP_WORDS) -> Column:
+def text_lines(text: Column) -> Column:
     """The lines of a text with their line breaks; blank lines join the next line."""
-    return F.regexp_extract_all(text, F.lit(rf"\s*+(?:\S++[^\S\n]*+){{1,{wrap_words}}}+\n?"), F.lit(0))
+    return F.regexp_extract_all(text, F.lit(r"\s*+\S[^\n]*+\n?"), F.lit(0))
 
 
-def remove_repeated_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", wrap_words: int = WRAP_WORDS
-) -> DataFrame:
+def windows_of(source: DataFrame) -> DataFrame:
+    """``id`` and ``windows`` of each text: place and two hashes of each window's words.
+
+    The place is twice the position of the first word, or twice that of the
+    first line plus one for a window of lines.
+    """
+    lines = F.transform(
+        text_lines(F.coalesce("body", F.lit(""))),
+        lambda line: F.transform(F.split(F.btrim(line, F.lit(" \t\n\x0b\f\r")), r"\s+"), lambda word: F.xxhash64(word)),
+    )
+    by_line = source.select("id", lines.alias("lines"))
+    words = by_line.select("id", "lines", F.flatten("lines").alias("words"))
+    # Hash and position of a word in one number: 32 bits of the hash above 31 of the position.
+    keys = F.transform("words", lambda word, at: F.shiftleft(F.shiftrightunsigned(word, 32), 31).bitwiseOR(at.cast("long")))
+    keyed = words.select("*", keys.alias("keys"))
+
+    def window(place: Column, hashes: Column) -> Column:
+        # A window is the same only if both hashes agree.
+        return F.struct(place.cast("long").alias("place"), F.xxhash64(place % 2, hashes).alias("h1"), F.hash(hashes).alias("h2"))
+
+    # In every stretch of WINDOW_WORDS words the one with the smallest hash starts a
+    # window, so equal stretches choose the same word whatever precedes them.
+    last = F.size("keys") - (WINDOW_WORDS - 1)
+    chosen = F.array_distinct(
+        F.transform(F.sequence(F.lit(1), last), lambda i: F.array_min(F.slice("keys", i, WINDOW_WORDS)).bitwiseAND((1 << 31) - 1).cast("int"))
+    )
+    starts = keyed.select("id", "lines", "words", F.when(last > 0, chosen).otherwise(F.array().cast("array<int>")).alias("starts"))
+    of_words = F.transform(
+        F.filter("starts", lambda at: at + WINDOW_WORDS <= F.size("words")),
+        lambda at: window(at * 2, F.slice("words", at + 1, WINDOW_WORDS)),
+    )
+
+    def line_window(i: Column) -> Column:
+        few = sum((F.size(F.element_at("lines", i + k)) for k in range(WINDOW_LINES)), F.lit(0)) < 2 * WINDOW_WORDS
+        return F.when(few, window(i * 2 - 1, F.flatten(F.slice("lines", i, WINDOW_LINES))))
+
+    # Longer windows of lines hold a window of words in any case.
+    n = F.size("lines") - (WINDOW_LINES - 1)
+    of_lines = F.when(n > 0, F.filter(F.transform(F.sequence(F.lit(1), n), line_window), lambda w: w.isNotNull()))
+    return starts.select("id", F.when(n > 0, F.concat(of_words, of_lines)).otherwise(of_words).alias("windows"))
+
+
+def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document without the passages that an earlier document already has.
 
-    Every three consecutive lines form a window; windows overlap.  Of all equal
-    windows in the table the first, by id and position, stays.  The lines
-    covered by any later one are removed, so a line is only removed where the
-    same line remains at an earlier place.  White space around a line does not
-    count, and a document of fewer than three lines has no window and stays as
-    it is.  A text from which nothing is removed is returned unchanged, null
+    Windows are any three consecutive lines of together less than 50 words, and
+    25 consecutive words from places that the text itself determines.  So a
+    repeated passage of 50 words or more is found wherever it begins, within a
+    paragraph or across several; up to 24 words at either end of it may stay.
+    Of all equal windows in the table the first, by id and position, stays.
+    The words covered by any later one are removed, so a word is only removed
+    where the same passage remains at an earlier place.  White space does not
+    count.  A text from which nothing is removed is returned unchanged, null
     included.  Ids are expected to be unique: rows that repeat an id lose the
-    lines found in any of them.
+    passages found in any of them.
 
-    Returns ``id_col``, ``text_col``, ``n_lines`` and ``n_removed_lines``.
+    Returns ``id_col``, ``text_col``, ``n_lines`` (lines that are not blank) and
+    ``n_removed_lines`` (those of them that lost words).
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"))
-    lines = text_lines(F.coalesce("body", F.lit("")), wrap_words)
-    hashes = F.transform(lines, lambda line: F.xxhash64(F.btrim(line, F.lit(" \t\n\x0b\f\r"))))
-    # Read twice below, so the texts are cut into lines only once for it.
-    hashed = stored(source.select("id", hashes.alias("h")), "line-hashes")
-    # Two hashes of the same three lines: a window is the same only if both agree.
-    windows = hashed.where(F.size("h") >= WINDOW_LINES).select(
-        "id",
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(1), F.size("h") - (WINDOW_LINES - 1)),
-                lambda i: F.struct(
-                    F.xxhash64(*[F.element_at("h", i + k) for k in range(WINDOW_LINES)]).alias("h1"),
-                    F.hash(*[F.element_at("h", i + k) for k in range(WINDOW_LINES)]).alias("h2"),
-                ),
-            )
-        ).alias("start", "w"),
-    ).select("id", "start", "w.h1", "w.h2")
+    # Read twice below, so the texts are cut into windows only once for it.
+    found = stored(windows_of(source), "text-windows")
+    windows = found.select("id", F.explode("windows").alias("w")).select("id", "w.place", "w.h1", "w.h2")
     first = (
         windows.groupBy("h1", "h2")
-        .agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("times"))
+        .agg(F.min(F.struct("id", "place")).alias("first"), F.count("*").alias("times"))
         .where("times > 1")
         .select("h1", "h2", "first")
     )
-    later = windows.join(first, ["h1", "h2"]).where(~F.struct("id", "start").eqNullSafe(F.col("first")))
-    starts = later.groupBy("id").agg(F.array_sort(F.collect_set("start")).alias("starts"))
-
-    cut = source.withColumn("lines", lines).join(starts.withColumnRenamed("id", "cut_id"), F.col("id").eqNullSafe(F.col("cut_id")), "left")
-    n_lines = F.size("lines")
-    # The kept stretches lie between the end of one covered window and the start of the next.
-    edges = F.concat(F.array(F.lit(-WINDOW_LINES)), F.col("starts"), F.array(n_lines))
-    kept = F.filter(
-        F.transform(
-            F.sequence(F.lit(1), F.size(edges) - 1),
-            lambda i: F.struct(
-                (F.element_at(edges, i) + WINDOW_LINES).alias("start"),
-                (F.element_at(edges, i + 1) - F.element_at(edges, i) - WINDOW_LINES).alias("length"),
-            ),
-        ),
-        lambda part: part["length"] > 0,
+    later = windows.join(first, ["h1", "h2"]).where(~F.struct("id", "place").eqNullSafe(F.col("first")))
+    places = later.groupBy(F.col("id").alias("cut_id")).agg(F.collect_set("place").alias("places"))
+
+    marked = source.join(places, F.col("id").eqNullSafe(F.col("cut_id")), "left").withColumn("lines", text_lines(F.coalesce("body", F.lit(""))))
+    is_cut = F.col("places").isNotNull()
+    # Each word with the white space around it, and the number of its line.
+    words = F.flatten(F.transform("lines", lambda line, number: F.transform(
+        F.regexp_extract_all(line, F.lit(r"\s*+\S++\s*+"), F.lit(0)), lambda word: F.struct(word.alias("word"), number.alias("line"))
+    )))
+    cut = marked.select("id", "body", "places", F.size("lines").alias("n_lines"), F.when(is_cut, words).alias("words"))
+    line_starts = F.filter(
+        F.sequence(F.lit(0), F.size("words") - 1),
+        lambda i: (i == 0) | (F.get("words", i)["line"] != F.get("words", F.greatest(i - 1, F.lit(0)))["line"]),
     )
-    pieces = F.flatten(F.transform("kept", lambda part: F.slice("lines", part["start"] + 1, part["length"])))
-    return cut.withColumn("kept", F.when(F.col("starts").isNotNull(), kept)).select(
+    cut = cut.withColumn("line_starts", F.when(is_cut, F.concat(line_starts, F.array(F.size("words")))))
+
+    def covered(place: Column) -> Column:
+        at = F.floor(place / 2).cast("int")
+        of_lines = F.sequence(F.get("line_starts", at), F.get("line_starts", at + WINDOW_LINES) - 1)
+        return F.when(place % 2 == 1, of_lines).otherwise(F.sequence(at, at + (WINDOW_WORDS - 1)))
+
+    cut = cut.withColumn("gone", F.when(is_cut, F.array_distinct(F.flatten(F.transform("places", covered)))))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("words") - 1), "gone")
+    return cut.select(
         F.col("id").alias(id_col),
-        F.when(F.col("starts").isNull(), F.col("body")).otherwise(F.array_join(pieces, "")).alias(text_col),
-        n_lines.cast("long").alias("n_lines"),
-        F.when(F.col("starts").isNull(), F.lit(0))
-        .otherwise(n_lines - F.aggregate("kept", F.lit(0), lambda total, part: total + part["length"]))
-        .cast("long")
-        .alias("n_removed_lines"),
+        F.when(is_cut, F.array_join(F.transform(kept, lambda i: F.get("words", i)["word"]), "")).otherwise(F.col("body")).alias(text_col),
+        F.col("n_lines").cast("long").alias("n_lines"),
+        F.when(is_cut, F.size(F.array_distinct(F.transform("gone", lambda i: F.get("words", i)["line"])))).otherwise(0).cast("long").alias("n_removed_lines"),
     )
 
 

@@ -51,6 +51,18 @@ def test_repeated_lines_keep_the_first_passage(spark):
     assert [found[k]["text"] for k in (3, 4, 5)] == ["first line\nsecond line", None, ""]
 
 
+def test_repeated_passages_are_found_wherever_they_begin(spark):
+    passages = [sentence(k, 50) for k in range(20)]
+    later = [sentence(300 + k, 5 + k) + " " + passages[k] + " " + sentence(400 + k, 33) for k in range(20)]
+    table = spark.createDataFrame(list(enumerate(passages + later)), "doc_id long, text string")
+    found = {r["doc_id"]: r for r in repeated_lines.remove_repeated_lines(table).collect()}
+    for k in range(20):
+        left = found[20 + k]["text"].split()
+        own = sentence(300 + k, 5 + k).split(), sentence(400 + k, 33).split()
+        assert found[k]["n_removed_lines"] == 0 and found[20 + k]["n_removed_lines"] == 1
+        assert len(left) <= 5 + k + 33 + 25 and left[: 5 + k] == own[0] and left[-33:] == own[1]
+
+
 def test_byte_pairs_match_the_tokenizers_library():
     definition = byte_pairs.read_definition()
     library = Tokenizer.from_str(definition)
