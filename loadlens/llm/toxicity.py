@@ -39,7 +39,7 @@ REPLACED, MASKED, INSERTED_SIGN, INSERTED_DIGIT, DOUBLED, SPLIT = 0.5, 3.0, 3.0,
 # Letter codes of the language model: 0 for a word's edge, then a to z, then any other letter.
 LETTERS = 28
 SPACED = re.compile(r"(?<!\S)(?:[^\s][ ._*\-]{1,2}){2,}[^\s](?!\S)")
-TRIPLED = re.compile(r"(.)\1\1")
+REPEATED = re.compile(r"(.)\1")
 CACHE_WORDS = 400_000
 
 
@@ -92,7 +92,7 @@ def lattice(word: str) -> list[list[tuple[str, float]]]:
     for match in re.finditer(r"(.)\1*", word, re.S):
         c, n = match[1], len(match[0])
         if c.isalpha():
-            options = [(c * min(n, 2), 0.0)] if n < 3 else [(c, DOUBLED), (c * 2, DOUBLED)]
+            options = [(c, DOUBLED if n > 1 else 0.0)] + [(c * 2, DOUBLED if n > 2 else 0.0)] * (n > 1)
         elif c == " ":
             options = [("", 0.0), (" ", SPLIT)]
         else:
@@ -129,7 +129,7 @@ def restore(word: str, costs: np.ndarray) -> str:
 def plain_words(word: str, costs: np.ndarray) -> list[str]:
     """The plain, lower-case words behind one written word; usually the word itself."""
     core = word.lower().strip(".,;:?\"'()[]{}-…»«“”")
-    if core.isalpha() and not TRIPLED.search(core):
+    if core.isalpha() and not REPEATED.search(core):
         return [core]
     if not any(map(str.isalnum, core)):
         return []

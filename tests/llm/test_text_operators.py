@@ -158,7 +158,7 @@ def test_disguised_words_are_restored():
     words = ["idiot", "stupid", "window"] * 50 + WORDS * 50
     counts = np.zeros(toxicity.LETTERS**3)
     costs = toxicity.letter_costs(counts, [(w, 5.0) for w in words])
-    for written, plain in {"1d10t": "idiot", "stuuupid": "stupid", "i d i o t": "idiot", "$tup!d": "stupid", "w1nd0w": "window"}.items():
+    for written, plain in {"1d10t": "idiot", "stuuupid": "stupid", "iddiot": "idiot", "stuupid": "stupid", "i d i o t": "idiot", "$tup!d": "stupid", "w1nd0w": "window"}.items():
         assert plain in toxicity.plain_words(written, costs)
     assert toxicity.plain_words("Garden,", costs) == ["garden"]
 
