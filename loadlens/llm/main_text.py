@@ -33,6 +33,10 @@ ASIDE_NAMES = frozenset(
     related replies search share sharing sidebar signup skip social sponsor sponsored subscribe subscription tags toolbar
     topbar warning widget""".split()
 )
+# Elements that structure a text; they belong to the region around them.
+STRUCTURE = frozenset(
+    "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre table tbody td tfoot th thead tr ul".split()
+)
 # Elements that wrap the main text of a page.
 ARTICLE = frozenset(["article", "main"])
 PUNCTUATION = re.compile(r"[.,;:!?…。、，؟]")
@@ -45,7 +49,7 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 WORD_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Weight of a path's own ratio against that of the paths beside it, and the share
-# of the page's best score from which a path counts as main text.
+# of the page's best score from which a path marks its region as main text.
 OWN_SHARE = 0.5
 KEEP_SHARE = 0.1
 
@@ -68,12 +72,12 @@ def _is_aside(tag: str, attributes: str) -> bool:
     return bool(names and ASIDE_NAMES.intersection(w.lower() for w in WORD_PARTS.findall(names))) or bool(HIDDEN.search(attributes))
 
 
-def read_blocks(source: str) -> list[tuple[str, str, int]]:
-    """Text blocks outside of menus, adverts and the like: tag path, text, characters inside links."""
-    blocks: list[tuple[str, str, int]] = []
-    stack: list[tuple[str, str, bool]] = []  # open elements: tag, path of blocks, aside
+def read_blocks(source: str) -> list[tuple[str, str, int, int]]:
+    """Text blocks outside of menus, adverts and the like: tag path, text, characters inside links, region."""
+    blocks: list[tuple[str, str, int, int]] = []
+    stack: list[tuple[str, str, bool, int]] = []  # open elements: tag, path of blocks, aside, region
     text: list[str] = []
-    path, aside, at, size = "", False, 0, len(source)
+    path, aside, region, at, size = "", False, 0, 0, len(source)
     in_link, linked = False, 0
 
     def close_block() -> None:
@@ -82,7 +86,7 @@ def read_blocks(source: str) -> list[tuple[str, str, int]]:
             words = html.unescape("".join(text)).split()
             text.clear()
             if words:
-                blocks.append((path, " ".join(words), linked))
+                blocks.append((path, " ".join(words), linked, region))
         linked = 0
 
     while at < size:
@@ -104,7 +108,7 @@ def read_blocks(source: str) -> list[tuple[str, str, int]]:
             if depth is None:
                 continue
             # An inline end tag does not close the blocks opened since.
-            if tag in INLINE and any(t not in INLINE for t, _, _ in stack[depth:]):
+            if tag in INLINE and any(t not in INLINE for t, *_ in stack[depth:]):
                 continue
             del stack[depth:]
         elif tag not in VOID:
@@ -118,23 +122,23 @@ def read_blocks(source: str) -> list[tuple[str, str, int]]:
                 open_p = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] not in INLINE), None)
                 if open_p is not None and (stack[open_p][0] == "p" or stack[open_p][0] == tag and tag in ("li", "dt", "dd", "td", "th", "tr", "option")):
                     del stack[open_p:]
-            above, hidden = (stack[-1][1], stack[-1][2]) if stack else ("", False)
+            above, hidden, around = stack[-1][1:] if stack else ("", False, 0)
             own = above if tag in INLINE else f"{above}/{tag}"
-            stack.append((tag, own, hidden or (not attributes.endswith("/") and _is_aside(tag, attributes))))
-        path, aside = (stack[-1][1], stack[-1][2]) if stack else ("", False)
+            stack.append((tag, own, hidden or (not attributes.endswith("/") and _is_aside(tag, attributes)), around if tag in INLINE or tag in STRUCTURE else at))
+        path, aside, region = stack[-1][1:] if stack else ("", False, 0)
         if tag == "a":
             in_link = not (token["end"] or token["end2"])
     close_block()
     return blocks
 
 
-def path_scores(blocks: list[tuple[str, str, int]]) -> dict[str, float]:
+def path_scores(blocks: list[tuple[str, str, int, int]]) -> dict[str, float]:
     """Score of every tag path: text and punctuation per block, smoothed over sibling paths.
 
     A path that holds only links scores 0.
     """
     totals: dict[str, PathTotals] = defaultdict(PathTotals)
-    for path, text, linked in blocks:
+    for path, text, linked, _ in blocks:
         total = totals[path]
         total.blocks += 1
         total.chars += max(0, len(text) - linked)
@@ -158,12 +162,16 @@ def main_text(source: str, keep_share: float = KEEP_SHARE) -> str:
     """Main text of one page, one line per block; empty if there is none."""
     blocks = read_blocks(source)
     inside = [b for b in blocks if ARTICLE.intersection(b[0].split("/"))]
-    blocks = inside or blocks
+    if inside:
+        # A list of nothing but links is a menu.
+        scores = path_scores(inside)
+        return "\n".join(text for path, text, _, _ in inside if scores[path] or "li" not in path.split("/"))
     if not blocks:
         return ""
     scores = path_scores(blocks)
     least = keep_share * max(scores.values())
-    return "\n".join(text for path, text, _ in blocks if scores[path] >= least > 0)
+    regions = {region for path, _, _, region in blocks if scores[path] >= least > 0}
+    return "\n".join(text for path, text, _, region in blocks if region in regions and scores[path])
 
 
 def extract_pages(pages: DataFrame, html_col: str = "html", keep_share: float = KEEP_SHARE) -> DataFrame:
@@ -172,9 +180,11 @@ def extract_pages(pages: DataFrame, html_col: str = "html", keep_share: float =
     A page's text blocks are grouped by their tag path from the root.  Paths
     through menus, headers, footers, sidebars, adverts, notices, forms, scripts
     and comments are left out.  Each other path is scored by its text and
-    punctuation per block, smoothed with the paths beside it; the blocks on
-    paths that reach ``keep_share`` of the best score make up the text.  If the
-    page marks an article, only that is considered.  White space within a
+    punctuation per block, smoothed with the paths beside it; paths that
+    reach ``keep_share`` of the best score show which regions hold the text.  All
+    blocks of these regions are kept, short list items and table cells included,
+    except on paths that hold only links.  If the page marks an article, that is
+    the region, and only lists of nothing but links are left out.  White space within a
     block becomes one space and character references are decoded.
 
     Null, empty and text-free pages give an empty text.  Broken markup is read

@@ -96,6 +96,15 @@ def test_main_text_leaves_out_everything_around_it(spark):
     assert [found[k]["n_chars"] for k in (2, 3)] == [0, 0] and found[4]["text"].startswith("broken")
 
 
+@pytest.mark.parametrize("region", ["article", "div"])
+def test_main_text_keeps_short_lists_and_tables(region):
+    # A made-up page.
+    long = "A long sentence, with marks, that goes on; and on, until it ends. " * 8
+    page = f"""<body><div><ul><li>Elsewhere</ul></div><{region}><h1>Title</h1><p>{long}<p>{long}<ul><li>Two eggs<li>Flour</ul>
+      <table><tr><td>Oven<td>180</table><ul class=menu><li>Home</ul></{region}></body>"""
+    assert main_text.main_text(page).split("\n") == ["Title", long.strip(), long.strip(), "Two eggs", "Flour", "Oven", "180"]
+
+
 def shingle_set(text):
     words = (text or "").encode().lower().split()
     return frozenset(tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))) if words else frozenset()
