@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from loadlens.llm import byte_pairs, copies, domain_scores, main_text, mixing, nearest, quality, repeated_lines, similar, toxicity
 
 DOCS = "doc_id long, text string, kept string, lang string, source string"
@@ -215,3 +216,8 @@ def test_neighbour_graph_settles_from_a_poor_start(spark, monkeypatch):
     score[np.arange(100), np.arange(0, 6000, 60)] = -9
     best = np.argsort(-score, axis=1)[:, :5]
     assert sum(len(edges[60 * k] & set(b)) for k, b in enumerate(best)) >= 0.9 * 500
+
+
+def test_documents_stay_without_a_quality_model(spark, docs, scratch):
+    docs.where("doc_id < 4").select("doc_id", F.lit(1).alias("quality")).write.parquet(f"{scratch}/labels.parquet")
+    assert corpus_pipeline.keep_good_texts(spark, docs, scratch).count() == docs.count()
