@@ -21,7 +21,7 @@ from loadlens.llm.byte_pairs import WORDS, byte_letters, read_definition
 from loadlens.llm.common import read_table, stored, texts_of
 
 # Characters of text that are aligned at once.
-CHUNK_CHARS = 8_000_000
+CHUNK_CHARS = 2_000_000
 # A pair of ids in one number: the first vocabulary's above these bits.
 ID_BITS = 32
 # Neither vocabulary has a token with a space after another character, so a text

@@ -46,7 +46,7 @@ def groups_of(text, a, b):
     return groups
 
 
-@pytest.mark.parametrize("chars", [300, 8_000_000])
+@pytest.mark.parametrize("chars", [300, 2_000_000])
 def test_alignment_matches_a_walk_over_bytes(spark, pieces, monkeypatch, chars):
     monkeypatch.setattr(token_alignment, "CHUNK_CHARS", chars)
     definition = read_definition()
