@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tiktoken
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,6 +99,14 @@ def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return upto[ends] - upto[ends - sizes]
 
 
+def _packed(values: np.ndarray) -> bytes:
+    return zstandard.compress(values.astype(np.int32).tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.int32)
+
+
 class Words(NamedTuple):
     """Aligned words: counts and groups of each, and its distinct links with how often they occur."""
 
@@ -178,8 +187,8 @@ def aligned_chunk(ids: list, texts: Sequence[str], vocabularies: Vocabularies) -
 
     sums = {name: _sums(getattr(words, name)[flat], sizes).tolist() for name in ("n_a", "n_b", "n_groups", "n_links")}
     return sums | {
-        "ids": ids, "digests": [digest(own) for own in found], "words": flat.astype(np.int32).tobytes(), "n_words": sizes.tolist(),
-        "links": links.astype(np.int32).tobytes(), "times": words.times.astype(np.int32).tobytes(), "n_word_links": words.distinct.astype(np.int32).tobytes(),
+        "ids": ids, "digests": [digest(own) for own in found], "words": _packed(flat), "n_words": sizes.tolist(),
+        "links": _packed(links), "times": _packed(words.times), "n_word_links": _packed(words.distinct),
         "same": counted("a", same, holders[same]), "pairs": counted("pair", pairs, holders[vocabularies.size :]),
     }
 
@@ -224,7 +233,7 @@ def scored(chunks: DataFrame, totals: DataFrame, same: np.ndarray, best: np.ndar
             count = np.zeros(len(own), np.int64)
             count[np.searchsorted(own, right["pair"].to_numpy())] = right["total"].to_numpy()
             total, highest = np.append(same, count), np.append(best, best[own >> ID_BITS])
-            links, times, distinct, words = (np.frombuffer(chunk[n].as_buffer(), np.int32) for n in ("links", "times", "n_word_links", "words"))
+            links, times, distinct, words = (_unpacked(chunk[n].as_py()) for n in ("links", "times", "n_word_links", "words"))
             sizes = np.array(chunk["n_words"].as_py(), np.int64)
             sums = {
                 "n_best": _sums(_sums(times * (total[links] == highest[links]), distinct)[words], sizes),
