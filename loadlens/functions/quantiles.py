@@ -93,7 +93,3 @@ def interpolate_tenth(q, name: str) -> Column:
     den = as_fraction(q).denominator
     lo, d, r = _parts(name)
     return round_ratio_tenth(lo * den + r * d, F.lit(den)).alias(name)
-
-
-def drop_parts(df: DataFrame, names: list[str]) -> DataFrame:
-    return df.drop(*[f"{n}__{p}" for n in names for p in ("lo", "hi", "r")])

@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from loadlens import config
 
 
+# Timestamps count microseconds in 64 bits.
+LAST_MS = (2**63 - 1) // 1000
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -39,14 +43,6 @@ def round_ratio_tenth(numer, denom) -> Column:
     )
 
 
-def round_tenth(x) -> Column:
-    """Round a double to one decimal, half to even (``rint(x * 10) / 10``).
-
-    Adding 0.0 turns a negative zero into zero.
-    """
-    return F.rint(_col(x) * 10) / 10 + F.lit(0.0)
-
-
 def tenths(x) -> Column:
     """A double already rounded to one decimal, as a whole number of tenths."""
     return F.rint(_col(x) * 10).cast("long")
@@ -58,9 +54,14 @@ def floor_second_ms(epoch_ms) -> Column:
     return ms - F.pmod(ms, F.lit(1000))
 
 
+def instant(ms: Column) -> Column:
+    """Epoch milliseconds as a UTC instant; null beyond what a timestamp can hold."""
+    return F.when(ms.between(-LAST_MS, LAST_MS), F.timestamp_millis(ms))
+
+
 def sample_time(epoch_ms="epoch_ms") -> Column:
     """Request start as a UTC instant, floored to the second."""
-    return F.timestamp_millis(floor_second_ms(epoch_ms))
+    return instant(floor_second_ms(epoch_ms))
 
 
 def bucket_start_ms(epoch_ms="epoch_ms", width_s: int = config.BUCKET_SECONDS) -> Column:
@@ -74,7 +75,7 @@ def bucket_start_ms(epoch_ms="epoch_ms", width_s: int = config.BUCKET_SECONDS) -
 
 
 def bucket_time(epoch_ms="epoch_ms", width_s: int = config.BUCKET_SECONDS) -> Column:
-    return F.timestamp_millis(bucket_start_ms(epoch_ms, width_s))
+    return instant(bucket_start_ms(epoch_ms, width_s))
 
 
 def local_wall_clock(epoch_ms="epoch_ms", tz: str = "UTC") -> Column:
@@ -82,8 +83,9 @@ def local_wall_clock(epoch_ms="epoch_ms", tz: str = "UTC") -> Column:
 
     Returns a zone-less timestamp, independent of the session time zone.
     """
-    secs = F.floor(floor_second_ms(epoch_ms) / 1000).cast("long")
-    utc = F.timestamp_add("SECOND", secs, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    ms = floor_second_ms(epoch_ms)
+    utc = F.timestamp_add("SECOND", F.floor(ms / 1000).cast("long"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    utc = F.when(ms.between(-LAST_MS, LAST_MS), utc)
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
 
 
@@ -116,9 +118,13 @@ def contains_text(c, text: str) -> Column:
 
 
 def job_name_from_path(path="path") -> Column:
-    """Path segment after ``jobs/``; null when absent."""
-    v = F.regexp_extract(_col(path), r"(?:^|/)jobs/([^/]+)/", 1)
-    return F.when(v == "", F.lit(None).cast("string")).otherwise(v)
+    """Name of the job that a build's path belongs to; null when absent.
+
+    Jobs may lie in folders, each with a ``jobs`` folder of its own, so
+    ``jobs/team/jobs/app/builds/1`` belongs to ``team/app``.
+    """
+    v = F.regexp_extract(_col(path), r"(?:^|/)jobs/(.+?)/builds/", 1)
+    return F.when(v != "", F.replace(v, F.lit("/jobs/"), F.lit("/")))
 
 
 def build_number_from_path(path="path") -> Column:
@@ -131,11 +137,6 @@ def build_number_from_path(path="path") -> Column:
     return F.when(v == "", F.lit(None).cast("long")).otherwise(v.try_cast("long"))
 
 
-def number_or_zero(text) -> Column:
-    """Parse a cell as a number, 0 when empty or unparsable."""
-    return F.coalesce(_col(text).cast("string").try_cast("double"), F.lit(0.0))
-
-
 def format_delta(diff, unit: str, decimals: int = 1) -> Column:
     """Display text of a diff: ``+`` before a positive value, then the unit.
 

@@ -17,6 +17,7 @@ from loadlens.functions.scalar import label_slug, round_ratio_tenth
 from loadlens.operators import breakdowns as B
 from loadlens.operators import builds as BL
 from loadlens.operators import compare as C
+from loadlens.operators import history as HI
 from loadlens.operators import hosts as H
 from loadlens.operators import samples as S
 from loadlens.operators import series as TS
@@ -95,6 +96,12 @@ def duplicate_sample_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.duplicate_sample_report(_t(spark, tables_dir).request_samples)
 
 
+def misdated_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests recorded at a time outside their build's run, as by a load agent with a wrong clock."""
+    t = _t(spark, tables_dir)
+    return S.misdated_samples(t.request_samples, BL.discover_builds(t.build_files), D.build_starts(t.ci_builds))
+
+
 # ---------------------------------------------------------------- label statistics
 
 
@@ -159,6 +166,11 @@ def approx_label_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.approx_label_percentiles(_valid(spark, tables_dir))
 
 
+def latency_by_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latency and error rate at each number of active virtual users."""
+    return M.latency_by_load(_valid(spark, tables_dir))
+
+
 def label_slugs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """File-name slug of each build's labels, flagging slugs shared by labels."""
     labels = _valid(spark, tables_dir).select("build_id", "label").distinct()
@@ -263,6 +275,11 @@ def label_error_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TS.error_series(_valid(spark, tables_dir), ["build_id", "label"])
 
 
+def label_request_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and failures per build, label and bucket over the label's own span."""
+    return TS.request_series(_valid(spark, tables_dir), ["build_id", "label"])
+
+
 def label_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-label mean, median and failures on one axis, with the label slug."""
     valid = _valid(spark, tables_dir)
@@ -426,6 +443,22 @@ def verdict_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.verdict_counts(regression_verdicts(spark, tables_dir))
 
 
+def latency_distribution_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each label's whole latency distribution moved since the build before."""
+    return HI.distribution_shift(_valid(spark, tables_dir), _ranks(spark, tables_dir))
+
+
+def regression_onset(spark: SparkSession, tables_dir: str, pct: float = config.REGRESSION_PCT,
+                     floor_ms: float = config.LATENCY_FLOOR_MS) -> DataFrame:
+    """The build in which each regression of a job's current build came in."""
+    return HI.regression_onset(_summary(spark, tables_dir), _ranks(spark, tables_dir), pct, floor_ms)
+
+
+def new_failure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kinds of failure per build, and whether earlier builds of the job had them."""
+    return HI.failure_kinds(_valid(spark, tables_dir), _ranks(spark, tables_dir))
+
+
 def high_error_labels(spark: SparkSession, tables_dir: str, current: int | None = None,
                       threshold: float = config.HIGH_ERROR_THRESHOLD) -> DataFrame:
     """Labels of each job's current build with an error rate above ``threshold`` percent."""

@@ -6,7 +6,7 @@ few orders of magnitude smaller than the samples.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadlens import config
@@ -61,6 +61,17 @@ def rank_builds(discovered: DataFrame, current: int | None = None) -> DataFrame:
     )
 
 
+def rank_from(ranks: DataFrame, chosen: Column) -> DataFrame:
+    """Ranks in which the build that ``chosen`` selects is 0 in its job, the newest if it selects several.
+
+    The others keep their order from 1.  Jobs without a chosen build are left out.
+    """
+    own = F.col("build_rank")
+    at = F.min(F.when(chosen, own)).over(Window.partitionBy("job_name"))
+    rank = F.when(own == F.col("at"), 0).when(own < F.col("at"), own + 1).otherwise(own)
+    return ranks.withColumn("at", at).where("at IS NOT NULL").withColumn("build_rank", rank.cast("int")).drop("at")
+
+
 def sidecar_paths(discovered: DataFrame, files: DataFrame) -> DataFrame:
     """Expected monitoring file and descriptor of each build, and whether present.
 

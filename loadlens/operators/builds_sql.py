@@ -17,9 +17,12 @@ FROM best WHERE rn = 1
 
 BUILD_DISCOVERY_SQL = DISCOVERED_SQL
 
+# A job's path may lead through folders, each with a ``jobs`` folder of its own.
+JOB_NAME_SQL = "replace(regexp_extract(results_path, '(^|/)jobs/(.+?)/builds/', 2), '/jobs/', '/')"
+
 RANK_BUILDS_SQL = f"""
-SELECT build_id, regexp_extract(results_path, '(^|/)jobs/([^/]+)/', 2) AS job_name, build_number,
-  CAST(row_number() OVER (PARTITION BY regexp_extract(results_path, '(^|/)jobs/([^/]+)/', 2)
+SELECT build_id, {JOB_NAME_SQL} AS job_name, build_number,
+  CAST(row_number() OVER (PARTITION BY {JOB_NAME_SQL}
                           ORDER BY build_number DESC, build_id DESC) - 1 AS INTEGER) AS build_rank
 FROM ({DISCOVERED_SQL})
 """

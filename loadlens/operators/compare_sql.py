@@ -56,7 +56,7 @@ FROM diffs d JOIN summary s USING (build_id, label)
 """
 
 
-def _verdict(d: str, b: str, floor: int) -> str:
+def verdict_sql(d: str, b: str, floor: int) -> str:
     dd, bb = f"CAST({d} AS DECIMAL(18,1))", f"CAST({b} AS DECIMAL(18,1))"
     return f"""CASE WHEN {d} IS NULL THEN 'no_data'
     WHEN {dd} <> 0 AND abs({dd}) >= {floor} AND ({b} IS NULL OR {bb} = 0 OR abs({dd}) * 100 > 10 * {bb})
@@ -75,9 +75,9 @@ def _verdict_compat(d: str, b: str) -> str:
 
 REGRESSION_VERDICTS_SQL = f"""
 SELECT build_id, label,
-  {_verdict('mean_diff', 'mean_ms', 50)} AS mean_verdict,
-  {_verdict('median_diff', 'median_ms', 50)} AS median_verdict,
-  {_verdict('error_pct_diff', 'error_pct', 0)} AS error_verdict
+  {verdict_sql('mean_diff', 'mean_ms', 50)} AS mean_verdict,
+  {verdict_sql('median_diff', 'median_ms', 50)} AS median_verdict,
+  {verdict_sql('error_pct_diff', 'error_pct', 0)} AS error_verdict
 FROM ({COMPARE_BUILDS_SQL})
 """
 

@@ -10,7 +10,9 @@ reason.  Parsing is a pure projection with built-in functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadlens import config
@@ -22,6 +24,8 @@ METRIC_FIELDS = [
 ]
 READING_COLUMNS = ["build_id", "line_no", "server_name", "ts", *METRIC_FIELDS]
 N_FIELDS = 14
+# Loads or latencies that differ by no more are the same.
+SAME = 1e-9
 
 
 # First and last second of the years 1 to 9999, which a timestamp can hold.
@@ -81,13 +85,13 @@ def reject_counts(lines: DataFrame, marker: str = config.MARKER_TEXT) -> DataFra
     )
 
 
-def server_cpu_summary(readings: DataFrame) -> DataFrame:
+def server_cpu_summary(readings: DataFrame, keys: Sequence[str] = ("build_id", "server_name")) -> DataFrame:
     """Mean user, system and iowait CPU per build and server, and their sum.
 
     ``cpu_total`` adds the three means (iowait + system + user), which differs
     from the mean of per-reading totals when a field is missing.
     """
-    agg = readings.groupBy("build_id", "server_name").agg(
+    agg = readings.groupBy(*keys).agg(
         F.avg("cpu_user").alias("cpu_user"),
         F.avg("cpu_system").alias("cpu_system"),
         F.avg("cpu_iowait").alias("cpu_iowait"),
@@ -95,6 +99,34 @@ def server_cpu_summary(readings: DataFrame) -> DataFrame:
     return agg.withColumn("cpu_total", F.col("cpu_iowait") + F.col("cpu_system") + F.col("cpu_user"))
 
 
+def load_and_latency(readings: DataFrame, latency: DataFrame, width_s: int = config.BUCKET_SECONDS) -> DataFrame:
+    """Each server's CPU load beside the mean latency of its build, bucket by bucket.
+
+    ``latency`` has ``mean_ms`` per ``build_id`` and ``bucket``.  Only buckets with both values are kept.
+    """
+    start = F.timestamp_seconds(F.floor(F.unix_micros("ts") / (width_s * 1_000_000)) * width_s)
+    load = server_cpu_summary(readings.withColumn("bucket", start), ["build_id", "server_name", "bucket"])
+    both = load.select("build_id", "server_name", "bucket", F.col("cpu_total").alias("cpu")).join(latency, ["build_id", "bucket"])
+    return both.where("cpu IS NOT NULL AND mean_ms IS NOT NULL").select("build_id", "server_name", "bucket", "cpu", "mean_ms")
+
+
+def bottlenecks(series: DataFrame) -> DataFrame:
+    """How closely each server's load follows latency, from :func:`load_and_latency`.
+
+    ``latency_corr`` is the Pearson correlation over the buckets, null when either
+    side is constant to within ``SAME``.  Both sides are centred first, so values
+    that hardly differ keep their accuracy.
+    """
+    server = Window.partitionBy("build_id", "server_name")
+    x, y = (F.col(c) - F.avg(c).over(server) for c in ("cpu", "mean_ms"))
+    sums = series.select("*", x.alias("x"), y.alias("y")).groupBy("build_id", "server_name").agg(
+        F.count("*").alias("buckets"), F.max("cpu").alias("peak_cpu"), F.sum(F.col("x") * F.col("y")).alias("xy"),
+        *[F.sum(F.col(c) * F.col(c)).alias(c * 2) for c in "xy"], *[(F.max(c) - F.min(c)).alias(f"{c}_range") for c in ("cpu", "mean_ms")])
+    corr = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("xy") / F.sqrt("xx") / F.sqrt("yy")))
+    varies = (F.col("cpu_range") > SAME) & (F.col("mean_ms_range") > SAME)
+    return sums.select("build_id", "server_name", "buckets", "peak_cpu", F.when(varies, F.round(corr, 3) + F.lit(0.0)).alias("latency_corr"))
+
+
 def server_cpu_series(readings: DataFrame, server: str | None = None) -> DataFrame:
     """Raw CPU readings over time, optionally of one exact server name."""
     r = readings if server is None else readings.where(F.col("server_name") == F.lit(server))

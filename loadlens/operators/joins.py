@@ -31,3 +31,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     if stored.count() <= limit:
         return F.broadcast(stored)
     return stored
+
+
+def rows_of_builds(rows: DataFrame, builds: DataFrame) -> DataFrame:
+    """``rows`` of the listed builds (``build_id``).
+
+    The range of their ids is pushed down to the scan, which then skips the
+    parts of a table ordered by build that hold none of them.
+    """
+    low, high = builds.agg(F.min("build_id"), F.max("build_id")).first()
+    return rows.where(F.col("build_id").between(low, high)).join(builds, "build_id", "left_semi")

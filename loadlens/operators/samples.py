@@ -89,6 +89,19 @@ def outcome_samples(samples: DataFrame, success: bool = False) -> DataFrame:
     )
 
 
+def misdated_samples(samples: DataFrame, discovered: DataFrame, starts: DataFrame) -> DataFrame:
+    """Valid samples recorded before their build began or after its results file was last written.
+
+    ``starts`` has each build's ``start_time`` in epoch milliseconds, null where it is
+    not known; then only the end is tested.  Times are compared as numbers, so
+    any recorded time is judged, even one that no timestamp can hold.
+    """
+    runs = discovered.select("build_id", F.unix_millis("modified_at").alias("end_time")).join(starts, "build_id", "left")
+    reason = F.when(F.col("epoch_ms") < F.col("start_time"), "before_start").when(F.col("epoch_ms") > F.col("end_time"), "after_end")
+    judged = valid_samples(samples).join(runs, "build_id").withColumn("reason", reason)
+    return judged.where("reason IS NOT NULL").select("build_id", "epoch_ms", "label", "thread_name", "reason")
+
+
 def label_samples(samples: DataFrame, label: str) -> DataFrame:
     """Valid samples of one exact label across builds."""
     return (

@@ -3,9 +3,8 @@
 Buckets are left-closed, named by their start and aligned to the epoch (or to
 local midnight for a wall-clock series).  A series is dense between the bucket
 of its first and of its last sample: empty buckets get a null latency or a
-zero failure count.  Gaps are filled by exploding a ``sequence`` of bucket
-starts per series and left-joining the aggregates, both of which hold one row
-per bucket, never per sample.
+zero failure count.  Gaps are filled between aggregated rows, of which there
+is one per bucket, never per sample.
 """
 
 from __future__ import annotations
@@ -18,6 +17,10 @@ from loadlens.functions import quantiles as Q
 from loadlens.functions.scalar import bucket_time, distinct_names, local_wall_clock, round_ratio_tenth
 
 
+# Empty buckets that are listed at once when a gap is filled.
+GAP_BUCKETS = 10_000
+
+
 def bucket_column(width_s: int = config.BUCKET_SECONDS, tz: str | None = None) -> Column:
     """Bucket start of each sample.
 
@@ -37,26 +40,26 @@ def fill_span(rows: DataFrame, keys: list[str], width_s: int) -> DataFrame:
     Each row also emits the empty buckets up to the next row of its series
     (found with ``lead`` over the series' buckets in order), with null
     values.  One window over the aggregated rows does it: no join back, and
-    no second aggregate that the optimizer could turn into another scan.
+    no second aggregate that the optimizer could turn into another scan.  A gap
+    is first cut into stretches of ``GAP_BUCKETS``, so a time far off, such as one
+    recorded in microseconds, never makes one long array.  Rows without a
+    bucket, as their time is beyond any timestamp, are left out.
     """
     step = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(width_s))
+    stretch = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(width_s * GAP_BUCKETS))
+    rows = rows.where(F.col("bucket").isNotNull())
     w = Window.partitionBy(*keys).orderBy("bucket")
     last = F.coalesce(F.lead("bucket").over(w) - step, F.col("bucket"))
     values = [c for c in rows.columns if c not in (*keys, "bucket")]
     ends = rows.withColumn("_last", last)
-    out = ends.withColumn("_fill", F.explode(F.sequence(F.col("bucket"), F.col("_last"), step)))
+    out = ends.withColumn("_from", F.explode(F.sequence("bucket", "_last", stretch)))
+    out = out.withColumn("_fill", F.explode(F.sequence("_from", F.least(F.col("_from") + stretch - step, F.col("_last")), step)))
     return out.select(
         *keys, F.col("_fill").alias("bucket"),
         *[F.when(F.col("_fill") == F.col("bucket"), F.col(c)).alias(c) for c in values],
     )
 
 
-def dense_grid(span: DataFrame, keys: list[str], width_s: int) -> DataFrame:
-    """Every bucket start from ``lo`` to ``hi`` for each series in ``span``."""
-    step = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(width_s))
-    return span.select(*keys, F.explode(F.sequence("lo", "hi", step)).alias("bucket"))
-
-
 def latency_series(
     valid: DataFrame,
     keys: list[str],
@@ -147,14 +150,15 @@ def failure_counts(valid: DataFrame, keys: list[str], width_s: int = config.BUCK
     )
 
 
-def label_series_union(mean: DataFrame, median: DataFrame, errors: DataFrame) -> DataFrame:
-    """Per-label mean, median and failure series side by side on one time axis."""
-    keys = ["build_id", "label", "bucket"]
-    return (
-        mean.join(median, keys, "full")
-        .join(errors, keys, "full")
-        .select(*keys, "mean_ms", "median_ms", "errors")
-    )
+def request_series(valid: DataFrame, keys: list[str], width_s: int = config.BUCKET_SECONDS) -> DataFrame:
+    """Requests and failures per bucket from the first to the last request, zero-filled.
+
+    Every valid row is a request, also one without a latency or an outcome.
+    """
+    counts = valid.groupBy(*keys, bucket_column(width_s).alias("bucket")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(~F.col("success")).alias("failures"))
+    return fill_span(counts, keys, width_s).select(
+        *keys, "bucket", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("requests", "failures")])
 
 
 def unique_aliases(labels: list[str], suffix: str) -> list[str]:

@@ -8,7 +8,7 @@ first and last bucket.
 from loadlens.operators.summary_sql import VALID_SAMPLES_SQL, quantiles_sql
 
 
-def _dense(keys: str, source: str, where: str = "TRUE") -> str:
+def dense_sql(keys: str, source: str, where: str = "TRUE") -> str:
     return f"""
   SELECT {keys}, unnest(generate_series(lo, hi, INTERVAL '10 minutes')) AS bucket
   FROM (SELECT {keys}, min(bucket) AS lo, max(bucket) AS hi FROM {source} WHERE {where} GROUP BY {keys})"""
@@ -20,7 +20,7 @@ def _latency(keys: str, cols: str, qs: dict, rounded: bool = True, mean: bool =
     q_cte = f", quants AS ({quantiles_sql('valid', on, qs, rounded)})" if qs else ""
     joins = (" LEFT JOIN means USING (" + on + ")" if mean else "") + (
         " LEFT JOIN quants USING (" + on + ")" if qs else "")
-    return VALID_SAMPLES_SQL + f""", grid AS ({_dense(keys, 'valid')}){mean_cte}{q_cte}
+    return VALID_SAMPLES_SQL + f""", grid AS ({dense_sql(keys, 'valid')}){mean_cte}{q_cte}
 SELECT {cols} FROM grid{joins}
 """
 
@@ -28,7 +28,7 @@ SELECT {cols} FROM grid{joins}
 def _errors(keys: str) -> str:
     on = keys + ", bucket"
     return VALID_SAMPLES_SQL + f""", failed AS (SELECT * FROM valid WHERE success = false),
-grid AS ({_dense(keys, 'failed')}),
+grid AS ({dense_sql(keys, 'failed')}),
 counts AS (SELECT {on}, count(*) AS errors FROM failed GROUP BY {on})
 SELECT {on}, CAST(coalesce(errors, 0) AS BIGINT) AS errors FROM grid LEFT JOIN counts USING ({on})
 """
@@ -60,11 +60,11 @@ MEAN_SERIES_IN_ZONE_SQL = VALID_SAMPLES_SQL + """, local AS (
 SELECT build_id, bucket, mean_ms FROM grid LEFT JOIN means USING (build_id, bucket)
 """
 
-LABEL_SERIES_EXPORT_SQL = VALID_SAMPLES_SQL + f""", grid AS ({_dense('build_id, label', 'valid')}),
+LABEL_SERIES_EXPORT_SQL = VALID_SAMPLES_SQL + f""", grid AS ({dense_sql('build_id, label', 'valid')}),
 means AS (SELECT build_id, label, bucket, round_even(avg(elapsed_ms), 1) AS mean_ms FROM valid GROUP BY ALL),
 quants AS ({quantiles_sql('valid', 'build_id, label, bucket', {'median_ms': '0.5'}, True)}),
 failed AS (SELECT * FROM valid WHERE success = false),
-egrid AS ({_dense('build_id, label', 'failed')}),
+egrid AS ({dense_sql('build_id, label', 'failed')}),
 ecounts AS (SELECT build_id, label, bucket, count(*) AS errors FROM failed GROUP BY ALL),
 errs AS (SELECT build_id, label, bucket, CAST(coalesce(errors, 0) AS BIGINT) AS errors
          FROM egrid LEFT JOIN ecounts USING (build_id, label, bucket))

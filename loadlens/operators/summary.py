@@ -32,6 +32,7 @@ def sample_histogram(valid: DataFrame, keys: list[str]) -> DataFrame:
 def _stats_aggs() -> list[Column]:
     has_v = F.col("elapsed_ms").isNotNull()
     return [
+        F.sum("cnt").alias("requests"),
         F.sum(F.when(has_v, F.col("cnt"))).alias("k"),
         F.sum(F.when(has_v, F.col("elapsed_ms") * F.col("cnt"))).alias("total_ms"),
         F.max("elapsed_ms").alias("max_ms"),
@@ -93,6 +94,19 @@ def label_summary_from_histogram(hist: DataFrame, compat: bool = False) -> DataF
     return summary_from_stats(histogram_stats(hist, keys, SUMMARY_QUANTILES), keys, compat)
 
 
+def latency_by_load(valid: DataFrame) -> DataFrame:
+    """Per build and number of active virtual users: requests, latency and error rate.
+
+    Requests without that number are left out; those without a latency or an
+    outcome count as requests only.
+    """
+    keys, quantiles = ["build_id", "all_threads"], {"median_ms": "0.5", "p90_ms": "0.9"}
+    stats = histogram_stats(sample_histogram(valid.where("all_threads IS NOT NULL"), keys), keys, quantiles)
+    return stats.select(
+        *keys, "requests", round_ratio_tenth("total_ms", "k").alias("mean_ms"),
+        *[Q.interpolate_tenth(q, name) for name, q in quantiles.items()], error_pct().alias("error_pct"))
+
+
 def label_percentiles(valid: DataFrame) -> DataFrame:
     """Exact, unrounded quantiles 0.5, 0.75, 0.9 and 0.99 per build and label."""
     keys = ["build_id", "label"]

@@ -1,4 +1,4 @@
-"""Build descriptors (``build.xml``): display name and run parameters.
+"""Build descriptors (``build.xml``): display name, start and run parameters.
 
 Descriptors are small, one per build, and may be missing, partial or not
 well-formed.  Spark's built-in XPath functions fail the whole job on one bad
@@ -28,6 +28,7 @@ DESCRIPTOR = T.StructType([
     T.StructField("display_name", T.StringType()),
     T.StructField("parameters", T.ArrayType(PARAMETER)),
     T.StructField("has_parameters", T.BooleanType()),
+    T.StructField("start_time", T.StringType()),
 ])
 
 
@@ -44,9 +45,10 @@ def parse_descriptor(xml: str | None) -> dict:
     ``unknown`` when the document is missing, not well-formed or has none.
     Parameters are the children of the first ``parameters`` element inside
     the root's first ``actions`` child, in document order, whatever their tag;
-    an empty or missing value is null and repeated names are kept.
+    an empty or missing value is null and repeated names are kept.  The start is
+    the text of the root's first ``startTime`` child.
     """
-    out = {"display_name": UNNAMED, "parameters": [], "has_parameters": False}
+    out = {"display_name": UNNAMED, "parameters": [], "has_parameters": False, "start_time": None}
     if xml is None:
         return out
     try:
@@ -56,6 +58,7 @@ def parse_descriptor(xml: str | None) -> dict:
     name = root.find("displayName")
     if name is not None:
         out["display_name"] = _text(name)
+    out["start_time"] = _text(root.find("startTime"))
     actions = root.find("actions")
     params = actions.find(".//parameters") if actions is not None else None
     if params is not None:
@@ -73,6 +76,7 @@ def _descriptor_udf(xml: pd.Series) -> pd.DataFrame:
         "display_name": [p["display_name"] for p in parsed],
         "parameters": [p["parameters"] for p in parsed],
         "has_parameters": [p["has_parameters"] for p in parsed],
+        "start_time": [p["start_time"] for p in parsed],
     })
 
 
@@ -87,6 +91,12 @@ def build_names(builds: DataFrame) -> DataFrame:
     return builds.select("build_id", descriptor("build_xml")["display_name"].alias("display_name"))
 
 
+def build_starts(builds: DataFrame) -> DataFrame:
+    """Start of each build in epoch milliseconds; null unless its descriptor has a whole number."""
+    text = F.regexp_extract(descriptor("build_xml")["start_time"], r"^\s*([+-]?[0-9]+)\s*$", 1)
+    return builds.select("build_id", text.try_cast("decimal(38,0)").alias("start_time"))
+
+
 def build_parameters(builds: DataFrame) -> DataFrame:
     """One row per run parameter of each build, with its 0-based position."""
     parsed = builds.where(F.col("build_xml").isNotNull()).select(
