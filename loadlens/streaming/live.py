@@ -111,9 +111,36 @@ def stream_lines(spark: SparkSession, source: str, max_files: int | None = None)
     return stream_parquet(spark, source, MONITOR_LINES, max_files)
 
 
-def _paths(spark: SparkSession, tables_dir: str, store: str | None, name: str) -> tuple[str, str]:
-    root = (store or config.store_root(spark, tables_dir)) + "/live/" + name
-    return root + "/state", root + "/checkpoint"
+def _listing(spark: SparkSession, source: str) -> DataFrame:
+    """Path, size and time of a table's files; their content is not read."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(source)
+    return files.select("path", "length", "modificationTime")
+
+
+def state_folders(spark: SparkSession, source: str, root: str) -> tuple[str, str]:
+    """Folders of a job's running counts and checkpoint for the table ``source``.
+
+    They stay the same while the table only gains files.  Once a file that was
+    counted has gone or changed, the table has been written again; its counts
+    then start anew in folders of their own, as no row can be taken back.
+    """
+    listing = _listing(spark, source)
+    try:
+        known = spark.read.parquet(f"{root}/inputs")
+        version = known.agg(F.max("version")).first()[0]
+        known = known.where(F.col("version") == version).drop("version")
+        if not known.join(listing, listing.columns, "left_anti").isEmpty():
+            version, known = version + 1, known.limit(0)
+        listing = listing.join(known, listing.columns, "left_anti")
+    except AnalysisException:  # the first run
+        version = 0
+    listing.withColumn("version", F.lit(version)).write.mode("append").parquet(f"{root}/inputs")
+    return f"{root}/{version}/state", f"{root}/{version}/checkpoint"
+
+
+def _paths(spark: SparkSession, tables_dir: str, store: str | None, name: str, table: str = "request_samples") -> tuple[str, str, str]:
+    source = table_path(tables_dir, table)
+    return source, *state_folders(spark, source, f"{store or config.store_root(spark, tables_dir)}/live/{name}")
 
 
 def sample_counts(samples: DataFrame) -> DataFrame:
@@ -147,8 +174,8 @@ def live_label_summary_from(spark: SparkSession, source: str, sink: str, checkpo
 
 def live_label_summary(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Label summary kept current over streamed samples; equals the batch summary."""
-    sink, ckpt = _paths(spark, tables_dir, store, "label_summary")
-    return live_label_summary_from(spark, table_path(tables_dir, "request_samples"), sink, ckpt)
+    source, sink, ckpt = _paths(spark, tables_dir, store, "label_summary")
+    return live_label_summary_from(spark, source, sink, ckpt)
 
 
 def failure_counts(samples: DataFrame) -> DataFrame:
@@ -172,8 +199,8 @@ def live_error_series_from(spark: SparkSession, source: str, sink: str, checkpoi
 
 def live_error_series(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Failures per build and 10-minute bucket over streamed samples, late rows counted."""
-    sink, ckpt = _paths(spark, tables_dir, store, "error_series")
-    return live_error_series_from(spark, table_path(tables_dir, "request_samples"), sink, ckpt)
+    source, sink, ckpt = _paths(spark, tables_dir, store, "error_series")
+    return live_error_series_from(spark, source, sink, ckpt)
 
 
 def code_counts(samples: DataFrame) -> DataFrame:
@@ -203,8 +230,8 @@ def live_response_codes_from(spark: SparkSession, source: str, sink: str, checkp
 
 def live_response_codes(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Response-code counts per build over streamed samples."""
-    sink, ckpt = _paths(spark, tables_dir, store, "response_codes")
-    return live_response_codes_from(spark, table_path(tables_dir, "request_samples"), sink, ckpt)
+    source, sink, ckpt = _paths(spark, tables_dir, store, "response_codes")
+    return live_response_codes_from(spark, source, sink, ckpt)
 
 
 def cpu_sums(lines: DataFrame) -> DataFrame:
@@ -231,5 +258,5 @@ def live_host_cpu_from(spark: SparkSession, source: str, sink: str, checkpoint:
 
 def live_host_cpu(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Per-server CPU summary of each build over streamed monitoring lines."""
-    sink, ckpt = _paths(spark, tables_dir, store, "host_cpu")
-    return live_host_cpu_from(spark, table_path(tables_dir, "monitor_lines"), sink, ckpt)
+    source, sink, ckpt = _paths(spark, tables_dir, store, "host_cpu", "monitor_lines")
+    return live_host_cpu_from(spark, source, sink, ckpt)

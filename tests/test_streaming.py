@@ -1,9 +1,11 @@
 """Live summaries: any split and order of the input, stops and resumes."""
 
 import random
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from loadlens import jobs
 from loadlens.operators import hosts as H
 from loadlens.operators import samples as S
 from loadlens.operators import breakdowns as BD
@@ -11,6 +13,7 @@ from loadlens.operators import summary as M
 from loadlens.operators import series as TS
 from loadlens.sources.tables import read_table
 from loadlens.streaming import live
+from tests import builders as B
 
 
 def _split(df, folder, parts, seed):
@@ -80,3 +83,19 @@ def test_host_cpu_matches_batch(spark, data_root, scratch):
     for k in w:
         for a, b in zip(g[k], w[k]):
             assert (a is None and b is None) or abs(a - b) < 1e-9
+
+
+def test_a_table_written_again_counts_once(spark, scratch):
+    tables, store = B.fixture_tables(spark, scratch + "/t"), scratch + "/store"
+
+    def counted():
+        live_rows, batch_rows = (sorted(map(repr, df.collect())) for df in (live.live_label_summary(spark, tables, store), jobs.label_summary(spark, tables)))
+        return live_rows == batch_rows
+
+    assert counted() and counted()
+    B.fixture_tables(spark, tables)
+    assert counted()
+    # More files in the same table are added to the counts.
+    B.samples_df(spark, {10: B.BUILD_10}).write.mode("append").parquet(tables + "/request_samples.parquet")
+    assert counted()
+    assert {p.name for p in Path(store, "live", "label_summary").iterdir()} == {"0", "1", "inputs"}
