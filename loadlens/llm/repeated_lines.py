@@ -1,4 +1,4 @@
-"""Passages that repeat across documents, removed by windows of lines and of words."""
+"""Passages that repeat across documents, found by windows of three lines and removed where they come again."""
 
 from __future__ import annotations
 
@@ -7,115 +7,94 @@ from pyspark.sql import functions as F
 
 from loadlens.llm.common import read_table, stored
 
-# Lines in a window of lines.
 WINDOW_LINES = 3
-# Words in a window of words.  Of as many neighbouring words one starts a window,
-# so two equal passages of twice this length less one share a window wherever they begin.
-WINDOW_WORDS = 25
+# Repeated lines are removed if they are so many words, or as many whole lines as a window has.
+LEAST_WORDS = 25
+# A line ends at a line break.  Paragraphs are cut further behind punctuation and
+# words that end in r, s or n: places that depend on the text around them only, so
+# an equal passage falls into equal lines wherever it begins.
+LINE_STARTS = r"(?<=[rsn.,;:!?] )(?=\S)|(?<=[。，！？；])(?=\S)|(?<=\n)(?=[ \t]*+\S)"
+SPACE = " \t\n\x0b\f\r"
 
 
 def text_lines(text: Column) -> Column:
-    """The lines of a text with their line breaks; blank lines join the next line."""
-    return F.regexp_extract_all(text, F.lit(r"\s*+\S[^\n]*+\n?"), F.lit(0))
+    """The lines of a text with the white space behind them; joined they give the text."""
+    return F.split(text, LINE_STARTS)
 
 
 def windows_of(source: DataFrame) -> DataFrame:
-    """``id`` and ``windows`` of each text: place and two hashes of each window's words.
-
-    The place is twice the position of the first word, or twice that of the
-    first line plus one for a window of lines.
-    """
-    lines = F.transform(
-        text_lines(F.coalesce("body", F.lit(""))),
-        lambda line: F.transform(F.split(F.btrim(line, F.lit(" \t\n\x0b\f\r")), r"\s+"), lambda word: F.xxhash64(word)),
-    )
-    by_line = source.select("id", lines.alias("lines"))
-    words = by_line.select("id", "lines", F.flatten("lines").alias("words"))
-    # Hash and position of a word in one number: 32 bits of the hash above 31 of the position.
-    keys = F.transform("words", lambda word, at: F.shiftleft(F.shiftrightunsigned(word, 32), 31).bitwiseOR(at.cast("long")))
-    keyed = words.select("*", keys.alias("keys"))
-
-    def window(place: Column, hashes: Column) -> Column:
-        # A window is the same only if both hashes agree.
-        return F.struct(place.cast("long").alias("place"), F.xxhash64(place % 2, hashes).alias("h1"), F.hash(hashes).alias("h2"))
-
-    # In every stretch of WINDOW_WORDS words the one with the smallest hash starts a
-    # window, so equal stretches choose the same word whatever precedes them.
-    last = F.size("keys") - (WINDOW_WORDS - 1)
-    chosen = F.array_distinct(
-        F.transform(F.sequence(F.lit(1), last), lambda i: F.array_min(F.slice("keys", i, WINDOW_WORDS)).bitwiseAND((1 << 31) - 1).cast("int"))
-    )
-    starts = keyed.select("id", "lines", "words", F.when(last > 0, chosen).otherwise(F.array().cast("array<int>")).alias("starts"))
-    of_words = F.transform(
-        F.filter("starts", lambda at: at + WINDOW_WORDS <= F.size("words")),
-        lambda at: window(at * 2, F.slice("words", at + 1, WINDOW_WORDS)),
+    """``id``, ``place`` (number of the first line, from 1) and ``hash`` of all windows of each text."""
+    hashes = F.transform(text_lines(F.col("body")), lambda line: F.xxhash64(F.btrim(line, F.lit(SPACE))))
+    lines = source.where(F.col("body").isNotNull()).select("id", hashes.alias("lines")).where(F.size("lines") >= WINDOW_LINES)
+    window = F.transform(
+        F.sequence(F.lit(1), F.size("lines") - (WINDOW_LINES - 1)), lambda i: F.xxhash64(*[F.element_at("lines", i + k) for k in range(WINDOW_LINES)])
     )
+    return lines.select("id", F.posexplode(window).alias("place", "hash")).withColumn("place", F.col("place") + 1)
 
-    def line_window(i: Column) -> Column:
-        few = sum((F.size(F.element_at("lines", i + k)) for k in range(WINDOW_LINES)), F.lit(0)) < 2 * WINDOW_WORDS
-        return F.when(few, window(i * 2 - 1, F.flatten(F.slice("lines", i, WINDOW_LINES))))
 
-    # Longer windows of lines hold a window of words in any case.
-    n = F.size("lines") - (WINDOW_LINES - 1)
-    of_lines = F.when(n > 0, F.filter(F.transform(F.sequence(F.lit(1), n), line_window), lambda w: w.isNotNull()))
-    return starts.select("id", F.when(n > 0, F.concat(of_words, of_lines)).otherwise(of_words).alias("windows"))
+def repeated_stretches(windows: DataFrame) -> DataFrame:
+    """For each id the stretches of lines (``first``, ``last``) that windows with an earlier equal cover."""
+    earliest = windows.groupBy("hash").agg(F.min(F.struct("id", "place")).alias("earliest"), F.count("*").alias("times"))
+    later = windows.join(earliest.where("times > 1").select("hash", "earliest"), "hash").where(~F.struct("id", "place").eqNullSafe(F.col("earliest")))
+    # Windows of one text that touch are one stretch.
+    places = later.groupBy("id").agg(F.array_sort(F.collect_set("place")).alias("places"))
+    edge = F.transform("places", lambda at, k: F.struct(
+        at.alias("at"), ((k == 0) | (at - F.get("places", F.greatest(k - 1, F.lit(0))) > WINDOW_LINES)).alias("opens"),
+        F.coalesce(F.get("places", k + 1) - at > WINDOW_LINES, F.lit(True)).alias("closes"),
+    ))
+    edges = places.select("id", edge.alias("edges"))
+    firsts, lasts = (F.transform(F.filter("edges", lambda e: e[side]), lambda e: e["at"]) for side in ("opens", "closes"))
+    return edges.select(F.col("id").alias("cut_id"), F.zip_with(firsts, lasts, lambda first, last: F.struct(
+        first.alias("first"), (last + (WINDOW_LINES - 1)).alias("last"))).alias("stretches"))
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Each document without the passages that an earlier document already has.
-
-    Windows are any three consecutive lines of together less than 50 words, and
-    25 consecutive words from places that the text itself determines.  So a
-    repeated passage of 50 words or more is found wherever it begins, within a
-    paragraph or across several; up to 24 words at either end of it may stay.
-    Of all equal windows in the table the first, by id and position, stays.
-    The words covered by any later one are removed, so a word is only removed
-    where the same passage remains at an earlier place.  White space does not
-    count.  A text from which nothing is removed is returned unchanged, null
+    """Each document without the passages that an earlier document, or an earlier place in it, already has.
+
+    Any three consecutive lines are a window.  Of all equal windows in the table
+    the first, by id and position, stays.  The lines that later ones cover are
+    merged into stretches, and a stretch is removed if it holds three whole
+    lines or 25 words.  Long paragraphs are cut into lines at places that the
+    text itself determines, so a repeated passage is found wherever it begins;
+    a few words at its ends may stay where it begins or ends inside a paragraph.
+    White space around a line does not count.
+
+    A text from which nothing is removed is returned unchanged, null and empty
     included.  Ids are expected to be unique: rows that repeat an id lose the
-    passages found in any of them.
+    passages found in any of them.  An empty table gives no rows, and other
+    columns do not matter.
 
-    Returns ``id_col``, ``text_col``, ``n_lines`` (lines that are not blank) and
-    ``n_removed_lines`` (those of them that lost words).
+    Returns ``id_col``, ``text_col``, ``n_lines`` (lines as written that are not
+    blank) and ``n_removed_lines`` (those of them that lost text).
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"))
-    # Read twice below, so the texts are cut into windows only once for it.
-    found = stored(windows_of(source), "text-windows")
-    windows = found.select("id", F.explode("windows").alias("w")).select("id", "w.place", "w.h1", "w.h2")
-    first = (
-        windows.groupBy("h1", "h2")
-        .agg(F.min(F.struct("id", "place")).alias("first"), F.count("*").alias("times"))
-        .where("times > 1")
-        .select("h1", "h2", "first")
-    )
-    later = windows.join(first, ["h1", "h2"]).where(~F.struct("id", "place").eqNullSafe(F.col("first")))
-    places = later.groupBy(F.col("id").alias("cut_id")).agg(F.collect_set("place").alias("places"))
-
-    marked = source.join(places, F.col("id").eqNullSafe(F.col("cut_id")), "left").withColumn("lines", text_lines(F.coalesce("body", F.lit(""))))
-    is_cut = F.col("places").isNotNull()
-    # Each word with the white space around it, and the number of its line.
-    words = F.flatten(F.transform("lines", lambda line, number: F.transform(
-        F.regexp_extract_all(line, F.lit(r"\s*+\S++\s*+"), F.lit(0)), lambda word: F.struct(word.alias("word"), number.alias("line"))
-    )))
-    cut = marked.select("id", "body", "places", F.size("lines").alias("n_lines"), F.when(is_cut, words).alias("words"))
-    line_starts = F.filter(
-        F.sequence(F.lit(0), F.size("words") - 1),
-        lambda i: (i == 0) | (F.get("words", i)["line"] != F.get("words", F.greatest(i - 1, F.lit(0)))["line"]),
-    )
-    cut = cut.withColumn("line_starts", F.when(is_cut, F.concat(line_starts, F.array(F.size("words")))))
-
-    def covered(place: Column) -> Column:
-        at = F.floor(place / 2).cast("int")
-        of_lines = F.sequence(F.get("line_starts", at), F.get("line_starts", at + WINDOW_LINES) - 1)
-        return F.when(place % 2 == 1, of_lines).otherwise(F.sequence(at, at + (WINDOW_WORDS - 1)))
-
-    cut = cut.withColumn("gone", F.when(is_cut, F.array_distinct(F.flatten(F.transform("places", covered)))))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("words") - 1), "gone")
-    return cut.select(
+    stretches = repeated_stretches(stored(windows_of(source), "line-windows"))
+    marked = source.join(stretches, F.col("id").eqNullSafe(F.col("cut_id")), "left")
+    marked = marked.withColumn("lines", F.when(F.col("stretches").isNotNull(), text_lines(F.col("body"))))
+
+    def part(first: Column, last: Column) -> Column:
+        return F.slice("lines", first, F.greatest(last - first + 1, F.lit(0)))
+
+    def breaks(lines: Column) -> Column:
+        return F.size(F.filter(lines, lambda line: line.endswith("\n")))
+
+    def is_long(s: Column) -> Column:
+        own = part(s["first"], s["last"])
+        whole = breaks(own) + F.when(s["last"] >= F.size("lines"), 1).otherwise(0)
+        return (whole >= WINDOW_LINES) | (F.regexp_count(F.array_join(own, ""), F.lit(r"\S+")) >= LEAST_WORDS)
+
+    found = marked.withColumn("gone", F.filter("stretches", is_long)).withColumn("is_cut", F.coalesce(F.size("gone") > 0, F.lit(False)))
+    # What stays lies between the end of each stretch and the beginning of the next.
+    starts = F.concat(F.array(F.lit(1)), F.transform("gone", lambda s: s["last"] + 1))
+    ends = F.concat(F.transform("gone", lambda s: s["first"] - 1), F.array(F.size("lines")))
+    kept = F.array_join(F.flatten(F.zip_with(starts, ends, part)), "")
+    # Numbers of the written lines that each stretch touches.
+    touched = F.transform("gone", lambda s: F.sequence(breaks(part(F.lit(1), s["first"] - 1)), breaks(part(F.lit(1), s["last"] - 1))))
+    return found.select(
         F.col("id").alias(id_col),
-        F.when(is_cut, F.array_join(F.transform(kept, lambda i: F.get("words", i)["word"]), "")).otherwise(F.col("body")).alias(text_col),
-        F.col("n_lines").cast("long").alias("n_lines"),
-        F.when(is_cut, F.size(F.array_distinct(F.transform("gone", lambda i: F.get("words", i)["line"])))).otherwise(0).cast("long").alias("n_removed_lines"),
+        F.when(F.col("is_cut"), kept).otherwise(F.col("body")).alias(text_col),
+        F.coalesce(F.regexp_count("body", F.lit(r"(?m)^[ \t]*+\S")), F.lit(0)).cast("long").alias("n_lines"),
+        F.when(F.col("is_cut"), F.size(F.array_distinct(F.flatten(touched)))).otherwise(0).cast("long").alias("n_removed_lines"),
     )
 
 
