@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from loadlens import config
 
+# Rows handed to Python at once while an intermediate table is written.  Whole texts
+# travel in them, so Spark's default of 10,000 takes much memory in every task.
+ARROW_ROWS_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
+ARROW_ROWS = 1_000
 # Largest share of a result batch, in bytes, handed back to Spark at once.
 BATCH_BYTES = 16_000_000
 
@@ -30,7 +34,12 @@ def stored(df: DataFrame, what: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{config.checkpoint_dir(spark)}/loadlens/{what}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(ARROW_ROWS_KEY)
+    spark.conf.set(ARROW_ROWS_KEY, str(ARROW_ROWS))
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(ARROW_ROWS_KEY, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

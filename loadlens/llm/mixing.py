@@ -141,10 +141,12 @@ def mix(
     cuts = inside.withColumn("reached", running >= F.col("rest")).where("reached").groupBy(*levels).agg(F.min("key").alias("cut"))
 
     limits = join_same(plan.select(*levels, "whole"), cuts, levels, "left")
-    rows = planned(docs.drop("epoch").withColumn("id", F.col(id_col)), limits)
+    # The rows travel as one column, so their names cannot clash with those used here.
+    packed = docs.drop("epoch").select(F.struct("*").alias("row"), *levels, F.col(id_col).alias("id"))
+    rows = planned(packed, limits)
     uses = rows.withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), F.col("whole"))))
     chosen = uses.where((F.col("epoch") < F.col("whole")) | (drawn(F.col("whole")) <= F.col("cut")))
-    return chosen.select(*[c for c in docs.columns if c != "epoch"], F.col("epoch").cast("int").alias("epoch"))
+    return chosen.select("row.*", F.col("epoch").cast("int").alias("epoch"))
 
 
 def with_domain(docs: DataFrame) -> DataFrame:
