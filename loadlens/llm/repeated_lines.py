@@ -11,9 +11,10 @@ WINDOW_LINES = 3
 # Repeated lines are removed if they are so many words, or as many whole lines as a window has.
 LEAST_WORDS = 25
 # A line ends at a line break.  Paragraphs are cut further behind punctuation and
-# words that end in r, s or n: places that depend on the text around them only, so
-# an equal passage falls into equal lines wherever it begins.
-LINE_STARTS = r"(?<=[rsn.,;:!?] )(?=\S)|(?<=[。，！？；])(?=\S)|(?<=\n)(?=[ \t]*+\S)"
+# words that end in r or s, unless the word before does so, too.  These places depend
+# on the text around them only, so an equal passage falls into equal lines wherever
+# it begins.
+LINE_STARTS = r"(?<=[rsRS.,;:!?] )(?<![rsRS.,;:!?] \S{1,40} )(?=\S)|(?<=[。，！？；])(?=\S)|(?<=\n)(?=[ \t]*+\S)"
 SPACE = " \t\n\x0b\f\r"
 
 

@@ -1,7 +1,8 @@
 """Repeated passages against a plain walk over all windows, odd rows included."""
 
 import random
-import re
+
+import regex
 
 from loadlens.llm import repeated_lines as R
 
@@ -16,7 +17,7 @@ def prose(seed, n):
 
 def brute_force(rows):
     """Each text without later stretches, by looking every window up in a list of all before."""
-    lines = {i: re.split(R.LINE_STARTS.replace("*+", "*"), text) if text else [] for i, text in rows}
+    lines = {i: regex.split(R.LINE_STARTS, text) if text else [] for i, text in rows}
     seen, kept = set(), {}
     for i in sorted(lines):
         own, gone = lines[i], set()
