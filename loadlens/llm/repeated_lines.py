@@ -14,7 +14,7 @@ LEAST_WORDS = 25
 # words that end in r or s, unless the word before does so, too.  These places depend
 # on the text around them only, so an equal passage falls into equal lines wherever
 # it begins.
-LINE_STARTS = r"(?<=[rsRS.,;:!?] )(?<![rsRS.,;:!?] \S{1,40} )(?=\S)|(?<=[。，！？；])(?=\S)|(?<=\n)(?=[ \t]*+\S)"
+LINE_STARTS = r"(?<=[ \n。，！？；])(?:(?<=[rsRS.,;:!?] )(?<![rsRS.,;:!?] \S{1,40} )(?=\S)|(?<=[。，！？；])(?=\S)|(?<=\n)(?=[ \t]*+\S))"
 SPACE = " \t\n\x0b\f\r"
 
 
@@ -26,11 +26,11 @@ def text_lines(text: Column) -> Column:
 def windows_of(source: DataFrame) -> DataFrame:
     """``id``, ``place`` (number of the first line, from 1) and ``hash`` of all windows of each text."""
     hashes = F.transform(text_lines(F.col("body")), lambda line: F.xxhash64(F.btrim(line, F.lit(SPACE))))
-    lines = source.where(F.col("body").isNotNull()).select("id", hashes.alias("lines")).where(F.size("lines") >= WINDOW_LINES)
-    window = F.transform(
-        F.sequence(F.lit(1), F.size("lines") - (WINDOW_LINES - 1)), lambda i: F.xxhash64(*[F.element_at("lines", i + k) for k in range(WINDOW_LINES)])
-    )
-    return lines.select("id", F.posexplode(window).alias("place", "hash")).withColumn("place", F.col("place") + 1)
+    starts = F.slice("lines", 1, F.greatest(F.size("lines") - (WINDOW_LINES - 1), F.lit(0)))
+    window = F.transform(starts, lambda line, i: F.xxhash64(line, *[F.get("lines", i + k) for k in range(1, WINDOW_LINES)]))
+    # A condition before the windows are listed would make Spark cut every text once more for it.
+    windows = source.select("id", hashes.alias("lines")).select("id", F.posexplode_outer(window).alias("place", "hash"))
+    return windows.where("place IS NOT NULL").withColumn("place", F.col("place") + 1)
 
 
 def repeated_stretches(windows: DataFrame) -> DataFrame:
