@@ -32,7 +32,7 @@ from loadlens.operators import builds as BL
 from loadlens.operators import cube as CB
 from loadlens.operators import hosts as H
 from loadlens.operators import samples as S
-from loadlens.operators.joins import bounded_broadcast
+from loadlens.operators.joins import rows_of_builds
 from loadlens.plans.store import RUN, read_store, write_store
 from loadlens.sources.tables import REFRESH_MANIFEST, Tables
 
@@ -92,18 +92,15 @@ def build_refresh(spark: SparkSession, tables_dir: str, store: str | None = None
     stale_ids = stale.select("build_id")
     if stale_ids.limit(1).count() == 0:
         return reasons
-    ids = bounded_broadcast(stale_ids)
 
-    samples = t.request_samples.join(ids, "build_id", "left_semi")
-    valid = S.valid_samples(samples)
+    valid = S.valid_samples(rows_of_builds(t.request_samples, stale_ids))
     cube_path = f"{store}/results/latency_cube"
     new_cube = CB.latency_cube(valid).withColumn(RUN, F.lit(run_id))
     write_store(new_cube, cube_path, balance="range")
     cube = read_store(spark, cube_path, like=new_cube).where(F.col(RUN) == run_id).drop(RUN)
     for name, df in derived_results(cube, valid).items():
         write_store(df.withColumn(RUN, F.lit(run_id)), f"{store}/results/{name}")
-    lines = t.monitor_lines.join(ids, "build_id", "left_semi")
-    cpu = H.server_cpu_summary(H.host_readings(lines)).withColumn(RUN, F.lit(run_id))
+    cpu = H.server_cpu_summary(H.host_readings(rows_of_builds(t.monitor_lines, stale_ids))).withColumn(RUN, F.lit(run_id))
     write_store(cpu, f"{store}/results/server_cpu_summary")
 
     fresh = stale.select(
