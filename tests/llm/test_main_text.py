@@ -13,7 +13,7 @@ PLAIN = ["Title", LONG, LONG]
 
 
 def page(inner, attributes=""):
-    return f"<html><head><title>Tab</head><body {attributes}><nav><a href=x>Home</a></nav>{inner}<footer>End, all.</footer></body></html>"
+    return f"<html><head><title>Tab</title></head><body {attributes}><nav><a href=x>Home</a></nav>{inner}<footer>End, all.</footer></body></html>"
 
 
 @pytest.mark.parametrize(
