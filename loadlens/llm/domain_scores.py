@@ -2,171 +2,204 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import xxhash
+import zstandard
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadlens.llm.common import read_table, texts_of
+from loadlens.llm.common import read_table, stored, texts_of
 from loadlens.operators.joins import bounded_broadcast
 
-# Longest byte sequence that is counted: a byte is predicted from up to four before it.
-LONGEST = 5
-# Cells of the count table of each length.  One and two bytes have cells of
-# their own; longer sequences share 2^22 cells by their hash.
-CELL_BITS = {1: 8, 2: 16, 3: 22, 4: 22, 5: 22}
-# Weight of the prediction from shorter contexts, in bytes seen.
-BACK_OFF = 8.0
-# Bytes handled at once, which bounds a task's memory for texts of any length.
-BLOCK = 1 << 21
-# Every text is read as if it followed an empty line.
-LEAD = b"\n" * (LONGEST - 1)
-
-
-def cells(data: np.ndarray, length: int) -> np.ndarray:
-    """Table cell of the ``length`` bytes that end at each position after the lead."""
-    first = LONGEST - length
-    n = len(data) - LONGEST + 1
-    key = data[first : first + n].astype(np.uint64)
-    for k in range(1, length):
-        key = (key << np.uint64(8)) | data[first + k : first + k + n]
-    bits = CELL_BITS[length]
-    if 8 * length > bits:
-        key = (key * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)
-    return key.astype(np.int64)
-
-
-def blocks(texts: Iterable[str]) -> Iterator[tuple[np.ndarray, list[tuple[int, int]]]]:
-    """Bytes of many short texts, or of a part of a long one, with where each text's bytes lie.
-
-    Each block comes as its bytes and a list of (text number, end position);
-    positions are those of predicted bytes, so the lead of a text belongs to it
-    only in the first block and is cut off by ``spans``.
-    """
-    parts: list[bytes] = []
-    ends: list[tuple[int, int]] = []
-    size = 0
-    for number, text in enumerate(texts):
-        data = LEAD + text.encode()
-        for start in range(0, max(1, len(data) - len(LEAD)), BLOCK):
-            piece = data[start : start + BLOCK + len(LEAD)]
-            parts.append(piece)
-            size += len(piece)
-            ends.append((number, size))
-            if size >= BLOCK:
-                yield np.frombuffer(b"".join(parts), np.uint8), ends
-                parts, ends, size = [], [], 0
-    if parts:
-        yield np.frombuffer(b"".join(parts), np.uint8), ends
-
-
-def is_text(ends: list[tuple[int, int]], size: int) -> np.ndarray:
-    """Which predicted positions of a block are bytes of a text rather than of a lead."""
-    real = np.ones(size - len(LEAD), bool)
-    for _, end in ends[:-1]:
-        real[end - len(LEAD) : end] = False
-    return real
-
-
-def sequence_counts(texts: DataFrame) -> dict[int, np.ndarray]:
-    """Counts of all byte sequences in all whole texts, in the target and in the corpus.
-
-    ``texts`` has ``text`` and ``in_target``.  Every task adds up its own texts
-    and sends one row per sequence that it saw, so what is gathered grows with
-    the corpus.  Spark adds these rows up before they reach the driver, where
-    the tables bound their number.
+TOKENS = re.compile(r"\w+|[^\w\s]")
+# Tokens after which a chunk of texts is closed; a longer text is a chunk of its own.
+CHUNK_TOKENS = 500_000
+# Weight of the prediction from single tokens against that from pairs, in tokens seen.
+BACK_OFF = 4.0
+# Added to the count of every token of the vocabulary.
+ADDED = 0.1
+KEY_ROWS = 100_000
+
+
+class Sizes(NamedTuple):
+    """Tokens in the target, tokens in the corpus, and different tokens in both."""
+
+    target: int
+    corpus: int
+    vocabulary: int
+
+
+def _pack(values: np.ndarray) -> bytes:
+    return zstandard.compress(values.tobytes(), 1)
+
+
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), kind)
+
+
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """64-bit keys of token pairs from the keys of their tokens."""
+    keys = first * np.uint64(0x9E3779B97F4A7C15) + second
+    keys = (keys ^ keys >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return keys ^ keys >> np.uint64(32)
+
+
+class Chunk:
+    """Tokens of several texts as numbers, each text behind a start mark of number 0."""
+
+    def __init__(self, tokens: np.ndarray, in_target: np.ndarray, keys: np.ndarray) -> None:
+        starts = tokens == 0
+        text = np.cumsum(starts) - 1
+        real = ~starts[1:]
+        self.text, self.before, self.token = text[1:][real], tokens[:-1][real], tokens[1:][real].astype(np.int64)
+        self.in_target = in_target
+        pairs, self.pair = np.unique(self.before.astype(np.int64) * len(keys) + self.token, return_inverse=True)
+        self.n_tokens = len(keys)
+        self.keys = np.concatenate([keys, pair_keys(keys[pairs // len(keys)], keys[pairs % len(keys)])])
+        marked = in_target[text]
+        # Counts in the target and in the corpus: first of all tokens, then of all pairs.
+        self.counts = np.stack([
+            np.concatenate([np.bincount(tokens[rows], minlength=len(keys)), np.bincount(self.pair[own], minlength=len(pairs))])
+            for rows, own in ((marked, in_target[self.text]), (slice(None), slice(None)))
+        ])
+
+    def losses(self, sizes: Sizes) -> np.ndarray:
+        """Mean nats a token of every text costs under the target and the corpus model, its own tokens not counted."""
+        length = np.bincount(self.text, minlength=len(self.in_target))
+
+        def own(what: np.ndarray, kinds: int) -> np.ndarray:
+            _, place, times = np.unique(self.text * kinds + what, return_inverse=True, return_counts=True)
+            return times[place]
+
+        own_token, own_pair = own(self.token, self.n_tokens), own(self.pair, len(self.keys))
+        own_before = np.where(self.before == 0, 1, np.append(1, own_token[:-1]))
+        found = []
+        for counts, size, mine in ((self.counts[0], sizes.target, self.in_target), (self.counts[1], sizes.corpus, np.ones(len(length), bool))):
+            # Both models are scaled to the size of the smaller one, so that smoothing weighs alike.
+            scale = min(sizes.target, sizes.corpus) / max(size, 1)
+            used = mine[self.text]
+            single = scale * (counts[self.token] - used * own_token) + ADDED
+            single /= scale * (size - (used * length[self.text])) + ADDED * sizes.vocabulary
+            pair = scale * (counts[self.n_tokens + self.pair] - used * own_pair) + BACK_OFF * single
+            chance = pair / (scale * (counts[self.before] - used * own_before) + BACK_OFF)
+            found.append(np.bincount(self.text, -np.log(chance), len(length)) / np.maximum(length, 1))
+        return np.stack(found)
+
+
+def counted_chunks(texts: DataFrame, chunk_tokens: int = CHUNK_TOKENS) -> DataFrame:
+    """Texts in chunks, with the counts of every token and pair of each chunk.
+
+    Rows are of two kinds: one for each chunk, with its texts as numbers, and
+    one for each different token or pair in it, with its ``key``.
     """
+    id_type = texts.dtypes[0][1]
+
+    def rows_of(chunk: int, ids: list[pa.Array], in_target: list[bool], tokens: list[np.ndarray], words: dict[str, int]) -> Iterator[pa.RecordBatch]:
+        keys = np.fromiter((xxhash.xxh3_64_intdigest(word) for word in words), np.uint64, len(words))
+        flat = np.concatenate(tokens)
+        built = Chunk(flat, np.array(in_target), keys)
+        own = pa.concat_arrays(ids)
+        yield pa.RecordBatch.from_pydict({
+            "chunk": pa.array([chunk]), "key": pa.nulls(1, pa.int64()), "is_pair": pa.nulls(1, pa.bool_()),
+            "target": pa.array([int(np.sum(built.in_target[built.text]))]), "corpus": pa.array([len(built.token)]),
+            "ids": pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), own), "in_target": pa.array([_pack(built.in_target)]),
+            "tokens": pa.array([_pack(flat)]), "token_keys": pa.array([_pack(keys)]),
+        })
+        for start in range(0, len(built.keys), KEY_ROWS):
+            part = slice(start, start + KEY_ROWS)
+            n = len(built.keys[part])
+            yield pa.RecordBatch.from_pydict({
+                "chunk": pa.array(np.full(n, chunk)), "key": pa.array(built.keys[part].view(np.int64)),
+                "is_pair": pa.array(np.arange(start, start + n) >= len(keys)),
+                "target": pa.array(built.counts[0][part]), "corpus": pa.array(built.counts[1][part]),
+                "ids": pa.nulls(n, pa.list_(own.type)), **{name: pa.nulls(n, pa.binary()) for name in ("in_target", "tokens", "token_keys")},
+            })
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = {n: np.zeros((2, 1 << bits), np.int64) for n, bits in CELL_BITS.items()}
+        chunk = TaskContext.get().partitionId() << 32
+        ids, in_target, tokens, words, size = [], [], [], {"": 0}, 0
         for batch in batches:
-            target = np.array([bool(t) for t in batch.column(1).to_pylist()])
-            for kind, rows in ((0, batch.column(0).filter(pa.array(target))), (1, batch.column(0).filter(pa.array(~target)))):
-                for data, ends in blocks(texts_of(rows)):
-                    real = is_text(ends, len(data))
-                    for n, table in tables.items():
-                        table[kind] += np.bincount(cells(data, n)[real], minlength=table.shape[1])
-        for n, (target, others) in tables.items():
-            seen = np.flatnonzero(target + others)
-            for part in np.array_split(seen, len(seen) // 100_000 + 1):
-                yield pa.RecordBatch.from_pydict({
-                    "length": pa.array(np.full(len(part), n), pa.int32()), "cell": pa.array(part, pa.int32()),
-                    "target": pa.array(target[part], pa.int64()), "corpus": pa.array((target + others)[part], pa.int64()),
-                })
-
-    rows = texts.select("text", "in_target").mapInArrow(run, "length int, cell int, target long, corpus long")
-    sums = rows.groupBy("length", "cell").agg(F.sum("target").alias("target"), F.sum("corpus").alias("corpus")).toArrow()
-    length, cell = sums["length"].to_numpy(), sums["cell"].to_numpy()
-    counts = {n: np.zeros((1 << bits, 2), np.float32) for n, bits in CELL_BITS.items()}
-    for k, kind in enumerate(("target", "corpus")):
-        values = sums[kind].to_numpy()
-        for n, table in counts.items():
-            table[cell[length == n], k] = values[length == n]
-    return counts
-
-
-def matched(counts: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
-    """Both models' counts scaled to the size of the smaller one, so that smoothing weighs alike."""
-    sizes = counts[1].sum(0, dtype=np.float64)
-    scale = (sizes.min() / np.maximum(sizes, 1)).astype(np.float32)
-    return {n: table * scale for n, table in counts.items()}
-
-
-def losses(data: np.ndarray, models: dict[int, np.ndarray]) -> np.ndarray:
-    """Nats that each byte after the lead costs under both models."""
-    chance = np.full((len(data) - len(LEAD), 2), 1 / 256, np.float32)
-    before = np.broadcast_to(models[1].sum(0), chance.shape)
-    for n in range(1, LONGEST + 1):
-        # Both models' counts of a cell lie side by side and are read as one number.
-        seen = models[n].view(np.uint64)[cells(data, n), 0].view(np.float32).reshape(-1, 2)
-        context = np.maximum(before, seen)
-        chance = (seen + BACK_OFF * chance) / (context + BACK_OFF)
-        # The context of the next length is what ends one byte earlier.
-        before = np.vstack([seen[:1], seen[:-1]])
-    return -np.log(chance)
-
-
-def score_domain(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+            marks = batch.column(2).to_pylist()
+            for k, text in enumerate(texts_of(batch.column(1))):
+                own = [0, *(words.setdefault(word, len(words)) for word in TOKENS.findall(text.lower()))]
+                ids.append(batch.column(0).slice(k, 1))
+                in_target.append(bool(marks[k]))
+                tokens.append(np.array(own, np.int32))
+                size += len(own)
+                if size >= chunk_tokens:
+                    yield from rows_of(chunk, ids, in_target, tokens, words)
+                    chunk, ids, in_target, tokens, words, size = chunk + 1, [], [], [], {"": 0}, 0
+        if ids:
+            yield from rows_of(chunk, ids, in_target, tokens, words)
+
+    schema = f"""chunk long, key long, is_pair boolean, target long, corpus long, ids array<{id_type}>, in_target binary, tokens binary,
+        token_keys binary"""
+    return texts.mapInArrow(run, schema)
+
+
+def score_domain(
+    docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text", chunk_tokens: int = CHUNK_TOKENS
+) -> DataFrame:
     """Cross-entropy of each whole text under a target and a background model.
 
-    Both are models of the same bytes with the same orders and smoothing; the
-    target model is counted over the texts listed in ``target_ids``, the
-    background model over all texts.  ``score`` is the background loss less the
-    target loss per byte: the higher, the closer a text is to the target.
-    Empty and null texts have no bytes and score 0 with null losses; without
+    Both models predict a token (a word in lower case, or a mark) from the one
+    before it.  They share one vocabulary, all tokens of ``docs``, and have the same
+    smoothing; the target model is counted over the texts listed in ``target_ids``, the
+    background model over all texts.  A text's own tokens are left out of the
+    counts that judge it.  ``score`` is the background loss less the target loss per
+    token: the higher, the closer a text is to the target.
+
+    Texts are counted in chunks of about ``chunk_tokens``.  The counts of all chunks are added up by token and
+    pair, and each chunk gets back those that other chunks share; what only one chunk
+    holds is known there.  A frequent word has one row for each chunk.  Tokens are
+    told apart by 64-bit hashes.
+
+    Empty and null texts have no tokens and score 0 with null losses; without
     any target text all scores are 0.  Repeated rows are scored each and count
     each; ids listed more than once count once.
 
-    Returns ``id_col``, ``n_bytes``, ``target_loss``, ``corpus_loss`` and ``score``.
+    Returns ``id_col``, ``n_tokens``, ``target_loss``, ``corpus_loss`` and ``score``.
     """
-    texts = docs.select(F.col(id_col), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     marks = target_ids.select(F.col(id_col).alias("target_id")).distinct().withColumn("in_target", F.lit(True))
     # A counted list of ids goes to the texts; only a longer one is worth moving them.
-    marked = texts.join(bounded_broadcast(marks), F.col(id_col) == F.col("target_id"), "left")
-    models = matched(sequence_counts(marked))
-    known = bool(models[1][:, 0].any())
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            total, size = np.zeros((batch.num_rows, 2)), np.zeros(batch.num_rows, np.int64)
-            for data, ends in blocks(texts_of(batch.column(1))):
-                loss, start = losses(data, models), 0
-                for number, end in ends:
-                    own = loss[start : end - len(LEAD)]
-                    total[number] += own.sum(0, dtype=np.float64)
-                    size[number] += len(own)
-                    start = end
-            mean = total / np.maximum(size, 1)[:, None]
-            empty = size == 0
-            yield pa.RecordBatch.from_pydict({
-                id_col: batch.column(0), "n_bytes": pa.array(size),
-                "target_loss": pa.array(mean[:, 0], mask=empty), "corpus_loss": pa.array(mean[:, 1], mask=empty),
-                "score": pa.array(np.where(empty | (not known), 0.0, mean[:, 1] - mean[:, 0])),
-            })
-
-    return texts.mapInArrow(run, f"`{id_col}` {texts.dtypes[0][1]}, n_bytes long, target_loss double, corpus_loss double, score double")
+    marked = texts.join(bounded_broadcast(marks), F.col("id") == F.col("target_id"), "left").select("id", "text", "in_target")
+    rows = stored(counted_chunks(marked, chunk_tokens), "token-counts")
+    chunks, counts = rows.where("key IS NULL"), rows.where("key IS NOT NULL")
+    target, corpus = chunks.agg(F.coalesce(F.sum("target"), F.lit(0)), F.coalesce(F.sum("corpus"), F.lit(0))).first()
+    sizes = Sizes(target, corpus, counts.where("NOT is_pair").select("key").distinct().count())
+
+    everywhere = Window.partitionBy("key")
+    shared = (
+        counts.select("chunk", "key", "target", "corpus")
+        .select("chunk", "key", F.col("corpus").alias("own"), *(F.sum(c).over(everywhere).alias(c) for c in ("target", "corpus")))
+        .where("corpus > own").select(F.col("chunk").alias("of_chunk"), "key", "target", "corpus")
+    )
+
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        packed = {name: left[name][0].as_py() for name in ("tokens", "in_target", "token_keys")}
+        chunk = Chunk(_unpack(packed["tokens"], np.int32), _unpack(packed["in_target"], np.bool_), _unpack(packed["token_keys"], np.uint64))
+        if right.num_rows:
+            order = np.argsort(chunk.keys)
+            place = order[np.searchsorted(chunk.keys, right["key"].to_numpy().view(np.uint64), sorter=order)]
+            chunk.counts[:, place] = right["target"].to_numpy(), right["corpus"].to_numpy()
+        length = np.bincount(chunk.text, minlength=len(chunk.in_target))
+        target_loss, corpus_loss = chunk.losses(sizes)
+        return pa.table({
+            "id": left["ids"].combine_chunks().flatten(), "n_tokens": pa.array(length), "target_loss": pa.array(target_loss, mask=length == 0),
+            "corpus_loss": pa.array(corpus_loss, mask=length == 0), "score": pa.array(corpus_loss - target_loss),
+        })
+
+    found = chunks.select("chunk", "ids", "tokens", "in_target", "token_keys").groupBy("chunk").cogroup(shared.groupBy("of_chunk")).applyInArrow(
+        run, f"id {texts.dtypes[0][1]}, n_tokens long, target_loss double, corpus_loss double, score double"
+    )
+    return found.withColumnRenamed("id", id_col)
 
 
 def document_domain_scores(spark: SparkSession, folder: str) -> DataFrame:
