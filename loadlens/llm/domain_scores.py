@@ -11,7 +11,7 @@ import pyarrow as pa
 import xxhash
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.llm.common import read_table, stored, texts_of
@@ -24,7 +24,8 @@ CHUNK_TOKENS = 500_000
 BACK_OFF = 4.0
 # Added to the count of every token of the vocabulary.
 ADDED = 0.1
-KEY_ROWS = 100_000
+# Pieces for each shuffle partition that the keys are dealt into.
+PIECES = 4
 
 
 class Sizes(NamedTuple):
@@ -44,10 +45,10 @@ def _unpack(data: bytes, kind: type) -> np.ndarray:
 
 
 def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """64-bit keys of token pairs from the keys of their tokens."""
+    """64-bit keys of token pairs from the keys of their tokens; pairs have odd keys, tokens even ones."""
     keys = first * np.uint64(0x9E3779B97F4A7C15) + second
     keys = (keys ^ keys >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-    return keys ^ keys >> np.uint64(32)
+    return keys ^ keys >> np.uint64(32) | np.uint64(1)
 
 
 class Chunk:
@@ -69,6 +70,10 @@ class Chunk:
             for rows, own in ((marked, in_target[self.text]), (slice(None), slice(None)))
         ])
 
+    def order(self) -> np.ndarray:
+        """Places of the keys in ascending order."""
+        return np.argsort(self.keys, kind="stable")
+
     def losses(self, sizes: Sizes) -> np.ndarray:
         """Mean nats a token of every text costs under the target and the corpus model, its own tokens not counted."""
         length = np.bincount(self.text, minlength=len(self.in_target))
@@ -92,34 +97,35 @@ class Chunk:
         return np.stack(found)
 
 
-def counted_chunks(texts: DataFrame, chunk_tokens: int = CHUNK_TOKENS) -> DataFrame:
+def counted_chunks(texts: DataFrame, chunk_tokens: int, piece_bits: int) -> DataFrame:
     """Texts in chunks, with the counts of every token and pair of each chunk.
 
     Rows are of two kinds: one for each chunk, with its texts as numbers, and
-    one for each different token or pair in it, with its ``key``.
+    several with its sorted keys and their counts, one for each ``piece`` of the range of keys.
     """
     id_type = texts.dtypes[0][1]
 
     def rows_of(chunk: int, ids: list[pa.Array], in_target: list[bool], tokens: list[np.ndarray], words: dict[str, int]) -> Iterator[pa.RecordBatch]:
-        keys = np.fromiter((xxhash.xxh3_64_intdigest(word) for word in words), np.uint64, len(words))
+        token_keys = np.fromiter((xxhash.xxh3_64_intdigest(word) for word in words), np.uint64, len(words)) & ~np.uint64(1)
         flat = np.concatenate(tokens)
-        built = Chunk(flat, np.array(in_target), keys)
+        built = Chunk(flat, np.array(in_target), token_keys)
         own = pa.concat_arrays(ids)
         yield pa.RecordBatch.from_pydict({
-            "chunk": pa.array([chunk]), "key": pa.nulls(1, pa.int64()), "is_pair": pa.nulls(1, pa.bool_()),
+            "chunk": pa.array([chunk]), "piece": pa.nulls(1, pa.int64()), "keys": pa.array([_pack(token_keys)]), "counts": pa.nulls(1, pa.binary()),
             "target": pa.array([int(np.sum(built.in_target[built.text]))]), "corpus": pa.array([len(built.token)]),
             "ids": pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), own), "in_target": pa.array([_pack(built.in_target)]),
-            "tokens": pa.array([_pack(flat)]), "token_keys": pa.array([_pack(keys)]),
+            "tokens": pa.array([_pack(flat)]),
+        })
+        order = built.order()
+        keys, counts = built.keys[order], built.counts[:, order]
+        pieces, starts = np.unique(keys >> np.uint64(64 - piece_bits), return_index=True)
+        parts = [slice(*ends) for ends in zip(starts, [*starts[1:], len(keys)])]
+        n = len(parts)
+        yield pa.RecordBatch.from_pydict({
+            "chunk": pa.array(np.full(n, chunk)), "piece": pa.array(pieces.astype(np.int64)), "keys": pa.array([_pack(keys[part]) for part in parts]),
+            "counts": pa.array([_pack(counts[:, part]) for part in parts]), "target": pa.nulls(n, pa.int64()), "corpus": pa.nulls(n, pa.int64()),
+            "ids": pa.nulls(n, pa.list_(own.type)), "in_target": pa.nulls(n, pa.binary()), "tokens": pa.nulls(n, pa.binary()),
         })
-        for start in range(0, len(built.keys), KEY_ROWS):
-            part = slice(start, start + KEY_ROWS)
-            n = len(built.keys[part])
-            yield pa.RecordBatch.from_pydict({
-                "chunk": pa.array(np.full(n, chunk)), "key": pa.array(built.keys[part].view(np.int64)),
-                "is_pair": pa.array(np.arange(start, start + n) >= len(keys)),
-                "target": pa.array(built.counts[0][part]), "corpus": pa.array(built.counts[1][part]),
-                "ids": pa.nulls(n, pa.list_(own.type)), **{name: pa.nulls(n, pa.binary()) for name in ("in_target", "tokens", "token_keys")},
-            })
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = TaskContext.get().partitionId() << 32
@@ -138,11 +144,32 @@ def counted_chunks(texts: DataFrame, chunk_tokens: int = CHUNK_TOKENS) -> DataFr
         if ids:
             yield from rows_of(chunk, ids, in_target, tokens, words)
 
-    schema = f"""chunk long, key long, is_pair boolean, target long, corpus long, ids array<{id_type}>, in_target binary, tokens binary,
-        token_keys binary"""
+    schema = f"""chunk long, piece long, keys binary, counts binary, target long, corpus long, ids array<{id_type}>, in_target binary,
+        tokens binary"""
     return texts.mapInArrow(run, schema)
 
 
+def total_counts(pieces: DataFrame) -> DataFrame:
+    """Counts over all chunks for the keys of each chunk, piece by piece, and how many different tokens a piece has."""
+
+    def run(table: pa.Table) -> pa.Table:
+        keys = [_unpack(packed.as_py(), np.uint64) for packed in table["keys"]]
+        found, place = np.unique(np.concatenate(keys), return_inverse=True)
+        counts = np.concatenate([_unpack(packed.as_py(), np.int64).reshape(2, -1) for packed in table["counts"]], axis=1)
+        # Whole numbers stay exact in double precision up to 2^53.
+        totals = np.stack([np.bincount(place, kind, len(found)) for kind in counts]).astype(np.int64)
+        ends = np.cumsum([len(own) for own in keys])
+        n_tokens = np.zeros(len(keys), np.int64)
+        n_tokens[0] = np.sum(found & np.uint64(1) == 0)
+        return pa.table({
+            "of_chunk": table["chunk"], "piece": table["piece"], "n_tokens": pa.array(n_tokens),
+            "totals": pa.array([_pack(totals[:, place[end - len(own) : end]]) for own, end in zip(keys, ends)], pa.binary()),
+        })
+
+    rows = pieces.select("chunk", "piece", "keys", "counts")
+    return rows.groupBy("piece").applyInArrow(run, "of_chunk long, piece long, n_tokens long, totals binary")
+
+
 def score_domain(
     docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text", chunk_tokens: int = CHUNK_TOKENS
 ) -> DataFrame:
@@ -155,10 +182,10 @@ def score_domain(
     counts that judge it.  ``score`` is the background loss less the target loss per
     token: the higher, the closer a text is to the target.
 
-    Texts are counted in chunks of about ``chunk_tokens``.  The counts of all chunks are added up by token and
-    pair, and each chunk gets back those that other chunks share; what only one chunk
-    holds is known there.  A frequent word has one row for each chunk.  Tokens are
-    told apart by 64-bit hashes.
+    Texts are counted in chunks of about ``chunk_tokens``.  The keys of tokens and
+    pairs are dealt into pieces, more with more shuffle partitions; each piece adds up the
+    counts of all chunks and gives them back to each.  However frequent a word is, it
+    has one count for each chunk.  Tokens are told apart by 64-bit hashes.
 
     Empty and null texts have no tokens and score 0 with null losses; without
     any target text all scores are 0.  Repeated rows are scored each and count
@@ -170,25 +197,21 @@ def score_domain(
     marks = target_ids.select(F.col(id_col).alias("target_id")).distinct().withColumn("in_target", F.lit(True))
     # A counted list of ids goes to the texts; only a longer one is worth moving them.
     marked = texts.join(bounded_broadcast(marks), F.col("id") == F.col("target_id"), "left").select("id", "text", "in_target")
-    rows = stored(counted_chunks(marked, chunk_tokens), "token-counts")
-    chunks, counts = rows.where("key IS NULL"), rows.where("key IS NOT NULL")
-    target, corpus = chunks.agg(F.coalesce(F.sum("target"), F.lit(0)), F.coalesce(F.sum("corpus"), F.lit(0))).first()
-    sizes = Sizes(target, corpus, counts.where("NOT is_pair").select("key").distinct().count())
-
-    everywhere = Window.partitionBy("key")
-    shared = (
-        counts.select("chunk", "key", "target", "corpus")
-        .select("chunk", "key", F.col("corpus").alias("own"), *(F.sum(c).over(everywhere).alias(c) for c in ("target", "corpus")))
-        .where("corpus > own").select(F.col("chunk").alias("of_chunk"), "key", "target", "corpus")
-    )
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = stored(counted_chunks(marked, chunk_tokens, (PIECES * partitions).bit_length()), "token-counts")
+    chunks = rows.where("piece IS NULL")
+    totals = stored(total_counts(rows.where("piece IS NOT NULL")), "token-totals")
+
+    def total(table: DataFrame, column: str) -> int:
+        return table.agg(F.sum(column)).first()[0] or 0
+
+    sizes = Sizes(total(chunks, "target"), total(chunks, "corpus"), total(totals, "n_tokens"))
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
-        packed = {name: left[name][0].as_py() for name in ("tokens", "in_target", "token_keys")}
-        chunk = Chunk(_unpack(packed["tokens"], np.int32), _unpack(packed["in_target"], np.bool_), _unpack(packed["token_keys"], np.uint64))
-        if right.num_rows:
-            order = np.argsort(chunk.keys)
-            place = order[np.searchsorted(chunk.keys, right["key"].to_numpy().view(np.uint64), sorter=order)]
-            chunk.counts[:, place] = right["target"].to_numpy(), right["corpus"].to_numpy()
+        packed = {name: left[name][0].as_py() for name in ("tokens", "in_target", "keys")}
+        chunk = Chunk(_unpack(packed["tokens"], np.int32), _unpack(packed["in_target"], np.bool_), _unpack(packed["keys"], np.uint64))
+        parts = [_unpack(part.as_py(), np.int64).reshape(2, -1) for part in right.sort_by("piece")["totals"]]
+        chunk.counts[:, chunk.order()] = np.concatenate(parts, axis=1)
         length = np.bincount(chunk.text, minlength=len(chunk.in_target))
         target_loss, corpus_loss = chunk.losses(sizes)
         return pa.table({
@@ -196,7 +219,7 @@ def score_domain(
             "corpus_loss": pa.array(corpus_loss, mask=length == 0), "score": pa.array(corpus_loss - target_loss),
         })
 
-    found = chunks.select("chunk", "ids", "tokens", "in_target", "token_keys").groupBy("chunk").cogroup(shared.groupBy("of_chunk")).applyInArrow(
+    found = chunks.select("chunk", "ids", "tokens", "in_target", "keys").groupBy("chunk").cogroup(totals.groupBy("of_chunk")).applyInArrow(
         run, f"id {texts.dtypes[0][1]}, n_tokens long, target_loss double, corpus_loss double, score double"
     )
     return found.withColumnRenamed("id", id_col)
