@@ -26,6 +26,9 @@ BACK_OFF = 4.0
 ADDED = 0.1
 # Pieces for each shuffle partition that the keys are dealt into.
 PIECES = 4
+# Tokens and pairs are told apart by hashes of so many bits.
+KEY_BITS = 56
+KEY_MASK = np.uint64((1 << KEY_BITS) - 1)
 
 
 class Sizes(NamedTuple):
@@ -37,18 +40,21 @@ class Sizes(NamedTuple):
 
 
 def _pack(values: np.ndarray) -> bytes:
-    return zstandard.compress(values.tobytes(), 1)
+    """Compressed numbers, with the bytes of equal weight side by side, as the high ones are mostly 0."""
+    planes = np.ascontiguousarray(values).reshape(-1).view(np.uint8).reshape(-1, values.itemsize).T
+    return zstandard.compress(planes.tobytes(), 1)
 
 
 def _unpack(data: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), kind)
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
 
 
 def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """64-bit keys of token pairs from the keys of their tokens; pairs have odd keys, tokens even ones."""
+    """Keys of token pairs from the keys of their tokens; pairs have odd keys, tokens even ones."""
     keys = first * np.uint64(0x9E3779B97F4A7C15) + second
     keys = (keys ^ keys >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-    return keys ^ keys >> np.uint64(32) | np.uint64(1)
+    return (keys ^ keys >> np.uint64(32)) & KEY_MASK | np.uint64(1)
 
 
 class Chunk:
@@ -97,34 +103,17 @@ class Chunk:
         return np.stack(found)
 
 
-def counted_chunks(texts: DataFrame, chunk_tokens: int, piece_bits: int) -> DataFrame:
-    """Texts in chunks, with the counts of every token and pair of each chunk.
-
-    Rows are of two kinds: one for each chunk, with its texts as numbers, and
-    several with its sorted keys and their counts, one for each ``piece`` of the range of keys.
-    """
+def numbered_chunks(texts: DataFrame, chunk_tokens: int) -> DataFrame:
+    """Texts in chunks, their tokens as numbers, with the key of each number."""
     id_type = texts.dtypes[0][1]
 
-    def rows_of(chunk: int, ids: list[pa.Array], in_target: list[bool], tokens: list[np.ndarray], words: dict[str, int]) -> Iterator[pa.RecordBatch]:
-        token_keys = np.fromiter((xxhash.xxh3_64_intdigest(word) for word in words), np.uint64, len(words)) & ~np.uint64(1)
-        flat = np.concatenate(tokens)
-        built = Chunk(flat, np.array(in_target), token_keys)
-        own = pa.concat_arrays(ids)
-        yield pa.RecordBatch.from_pydict({
-            "chunk": pa.array([chunk]), "piece": pa.nulls(1, pa.int64()), "keys": pa.array([_pack(token_keys)]), "counts": pa.nulls(1, pa.binary()),
-            "target": pa.array([int(np.sum(built.in_target[built.text]))]), "corpus": pa.array([len(built.token)]),
-            "ids": pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), own), "in_target": pa.array([_pack(built.in_target)]),
-            "tokens": pa.array([_pack(flat)]),
-        })
-        order = built.order()
-        keys, counts = built.keys[order], built.counts[:, order]
-        pieces, starts = np.unique(keys >> np.uint64(64 - piece_bits), return_index=True)
-        parts = [slice(*ends) for ends in zip(starts, [*starts[1:], len(keys)])]
-        n = len(parts)
-        yield pa.RecordBatch.from_pydict({
-            "chunk": pa.array(np.full(n, chunk)), "piece": pa.array(pieces.astype(np.int64)), "keys": pa.array([_pack(keys[part]) for part in parts]),
-            "counts": pa.array([_pack(counts[:, part]) for part in parts]), "target": pa.nulls(n, pa.int64()), "corpus": pa.nulls(n, pa.int64()),
-            "ids": pa.nulls(n, pa.list_(own.type)), "in_target": pa.nulls(n, pa.binary()), "tokens": pa.nulls(n, pa.binary()),
+    def row_of(chunk: int, ids: list[pa.Array], in_target: list[bool], tokens: list[np.ndarray], words: dict[str, int]) -> pa.RecordBatch:
+        keys = np.fromiter((xxhash.xxh3_64_intdigest(word) for word in words), np.uint64, len(words)) & KEY_MASK & ~np.uint64(1)
+        own, sizes = pa.concat_arrays(ids), np.array([len(text) - 1 for text in tokens])
+        return pa.RecordBatch.from_pydict({
+            "chunk": pa.array([chunk]), "ids": pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), own),
+            "in_target": pa.array([_pack(np.array(in_target))]), "tokens": pa.array([_pack(np.concatenate(tokens))]), "keys": pa.array([_pack(keys)]),
+            "target": pa.array([int(sizes[np.array(in_target)].sum())]), "corpus": pa.array([int(sizes.sum())]),
         })
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,26 +123,50 @@ def counted_chunks(texts: DataFrame, chunk_tokens: int, piece_bits: int) -> Data
             marks = batch.column(2).to_pylist()
             for k, text in enumerate(texts_of(batch.column(1))):
                 own = [0, *(words.setdefault(word, len(words)) for word in TOKENS.findall(text.lower()))]
-                ids.append(batch.column(0).slice(k, 1))
+                ids.append(pa.array([batch.column(0)[k].as_py()], batch.column(0).type))
                 in_target.append(bool(marks[k]))
                 tokens.append(np.array(own, np.int32))
                 size += len(own)
                 if size >= chunk_tokens:
-                    yield from rows_of(chunk, ids, in_target, tokens, words)
+                    yield row_of(chunk, ids, in_target, tokens, words)
                     chunk, ids, in_target, tokens, words, size = chunk + 1, [], [], [], {"": 0}, 0
         if ids:
-            yield from rows_of(chunk, ids, in_target, tokens, words)
+            yield row_of(chunk, ids, in_target, tokens, words)
+
+    return texts.mapInArrow(run, f"chunk long, ids array<{id_type}>, in_target binary, tokens binary, keys binary, target long, corpus long")
+
 
-    schema = f"""chunk long, piece long, keys binary, counts binary, target long, corpus long, ids array<{id_type}>, in_target binary,
-        tokens binary"""
-    return texts.mapInArrow(run, schema)
+def _chunk_of(row: dict) -> Chunk:
+    return Chunk(_unpack(row["tokens"], np.int32), _unpack(row["in_target"], np.bool_), _unpack(row["keys"], np.uint64))
+
+
+def counted_pieces(chunks: DataFrame, piece_bits: int) -> DataFrame:
+    """Sorted keys of all tokens and pairs of each chunk with their counts, one row for each piece of the range of keys."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                row = batch.slice(k, 1).to_pylist()[0]
+                chunk = _chunk_of(row)
+                order = chunk.order()
+                keys, counts = chunk.keys[order], chunk.counts[:, order]
+                pieces, starts = np.unique(keys >> np.uint64(KEY_BITS - piece_bits), return_index=True)
+                parts = [slice(*ends) for ends in zip(starts, [*starts[1:], len(keys)])]
+                yield pa.RecordBatch.from_pydict({
+                    "chunk": pa.array(np.full(len(parts), row["chunk"])), "piece": pa.array(pieces.astype(np.int64)),
+                    # Steps between sorted keys are smaller than the keys.
+                    "keys": pa.array([_pack(np.diff(keys[part], prepend=np.uint64(0))) for part in parts]),
+                    "counts": pa.array([_pack(counts[:, part]) for part in parts]),
+                })
+
+    return chunks.select("chunk", "in_target", "tokens", "keys").mapInArrow(run, "chunk long, piece long, keys binary, counts binary")
 
 
 def total_counts(pieces: DataFrame) -> DataFrame:
     """Counts over all chunks for the keys of each chunk, piece by piece, and how many different tokens a piece has."""
 
     def run(table: pa.Table) -> pa.Table:
-        keys = [_unpack(packed.as_py(), np.uint64) for packed in table["keys"]]
+        keys = [np.cumsum(_unpack(packed.as_py(), np.uint64), dtype=np.uint64) for packed in table["keys"]]
         found, place = np.unique(np.concatenate(keys), return_inverse=True)
         counts = np.concatenate([_unpack(packed.as_py(), np.int64).reshape(2, -1) for packed in table["counts"]], axis=1)
         # Whole numbers stay exact in double precision up to 2^53.
@@ -166,8 +179,7 @@ def total_counts(pieces: DataFrame) -> DataFrame:
             "totals": pa.array([_pack(totals[:, place[end - len(own) : end]]) for own, end in zip(keys, ends)], pa.binary()),
         })
 
-    rows = pieces.select("chunk", "piece", "keys", "counts")
-    return rows.groupBy("piece").applyInArrow(run, "of_chunk long, piece long, n_tokens long, totals binary")
+    return pieces.groupBy("piece").applyInArrow(run, "of_chunk long, piece long, n_tokens long, totals binary")
 
 
 def score_domain(
@@ -185,7 +197,7 @@ def score_domain(
     Texts are counted in chunks of about ``chunk_tokens``.  The keys of tokens and
     pairs are dealt into pieces, more with more shuffle partitions; each piece adds up the
     counts of all chunks and gives them back to each.  However frequent a word is, it
-    has one count for each chunk.  Tokens are told apart by 64-bit hashes.
+    has one count for each chunk.  Tokens are told apart by 56-bit hashes.
 
     Empty and null texts have no tokens and score 0 with null losses; without
     any target text all scores are 0.  Repeated rows are scored each and count
@@ -198,9 +210,8 @@ def score_domain(
     # A counted list of ids goes to the texts; only a longer one is worth moving them.
     marked = texts.join(bounded_broadcast(marks), F.col("id") == F.col("target_id"), "left").select("id", "text", "in_target")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = stored(counted_chunks(marked, chunk_tokens, (PIECES * partitions).bit_length()), "token-counts")
-    chunks = rows.where("piece IS NULL")
-    totals = stored(total_counts(rows.where("piece IS NOT NULL")), "token-totals")
+    chunks = stored(numbered_chunks(marked, chunk_tokens), "numbered-texts")
+    totals = stored(total_counts(counted_pieces(chunks, (PIECES * partitions).bit_length())), "token-totals")
 
     def total(table: DataFrame, column: str) -> int:
         return table.agg(F.sum(column)).first()[0] or 0
@@ -208,8 +219,7 @@ def score_domain(
     sizes = Sizes(total(chunks, "target"), total(chunks, "corpus"), total(totals, "n_tokens"))
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
-        packed = {name: left[name][0].as_py() for name in ("tokens", "in_target", "keys")}
-        chunk = Chunk(_unpack(packed["tokens"], np.int32), _unpack(packed["in_target"], np.bool_), _unpack(packed["keys"], np.uint64))
+        chunk = _chunk_of({name: left[name][0].as_py() for name in ("tokens", "in_target", "keys")})
         parts = [_unpack(part.as_py(), np.int64).reshape(2, -1) for part in right.sort_by("piece")["totals"]]
         chunk.counts[:, chunk.order()] = np.concatenate(parts, axis=1)
         length = np.bincount(chunk.text, minlength=len(chunk.in_target))
