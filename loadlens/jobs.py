@@ -19,6 +19,7 @@ from loadlens.operators import builds as BL
 from loadlens.operators import compare as C
 from loadlens.operators import history as HI
 from loadlens.operators import hosts as H
+from loadlens.operators import runs as R
 from loadlens.operators import samples as S
 from loadlens.operators import series as TS
 from loadlens.operators import summary as M
@@ -459,6 +460,37 @@ def new_failure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return HI.failure_kinds(_valid(spark, tables_dir), _ranks(spark, tables_dir))
 
 
+def latency_change_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why a build's mean latency moved: slower requests or another mix of them, by label."""
+    return HI.latency_change_parts(_valid(spark, tables_dir), _ranks(spark, tables_dir))
+
+
+def label_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests that came, went or were respelled since the build before."""
+    return HI.label_changes(distinct_labels(spark, tables_dir), _ranks(spark, tables_dir))
+
+
+def settings_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run parameters that changed since the build before."""
+    builds = _t(spark, tables_dir).ci_builds
+    return HI.setting_changes(D.build_settings(builds), D.readable_builds(builds), _ranks(spark, tables_dir))
+
+
+def outage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of time in which every request of a label failed."""
+    return R.outages(_valid(spark, tables_dir))
+
+
+def latency_step_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each label's latency changed most during a run, and whether that is more than chance."""
+    return R.latency_steps(_valid(spark, tables_dir))
+
+
+def requests_in_flight(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most requests handled at once per build over time, next to the virtual users."""
+    return R.requests_in_flight(_valid(spark, tables_dir))
+
+
 def high_error_labels(spark: SparkSession, tables_dir: str, current: int | None = None,
                       threshold: float = config.HIGH_ERROR_THRESHOLD) -> DataFrame:
     """Labels of each job's current build with an error rate above ``threshold`` percent."""
@@ -483,6 +515,11 @@ def server_cpu_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _cpu(spark, tables_dir)
 
 
+def server_resource_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean, peak and growth of every server's memory, network, disk and load."""
+    return H.resource_usage(_readings(spark, tables_dir))
+
+
 def server_cpu_series(spark: SparkSession, tables_dir: str, server: str | None = None) -> DataFrame:
     """Raw CPU readings of every server over time."""
     return H.server_cpu_series(_readings(spark, tables_dir), server)

@@ -107,3 +107,80 @@ MISDATED_SAMPLES_SQL = VALID_SAMPLES_SQL + f""", runs AS (
 SELECT build_id, epoch_ms, label, thread_name, CASE WHEN epoch_ms < start_time THEN 'before_start' ELSE 'after_end' END AS reason
 FROM valid JOIN runs USING (build_id) WHERE epoch_ms < start_time OR epoch_ms > end_time
 """
+
+PREVIOUS_BUILDS_SQL = f"""
+  SELECT a.build_id, b.build_id AS previous_build_id FROM ({RANK_BUILDS_SQL}) a JOIN ({RANK_BUILDS_SQL}) b
+  ON a.job_name = b.job_name AND b.build_rank = a.build_rank + 1"""
+
+LATENCY_CHANGE_SQL = VALID_SAMPLES_SQL + f""", timed AS (SELECT build_id, label, elapsed_ms FROM valid WHERE elapsed_ms IS NOT NULL),
+overall AS (SELECT build_id, count(*) AS n, avg(elapsed_ms) AS m FROM timed GROUP BY ALL),
+means AS (SELECT build_id, label, count(*) AS n, avg(elapsed_ms) AS m FROM timed GROUP BY ALL),
+pairs AS (SELECT p.*, a.n AS all_n, b.n AS all_n0, (a.m + b.m) / 2 AS middle FROM ({PREVIOUS_BUILDS_SQL}) p
+          JOIN overall a USING (build_id) JOIN overall b ON b.build_id = previous_build_id),
+labels AS (SELECT DISTINCT pairs.*, label FROM pairs JOIN means m ON m.build_id IN (pairs.build_id, previous_build_id)),
+sides AS (
+  SELECT l.*, coalesce(a.n, 0) AS n, coalesce(b.n, 0) AS n0, coalesce(a.m, b.m) AS m, coalesce(b.m, a.m) AS m0
+  FROM labels l LEFT JOIN means a ON a.build_id = l.build_id AND a.label = l.label LEFT JOIN means b ON b.build_id = previous_build_id AND b.label = l.label)
+SELECT build_id, previous_build_id, label, n, n0 AS previous_n, (n / all_n + n0 / all_n0) / 2 * (m - m0) AS slower_ms,
+       (n / all_n - n0 / all_n0) * ((m + m0) / 2 - middle) AS mix_ms
+FROM sides
+"""
+
+WHITE_SPACE_SQL = "[\\t-\\r \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]"
+
+LABEL_CHANGES_SQL = VALID_SAMPLES_SQL + f""", labels AS (
+  SELECT build_id, label, count(*) AS requests, regexp_replace(lower(nfc_normalize(label)), '{WHITE_SPACE_SQL}', '', 'g') AS spelling FROM valid GROUP BY ALL),
+pairs AS (SELECT * FROM ({PREVIOUS_BUILDS_SQL}) WHERE build_id IN (SELECT build_id FROM labels) AND previous_build_id IN (SELECT build_id FROM labels)),
+added AS (SELECT p.*, l.* EXCLUDE build_id FROM pairs p JOIN labels l USING (build_id)
+          WHERE NOT EXISTS (SELECT 1 FROM labels o WHERE o.build_id = previous_build_id AND o.label = l.label)),
+removed AS (SELECT p.*, l.* EXCLUDE build_id FROM pairs p JOIN labels l ON l.build_id = previous_build_id
+            WHERE NOT EXISTS (SELECT 1 FROM labels o WHERE o.build_id = p.build_id AND o.label = l.label))
+SELECT build_id, previous_build_id, label, 'added' AS change, requests,
+       (SELECT min(label) FROM removed r WHERE r.build_id = a.build_id AND r.spelling = a.spelling) AS other_spelling FROM added a
+UNION ALL SELECT build_id, previous_build_id, label, 'removed', requests,
+       (SELECT min(label) FROM added a WHERE a.build_id = r.build_id AND a.spelling = r.spelling) FROM removed r
+"""
+
+RESOURCE_USAGE_SQL = f"""
+WITH given AS (
+  UNPIVOT (SELECT * EXCLUDE (line_no, cpu_user, cpu_system, cpu_iowait) REPLACE (ts - min(ts) OVER (PARTITION BY build_id) AS ts) FROM ({HOST_METRICS_INGEST_SQL}))
+  ON COLUMNS(* EXCLUDE (build_id, server_name, ts)) INTO NAME resource VALUE value)
+SELECT build_id, server_name, resource, count(*) AS readings, avg(value) AS mean_value, max(value) AS peak_value,
+       CASE WHEN min(ts) = max(ts) THEN NULL WHEN min(value) = max(value) THEN 0 ELSE regr_slope(value, epoch(ts) / 3600) END AS growth_per_hour
+FROM given WHERE isfinite(value) GROUP BY ALL
+"""
+
+# Down moments belong together if the next moment with a passed request is the same.
+OUTAGES_SQL = VALID_SAMPLES_SQL + """, moments AS (
+  SELECT build_id, label, epoch_ms, bool_or(success) AS up, count(*) AS failures FROM valid WHERE success IS NOT NULL GROUP BY ALL),
+ends AS (SELECT *, min(CASE WHEN up THEN epoch_ms END) OVER (PARTITION BY build_id, label ORDER BY epoch_ms
+                   ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS recovered_ms FROM moments)
+SELECT build_id, label, min(epoch_ms) AS started_ms, max(epoch_ms) AS last_failure_ms, recovered_ms, CAST(sum(failures) AS BIGINT) AS failures
+FROM ends WHERE NOT up GROUP BY build_id, label, recovered_ms HAVING count(*) > 1
+"""
+
+# Every latency is compared with every other one of its label.
+LATENCY_STEPS_SQL = VALID_SAMPLES_SQL + """, timed AS (SELECT build_id, label, epoch_ms, elapsed_ms AS v FROM valid WHERE elapsed_ms IS NOT NULL),
+counts AS (SELECT build_id, label, v, count(*) AS cnt FROM timed GROUP BY ALL),
+slower AS (SELECT a.build_id, a.label, a.v, sum(b.cnt * sign(b.v - a.v)) AS s FROM counts a JOIN counts b USING (build_id, label) GROUP BY ALL),
+parts AS (SELECT build_id, label, epoch_ms, sum(s) AS part FROM timed JOIN slower USING (build_id, label, v) GROUP BY ALL),
+splits AS (SELECT *, sum(part) OVER (PARTITION BY build_id, label ORDER BY epoch_ms ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS d FROM parts),
+best AS (SELECT * FROM splits WHERE d <> 0 QUALIFY row_number() OVER (PARTITION BY build_id, label ORDER BY abs(d) DESC, epoch_ms) = 1),
+sides AS (
+  SELECT build_id, label, b.epoch_ms AS changed_at_ms, d, count(*) FILTER (WHERE t.epoch_ms < b.epoch_ms) AS n_before,
+         count(*) FILTER (WHERE t.epoch_ms >= b.epoch_ms) AS n_after, median(v) FILTER (WHERE t.epoch_ms < b.epoch_ms) AS median_before_ms,
+         median(v) FILTER (WHERE t.epoch_ms >= b.epoch_ms) AS median_after_ms
+  FROM best b JOIN timed t USING (build_id, label) GROUP BY ALL)
+SELECT * EXCLUDE d, CAST(d AS DOUBLE) / (n_before * n_after) AS shift,
+       least(1, 2 * exp(-6 * CAST(d AS DOUBLE) ** 2 / (CAST(n_before + n_after AS DOUBLE) ** 3 + (n_before + n_after) ** 2))) AS chance
+FROM sides
+"""
+
+IN_FLIGHT_SQL = VALID_SAMPLES_SQL + """, timed AS (SELECT * FROM valid WHERE elapsed_ms > 0),
+changes AS (SELECT build_id, epoch_ms AS t, 1 AS change FROM timed UNION ALL SELECT build_id, epoch_ms + elapsed_ms, -1 FROM timed),
+running AS (SELECT DISTINCT build_id, t, sum(change) OVER (PARTITION BY build_id ORDER BY t RANGE UNBOUNDED PRECEDING) AS n FROM changes),
+busy AS (SELECT timed.build_id, bucket, epoch_ms, all_threads, n FROM timed JOIN running r ON r.build_id = timed.build_id AND t = epoch_ms)
+SELECT build_id, bucket, count(*) AS started, CAST(max(n) AS BIGINT) AS peak_in_flight, arg_min(epoch_ms, (-n, epoch_ms)) AS peak_at_ms,
+       max(all_threads) AS peak_users
+FROM busy GROUP BY ALL
+"""

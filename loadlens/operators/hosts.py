@@ -153,3 +153,26 @@ def cpu_matrix(cpu_summary: DataFrame, servers: list[str] | None = None) -> Data
         .groupBy("build_id").pivot("server_name", servers).agg(F.first("cpu_total"))
     )
     return wide.toDF("build_id", *distinct_names([f"cpu_{s}" for s in servers]))
+
+
+def resource_usage(readings: DataFrame) -> DataFrame:
+    """Mean, peak and growth of each server's memory, network, disk and load during a run.
+
+    ``growth_per_hour`` is the slope of the least-squares line through the readings;
+    null when all were taken at one time.  Null and non-finite readings do not count,
+    and a resource without any other has no row.  Time is counted from the build's first
+    reading, as the slope would lose digits to the long time since 1970.
+    """
+    starts = readings.groupBy("build_id").agg(F.min("ts").alias("start"))
+    at = (F.unix_micros("ts") - F.unix_micros("start")) / 3.6e9
+
+    def usage(name: str) -> Column:
+        value = F.when(F.abs(name) < float("inf"), F.col(name))
+        taken = F.when(value.isNotNull(), at)
+        growth = F.when(F.min(taken) == F.max(taken), None).when(F.min(value) == F.max(value), 0.0).otherwise(F.regr_slope(value, at))
+        return F.struct(F.lit(name).alias("resource"), F.count(value).alias("readings"), F.avg(value).alias("mean_value"),
+                        F.max(value).alias("peak_value"), growth.alias("growth_per_hour"))
+
+    resources = [name for name in METRIC_FIELDS if not name.startswith("cpu_")]
+    usages = readings.join(starts, "build_id").groupBy("build_id", "server_name").agg(F.array(*map(usage, resources)).alias("usages"))
+    return usages.select("build_id", "server_name", F.inline("usages")).where("readings > 0")

@@ -29,6 +29,7 @@ DESCRIPTOR = T.StructType([
     T.StructField("parameters", T.ArrayType(PARAMETER)),
     T.StructField("has_parameters", T.BooleanType()),
     T.StructField("start_time", T.StringType()),
+    T.StructField("is_readable", T.BooleanType()),
 ])
 
 
@@ -48,13 +49,14 @@ def parse_descriptor(xml: str | None) -> dict:
     an empty or missing value is null and repeated names are kept.  The start is
     the text of the root's first ``startTime`` child.
     """
-    out = {"display_name": UNNAMED, "parameters": [], "has_parameters": False, "start_time": None}
+    out = {"display_name": UNNAMED, "parameters": [], "has_parameters": False, "start_time": None, "is_readable": False}
     if xml is None:
         return out
     try:
         root = ET.fromstring(xml)
     except (ET.ParseError, ValueError):
         return out
+    out["is_readable"] = True
     name = root.find("displayName")
     if name is not None:
         out["display_name"] = _text(name)
@@ -77,6 +79,7 @@ def _descriptor_udf(xml: pd.Series) -> pd.DataFrame:
         "parameters": [p["parameters"] for p in parsed],
         "has_parameters": [p["has_parameters"] for p in parsed],
         "start_time": [p["start_time"] for p in parsed],
+        "is_readable": [p["is_readable"] for p in parsed],
     })
 
 
@@ -105,3 +108,14 @@ def build_parameters(builds: DataFrame) -> DataFrame:
         "build_id", F.col("pos").cast("int").alias("pos"),
         F.col("param.name").alias("name"), F.col("param.value").alias("value"),
     )
+
+
+def readable_builds(builds: DataFrame) -> DataFrame:
+    """Builds (``build_id``) whose descriptor is well-formed XML."""
+    return builds.where(descriptor("build_xml")["is_readable"]).select("build_id")
+
+
+def build_settings(builds: DataFrame) -> DataFrame:
+    """Each build's named settings with all values given for them (``values``), in document order."""
+    given = F.sort_array(F.collect_list(F.struct("pos", "value")))["value"]
+    return build_parameters(builds).where("name IS NOT NULL").groupBy("build_id", "name").agg(given.alias("values"))
