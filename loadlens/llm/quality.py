@@ -182,7 +182,7 @@ def learn_quality(
 
     def sample(rows: DataFrame, salt: int) -> np.ndarray:
         share = min(1.0, training_rows / max(1, rows.count()))
-        drawn = rows.where(F.pmod(F.xxhash64(F.lit(salt), id_col), F.lit(1_000_000)) < int(share * 1_000_000)).distinct()
+        drawn = rows.where(F.pmod(F.xxhash64(F.lit(salt), id_col), F.lit(2**53)) < int(share * 2**53)).distinct()
         # About ``training_rows`` ids, so every task can hold them.
         texts = docs.select(id_col, text_col).join(F.broadcast(drawn), id_col)
 

@@ -18,8 +18,7 @@ from loadlens.llm.quality import fold
 
 # Most labelled rows that the word list and the weights are learned from.
 TRAINING_ROWS = 20_000
-# Terms in the word list, and the least toxic texts a term must occur in.
-TERMS = 2_000
+# The least toxic texts that a term of the word list must occur in.
 LEAST_TEXTS = 5
 # Lengths of the word beginnings that count as terms beside whole words.
 STEMS = range(4, 9)
@@ -40,7 +39,8 @@ REPLACED, MASKED, INSERTED_SIGN, INSERTED_DIGIT, DOUBLED, SPLIT = 0.5, 3.0, 3.0,
 LETTERS = 28
 SPACED = re.compile(r"(?<!\S)(?:[^\s][ ._*\-]{1,2}){2,}[^\s](?!\S)")
 REPEATED = re.compile(r"(.)\1")
-CACHE_WORDS = 400_000
+# Written words that are remembered with what they stand for, and the longest of them.
+CACHE_WORDS, CACHE_LENGTH = 400_000, 40
 
 
 def letter_code(character: str) -> int:
@@ -158,9 +158,10 @@ class Terms(dict):
         # Few words begin like a listed term, so the others need no further look.
         if any(w[:SHORTEST] in self.starts for w in words):
             found = tuple(sorted(self.position[t] for t in terms_of(words) if t in self.position))
-        if len(self) >= CACHE_WORDS:
-            self.clear()
-        self[word] = found
+        if len(word) <= CACHE_LENGTH:
+            if len(self) >= CACHE_WORDS:
+                self.clear()
+            self[word] = found
         return found
 
     def count(self, text: str) -> Counter:
@@ -190,8 +191,11 @@ class Scorer:
         return score
 
 
-def choose_terms(labelled: DataFrame, costs: np.ndarray, limit: int = TERMS) -> list[str]:
-    """The terms that tell toxic texts (``toxic`` = 1) from others best, by the likelihood ratio of their texts."""
+def choose_terms(labelled: DataFrame, costs: np.ndarray) -> list[str]:
+    """The terms that tell toxic texts (``toxic`` = 1) from others, best first by the likelihood ratio of their texts.
+
+    There can be no more than the labelled texts hold, whose number is bounded.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: tuple[Counter, Counter] = (Counter(), Counter())
@@ -216,7 +220,7 @@ def choose_terms(labelled: DataFrame, costs: np.ndarray, limit: int = TERMS) ->
     sums = sums.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where(F.col("toxic") >= LEAST_TEXTS)
     share, base = (F.col("toxic") + 0.5) / (n_toxic + 1), (F.col("clean") + 0.5) / (n_clean + 1)
     gain = share * F.log(share / base) - (share - base)
-    return [r["term"] for r in sums.where(share > 2 * base).orderBy(gain.desc(), "term").limit(limit).collect()]
+    return [r["term"] for r in sums.where(share > 2 * base).orderBy(gain.desc(), "term").collect()]
 
 
 def fit_weights(counts: list[dict[int, int]], toxic: np.ndarray, n_terms: int) -> tuple[np.ndarray, float]:
@@ -284,7 +288,7 @@ def score_toxicity(
     texts = docs.select(F.col(id_col), F.col(text_col).alias("text"))
     known = labels.where("toxic IS NOT NULL").where(may_train).groupBy(id_col).agg(F.max("toxic").alias("toxic"))
     share = min(1.0, training_rows / max(1, known.count()))
-    drawn = known.where(F.pmod(F.xxhash64(F.lit(3), id_col), F.lit(1_000_000)) < int(share * 1_000_000))
+    drawn = known.where(F.pmod(F.xxhash64(F.lit(3), id_col), F.lit(2**53)) < int(share * 2**53))
     # At most about ``training_rows`` rows, so every task can hold them.
     # Copies count once, else their rare words would pass for toxic ones.
     labelled = texts.join(F.broadcast(drawn), id_col).groupBy("text").agg(F.max("toxic").alias("toxic"))
