@@ -24,6 +24,8 @@ import itertools
 import re
 import sys
 import zipfile
+from urllib.parse import quote
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +38,9 @@ from loadlens.sources.tables import REFRESH_MANIFEST, REQUEST_SAMPLES
 # Ship this module's functions to Python workers by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Largest zipped results file that one task holds in memory.
+WHOLE_ARCHIVE_BYTES = 256_000_000
+
 # Columns of a results file, by position.
 RESULTS_CSV = T.StructType([f for f in REQUEST_SAMPLES.fields if f.name not in ("build_id", "source_file")])
 
@@ -174,11 +179,23 @@ def _records(lines):
         yield "".join(open_lines).rstrip("\r\n")
 
 
+def _open_file(uri: str):
+    """A file of the listing, opened for reading piece by piece."""
+    from pyarrow import fs
+
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem().open_input_file("/" + uri[len("file:"):].lstrip("/"))
+    # Hadoop's connector for S3 has a scheme name of its own.
+    system, path = fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="/:@"))
+    return system.open_input_file(path)
+
+
 def _zip_batches(batches):
     """Arrow batches of the records of each zipped results file, header lines left out.
 
     Archive members are streamed line by line, so memory beyond the archive
-    itself stays bounded.
+    itself stays bounded.  Archives that come without their content are read
+    piece by piece from their file.
     """
     import pyarrow as pa
 
@@ -188,9 +205,9 @@ def _zip_batches(batches):
 
     for batch in batches:
         paths = batch.column("path").to_pylist()
-        contents = batch.column("content")
+        contents = batch.column("content") if "content" in batch.schema.names else None
         for i, uri in enumerate(paths):
-            with zipfile.ZipFile(pa.BufferReader(contents[i].as_buffer())) as archive:
+            with _open_file(uri) if contents is None else pa.BufferReader(contents[i].as_buffer()) as file, zipfile.ZipFile(file) as archive:
                 for member in archive.infolist():
                     if member.is_dir():
                         continue
@@ -201,18 +218,26 @@ def _zip_batches(batches):
                             yield batch_of(uri, part)
 
 
-def read_zipped_results(spark: SparkSession, files: DataFrame) -> DataFrame:
+def read_zipped_results(spark: SparkSession, files: DataFrame, whole_bytes: int = WHOLE_ARCHIVE_BYTES) -> DataFrame:
     """Rows of every non-empty zipped results file, unzipped on the executors.
 
+    Archives of at most ``whole_bytes`` are read whole by Spark, from any file
+    system that it knows.  Larger ones, of any size, are read piece by piece
+    through Arrow, which knows local files, HDFS, S3 and Google Cloud Storage.
+
     Records are parsed by the same rules as plain files: a cell that does not
     fit its column is null, missing cells are null and extra ones are ignored.
     """
     zipped = files.where(F.col("path").endswith("/" + config.ZIPPED_RESULTS) & (F.col("size_bytes") > 0))
-    uris = [r.uri for r in zipped.select("uri").collect()]
-    if not uris:
+    sizes = {r.uri: r.size_bytes for r in zipped.select("uri", "size_bytes").collect()}
+    if not sizes:
         return spark.createDataFrame([], REQUEST_SAMPLES)
-    content = spark.read.format("binaryFile").load(uris).select("path", "content")
-    records = content.mapInArrow(_zip_batches, "uri string, record string")
+    small, large = [u for u, size in sizes.items() if size <= whole_bytes], [u for u, size in sizes.items() if size > whole_bytes]
+    parts = [spark.read.format("binaryFile").load(small).select("path", "content")] if small else []
+    # One task for each large archive.
+    parts += [spark.createDataFrame([(u,) for u in large], "path string").repartition(len(large))] if large else []
+    parts = [part.mapInArrow(_zip_batches, "uri string, record string") for part in parts]
+    records = parts[0].union(parts[1]) if len(parts) > 1 else parts[0]
     parsed = F.from_csv("record", RESULTS_CSV.simpleString()[len("struct<"):-1].replace(":", " "),
                         {"escape": '"', "multiLine": "true", "mode": "PERMISSIVE"})
     return _attach(records.select("uri", parsed.alias("row")).select("uri", "row.*"), zipped)

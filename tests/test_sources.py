@@ -117,3 +117,31 @@ def test_files_split_unless_fields_span_lines(spark, scratch):
 
     assert sorted(auto.collect(), key=key) == sorted(whole.collect(), key=key)
     assert auto.count() == len(rows10) + len(B.BUILD_9)
+
+
+def test_large_archives_are_read_in_pieces(spark, scratch):
+    root = scratch + "/ci builds"
+    _tree(root)
+    # Small pieces of one archive: its samples, hard to compress, many times over.
+    folder = root + "/jobs/app2/builds/7/performance-reports/JMeterCSV"
+    os.makedirs(folder)
+    rows = [(1_704_153_600_000 + n, n * 7919 % 10_007, f"/p/{n * 104_729 % 1_000_003}", "200", True, "vu", None, 1, 1) for n in range(30_000)]
+    with zipfile.ZipFile(folder + "/jmeter.jtl.zip", "w", zipfile.ZIP_DEFLATED) as archive:
+        archive.writestr("jmeter.jtl", _csv(rows))
+    files = FS.list_files(spark, root)
+    whole = FS.read_zipped_results(spark, files)
+    assert whole.count() == 30_000 + len(B.BUILD_9)
+    for limit in (0, 10_000):
+        pieces = FS.read_zipped_results(spark, files, whole_bytes=limit)
+        assert pieces.exceptAll(whole).isEmpty() and pieces.count() == whole.count()
+
+
+def test_opened_archives_do_not_load_the_whole_file(scratch):
+    path = scratch + "/a b.zip"
+    with zipfile.ZipFile(path, "w") as archive:
+        archive.writestr("x", b"0" * 5_000_000)
+    import pyarrow as pa
+
+    before = pa.total_allocated_bytes()
+    with FS._open_file("file:" + path) as file, zipfile.ZipFile(file) as archive, archive.open("x") as member:
+        assert member.read(10) == b"0" * 10 and pa.total_allocated_bytes() - before < 1_000_000
