@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import codecs
+import hashlib
 import json
 import os
 from array import array
@@ -197,6 +198,24 @@ def decode_tokens(encoded: DataFrame, definition: str, id_col: str = "doc_id") -
     return rows.mapInArrow(run, f"`{id_col}` {rows.dtypes[0][1]}, token_ids binary, text string")
 
 
+def encode_and_check(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Token ids as of :func:`encode_texts`, with the SHA-256 of the text that they decode to (``text_sha256``).
+
+    Both directions run in one Python process for each task and share its
+    vocabulary; decoded texts do not travel back to Spark.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(BytePairs(definition))
+        for batch in in_parts(batches):
+            packed = [encoder.encode(text) for text in texts_of(batch.column(1))]
+            digests = [hashlib.sha256(decode(encoder.pairs, ids).encode()).hexdigest() for ids in packed]
+            yield from sliced({id_col: batch.column(0), "token_ids": pa.array(packed, pa.binary()), "text_sha256": pa.array(digests, pa.string())})
+
+    rows = docs.select(F.col(id_col), F.col(text_col))
+    return rows.mapInArrow(run, f"`{id_col}` {rows.dtypes[0][1]}, token_ids binary, text_sha256 string")
+
+
 def read_definition(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
     """Text of a tokenizer file; the folder defaults to ``TOKENIZER_DIR``."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
@@ -205,12 +224,11 @@ def read_definition(folder: str | None = None, name: str = "byte_bpe_50k.json")
 
 def round_trip(docs: DataFrame, definition: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
-    decoded = decode_tokens(encode_texts(docs, definition), definition)
-    return decoded.select(
+    return encode_and_check(docs, definition).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.col("text_sha256").alias("decoded_sha256"),
     )
 
 

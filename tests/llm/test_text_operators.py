@@ -86,6 +86,18 @@ def test_encoding_round_trip(docs):
         assert found[row["doc_id"]]["decoded_sha256"] == hashlib.sha256((row["text"] or "").encode()).hexdigest()
 
 
+def test_checked_ids_are_those_of_the_library(docs):
+    definition = byte_pairs.read_definition()
+    library = Tokenizer.from_str(definition)
+    checked = {r["doc_id"]: r for r in byte_pairs.encode_and_check(docs, definition).collect()}
+    decoded = {r["doc_id"]: r for r in byte_pairs.decode_tokens(byte_pairs.encode_texts(docs, definition), definition).collect()}
+    for row in docs.collect():
+        text, found = row["text"] or "", checked[row["doc_id"]]
+        assert list(array("I", found["token_ids"])) == library.encode(text, add_special_tokens=False).ids
+        assert decoded[row["doc_id"]]["text"] == text and decoded[row["doc_id"]]["token_ids"] == found["token_ids"]
+        assert found["text_sha256"] == hashlib.sha256(text.encode()).hexdigest()
+
+
 def test_main_text_leaves_out_everything_around_it(spark):
     # A made-up page.
     page = """<html><script>var t="</p>";</script><header>Site</header><nav><a href=x>Home</a></nav>
