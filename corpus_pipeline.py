@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from loadlens.llm.byte_pairs import encode_and_check, read_definition
 from loadlens.llm.common import read_table, stored
 from loadlens.llm.copies import find_copies
-from loadlens.llm.mixing import LANGUAGE_WEIGHTS, LEVELS, OTHER_WEIGHT, mix, with_domain
+from loadlens.llm.mixing import LANGUAGE_WEIGHTS, LEVELS, MAX_EPOCHS, OTHER_WEIGHT, mix, with_domain
 from loadlens.llm.quality import KEEP_SCORE, learn_quality, quality_score
 from loadlens.llm.similar import find_similar
 
@@ -46,20 +46,25 @@ def drop_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     return _without(docs, find_similar(docs).where("component_id != doc_id"))
 
 
-def mix_languages(spark: SparkSession, docs: DataFrame, folder: str, share: float = 1.0) -> DataFrame:
-    """Documents with ``share`` of all words, chosen to follow the language weights, none used twice.
+def mix_languages(spark: SparkSession, docs: DataFrame, folder: str, share: float | None = None) -> DataFrame:
+    """Documents in the proportions of the language weights, one row for each use (``epoch``, from 0).
 
-    By default nothing is left out but languages without any words.  A smaller share takes more from languages
-    that have more than their weight.
+    By default every document is used, and those of languages that have less than their weight are used
+    again, up to ``MAX_EPOCHS`` times in all.  With ``share``, that share of all words is chosen instead and
+    none is used twice.  Languages without any words are left out.
     """
     weights = {"lang": LANGUAGE_WEIGHTS | {"*": OTHER_WEIGHT}}
-    return mix(with_domain(docs), weights, LEVELS, budget_share=share, max_epochs=1).select(*docs.columns)
+    if share is None:
+        mixed = mix(docs, weights, ["lang"], budget_share=None, max_epochs=MAX_EPOCHS)
+    else:
+        mixed = mix(with_domain(docs), weights, LEVELS, budget_share=share, max_epochs=1)
+    return mixed.select(*docs.drop("epoch").columns, "epoch")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each text, with the digest of the text that they decode to."""
-    encoded = encode_and_check(docs, read_definition())
-    return encoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids", "text_sha256")
+    """Token ids of each use of a text, with the digest of the text that they decode to."""
+    encoded = encode_and_check(docs.select(F.struct("doc_id", "epoch").alias("use"), "text"), read_definition(), "use")
+    return encoded.select("use.doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids", "text_sha256", "use.epoch")
 
 
 STAGES = [
@@ -71,10 +76,11 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str, mix_share: float = 1.0) -> DataFrame:
+def run(spark: SparkSession, folder: str, mix_share: float | None = None) -> DataFrame:
     """Token ids of the documents of an input folder that pass all stages.
 
-    ``mix_share`` is the share of words that the language mix selects.
+    ``mix_share`` is the share of words that the language mix selects; by default it uses
+    all of them and repeats the rarer languages.
     """
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:

@@ -59,9 +59,22 @@ def _share_out(children: DataFrame, parent: Sequence[str]) -> DataFrame:
     return marked.withColumn("budget", budget).drop("full", "parent_budget")
 
 
+def _full_use(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str, Mapping[str, float]]) -> DataFrame:
+    """The smallest ``budget`` of the root with which every leaf that has ``capacity`` gets all its ``tokens``."""
+    nodes = leaves.withColumn("need", F.when(F.col("capacity") > 0, F.col("tokens")).otherwise(0).cast("double"))
+    for depth in range(len(levels), 0, -1):
+        parent = list(levels[: depth - 1])
+        nodes = nodes.withColumn("weight", _weight(levels[depth - 1], weights))
+        ratio = F.when(F.col("weight") > 0, F.col("need") / F.col("weight")).otherwise(0)
+        nodes = nodes.withColumn("most", F.max(ratio).over(Window.partitionBy(*parent, F.lit(0)))).groupBy(*parent).agg(
+            F.sum(F.least(F.col("capacity").cast("double"), F.col("weight") * F.col("most"))).alias("need"),
+            F.sum("capacity").alias("capacity"))
+    return nodes.select(F.coalesce("need", F.lit(0.0)).alias("budget"))
+
+
 def leaf_budgets(
     supply: DataFrame, levels: Sequence[str], weights: Mapping[str, Mapping[str, float]], total: float | None,
-    budget_share: float, max_epochs: int,
+    budget_share: float | None, max_epochs: int,
 ) -> DataFrame:
     """Token budget of every leaf of the tree.
 
@@ -72,8 +85,11 @@ def leaf_budgets(
     """
     usable = functools.reduce(lambda a, b: a & b, [_weight(level, weights) > 0 for level in levels])
     leaves = supply.withColumn("capacity", F.when(usable, F.col("tokens") * max_epochs).otherwise(0))
-    wanted = F.lit(float(total)) if total is not None else F.sum("tokens") * budget_share
-    nodes = leaves.agg(F.least(F.coalesce(wanted, F.lit(0.0)), F.sum("capacity").cast("double")).alias("budget"))
+    if total is None and budget_share is None:
+        nodes = _full_use(leaves, levels, weights)
+    else:
+        wanted = F.lit(float(total)) if total is not None else F.sum("tokens") * budget_share
+        nodes = leaves.agg(F.least(F.coalesce(wanted, F.lit(0.0)), F.sum("capacity").cast("double")).alias("budget"))
     for depth in range(1, len(levels) + 1):
         path, parent = list(levels[:depth]), list(levels[: depth - 1])
         children = leaves.groupBy(*path).agg(F.sum("capacity").alias("capacity"))
@@ -89,7 +105,7 @@ def mix(
     levels: Sequence[str] = LEVELS,
     token_count: Column | None = None,
     total: float | None = None,
-    budget_share: float = BUDGET_SHARE,
+    budget_share: float | None = BUDGET_SHARE,
     max_epochs: int = MAX_EPOCHS,
     seed: int = SEED,
     id_col: str = "doc_id",
@@ -99,7 +115,8 @@ def mix(
     ``levels`` are the columns of the tree from its root, ``weights`` gives a
     weight per value of a level (``"*"`` for those not listed, else 0; a level
     that is missing weighs all values alike).  ``total`` is the number of
-    tokens to select, or ``budget_share`` of all there are.
+    tokens to select, or ``budget_share`` of all there are; if both are None, it is
+    the smallest number with which every document is used.
 
     In every epoch a leaf's documents stand in an order drawn from the seed.
     A leaf gives whole epochs while its budget lasts, then the prefix of the
@@ -117,8 +134,9 @@ def mix(
     slim = stored(docs.select(*levels, F.col(id_col).alias("id"), F.coalesce(count, F.lit(0)).cast("long").alias("n")), "token-counts")
     supply = stored(slim.groupBy(*levels).agg(F.sum("n").alias("tokens")), "token-supply")
     budgets = leaf_budgets(supply, levels, weights, total, budget_share, max_epochs).where("tokens > 0 AND budget > 0")
+    rest = F.col("budget") - F.col("whole") * F.col("tokens")
     plan = budgets.withColumn("whole", F.floor(F.col("budget") / F.col("tokens") + 1e-9)).withColumn(
-        "rest", F.greatest(F.col("budget") - F.col("whole") * F.col("tokens"), F.lit(0.0))
+        "rest", F.when(rest > F.col("budget") * 1e-9, rest).otherwise(0.0)
     )
     plan = stored(plan.select(*levels, "whole", "rest"), "leaf-budgets")
 
