@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loadlens.functions import quantiles as Q
 from loadlens.functions.scalar import bucket_start_ms, instant
-from loadlens.operators.joins import bounded_broadcast
+from loadlens.operators.joins import bounded_broadcast, by_label_number, dealt
 
 BLOCK_MS = 600_000
 LABEL = ["build_id", "label"]
@@ -60,6 +60,7 @@ def outages(valid: DataFrame) -> DataFrame:
         *LABEL, "started_ms", "last_failure_ms", "recovered_ms", "failures")
 
 
+@by_label_number
 def latency_steps(valid: DataFrame) -> DataFrame:
     """The moment at which each label's latency changed most during a run (Pettitt's test).
 
@@ -71,17 +72,19 @@ def latency_steps(valid: DataFrame) -> DataFrame:
     Labels whose weights are all 0 have no row.
 
     A sample's part in the weight depends on its rank among all latencies only, so
-    the weights are running totals over time.
+    the weights are running totals over time.  They are whole numbers that hold for
+    up to four billion samples of a label in one build.
     """
-    counts = valid.where("elapsed_ms IS NOT NULL").groupBy(*LABEL, "elapsed_ms", "epoch_ms").agg(F.count("*").alias("cnt"))
-    values = counts.groupBy(*LABEL, "elapsed_ms").agg(F.sum("cnt").alias("cnt"))
+    timed = valid.where("elapsed_ms IS NOT NULL").select(*LABEL, "elapsed_ms", "epoch_ms")
+    values = timed.groupBy(*LABEL, "elapsed_ms").agg(F.count("*").alias("cnt"))
     # How many samples of the label are slower than this latency, less those that are faster.
-    slower = (F.col("_k") - F.col("_hi") - F.col("_lo")).cast("decimal(19,0)")
+    slower = F.col("_k") - F.col("_hi") - F.col("_lo")
     ranked = Q.histogram_positions(values, LABEL, "elapsed_ms", "cnt").select(*LABEL, "elapsed_ms", slower.alias("slower"))
-    moments = counts.join(ranked, [*LABEL, "elapsed_ms"]).groupBy(*LABEL, "epoch_ms").agg(
-        F.sum(F.col("slower") * F.col("cnt").cast("decimal(18,0)")).alias("part"))
+    # Hardly any samples share a moment, so they are dealt by block at once, not added up before.
+    parts = timed.join(ranked, [*LABEL, "elapsed_ms"]).select(*LABEL, _block(), "epoch_ms", "slower")
+    moments = dealt(parts, *LABEL, "block", count=timed.count()).groupBy(*LABEL, "block", "epoch_ms").agg(F.sum("slower").alias("part"))
 
-    in_block = moments.select("*", _block()).withColumn("weight", _sum_before("part", [*LABEL, "block"], "epoch_ms"))
+    in_block = moments.withColumn("weight", _sum_before("part", [*LABEL, "block"], "epoch_ms"))
     highest, lowest = F.struct(-F.col("weight"), "epoch_ms"), F.struct("weight", "epoch_ms")
     found = F.struct("weight", "epoch_ms")
     blocks = in_block.groupBy(*LABEL, "block").agg(
@@ -92,8 +95,8 @@ def latency_steps(valid: DataFrame) -> DataFrame:
     best = bounded_broadcast(best.select(*LABEL, F.col("best.weight").cast("double").alias("weight"), F.col("best.epoch_ms").alias("changed_at_ms")))
 
     side = [*LABEL, "changed_at_ms", "weight", "later"]
-    sides = counts.join(best, LABEL).withColumn("later", F.col("epoch_ms") >= F.col("changed_at_ms"))
-    sides = Q.histogram_positions(sides.groupBy(*side, "elapsed_ms").agg(F.sum("cnt").alias("cnt")), side, "elapsed_ms", "cnt")
+    sides = timed.join(best, LABEL).withColumn("later", F.col("epoch_ms") >= F.col("changed_at_ms"))
+    sides = Q.histogram_positions(sides.groupBy(*side, "elapsed_ms").agg(F.count("*").alias("cnt")), side, "elapsed_ms", "cnt")
     medians = sides.groupBy(*side).agg(F.max("_k").alias("n"), *Q.quantile_parts("0.5", "elapsed_ms", "median"))
     medians = medians.withColumn("median", Q.interpolate("0.5", "median"))
 

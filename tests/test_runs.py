@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import statistics
 
 from loadlens import jobs
@@ -132,3 +133,11 @@ def test_growth_is_the_slope_over_time(spark):
     assert used["readings"] == 3 and used["peak_value"] == 1e12 + 20 and math.isclose(used["growth_per_hour"], 20)
     assert found["a", "load_1m"]["readings"] == 3 and found["a", "mem_free"]["growth_per_hour"] == 0
     assert (found["b", "mem_used"]["mean_value"], found["b", "mem_used"]["growth_per_hour"]) == (4, None) and len(found) == 18
+
+
+def test_latency_steps_count_samples_by_number_of_label(spark):
+    """Labels are long, so only their numbers are shuffled with the samples."""
+    builds = {1: [(k * 1000, 100 if k < 20 else 900, "/a", "200", True, "t", None, 1, 1) for k in range(40)]}
+    plan = R.latency_steps(B.samples_df(spark, builds))._jdf.queryExecution().optimizedPlan().toString()
+    groups = [line for line in plan.splitlines() if "Aggregate [" in line and "elapsed_ms" in line]
+    assert groups and all(re.search(r"label#\d+L", line) for line in groups)
