@@ -29,6 +29,7 @@ def _sum_before(column: str, keys: list[str], order: str) -> Column:
     return F.coalesce(F.sum(column).over(earlier), F.lit(0))
 
 
+@by_label_number
 def outages(valid: DataFrame) -> DataFrame:
     """Stretches of time in which every request of a label failed.
 
@@ -37,10 +38,12 @@ def outages(valid: DataFrame) -> DataFrame:
     moment at which a request passed, null if there is none.  Samples without an
     outcome do not count.
     """
-    moments = valid.where("success IS NOT NULL").groupBy(*LABEL, "epoch_ms").agg(
+    # Hardly any samples share a moment, so they are dealt by block at once, not counted before.
+    judged = valid.where("success IS NOT NULL").select(*LABEL, _block(), "epoch_ms", "success")
+    moments = dealt(judged, *LABEL, "block").groupBy(*LABEL, "block", "epoch_ms").agg(
         F.bool_or("success").cast("int").alias("up"), F.count_if(~F.col("success")).alias("failures"))
     # A stretch is a run of down moments and the one that ends it, if its block has that.
-    in_block = moments.select("*", _block()).withColumn("stretch", _sum_before("up", [*LABEL, "block"], "epoch_ms"))
+    in_block = moments.withColumn("stretch", _sum_before("up", [*LABEL, "block"], "epoch_ms"))
     down, up = F.col("up") == 0, F.col("up") == 1
     stretches = in_block.groupBy(*LABEL, "block", "stretch").agg(
         F.min(F.when(down, F.col("epoch_ms"))).alias("started_ms"), F.max(F.when(down, F.col("epoch_ms"))).alias("last_failure_ms"),
@@ -48,16 +51,17 @@ def outages(valid: DataFrame) -> DataFrame:
         F.count_if(down).alias("moments"))
 
     # Only a block's first stretch, and its last if still open, can go on in another block.
+    # The others stay with their block, so a label with many outages is spread over tasks.
     whole = (F.col("stretch") > 0) & F.col("recovered_ms").isNotNull()
-    place = Window.partitionBy(*LABEL).orderBy("block", "stretch")
+    parts = stretches.where(~whole | (F.col("moments") > 1)).withColumn("own_block", F.when(whole, F.col("block")))
+    place = Window.partitionBy(*LABEL, "own_block").orderBy("block", "stretch")
     begins = (F.col("stretch") > 0) | F.lag("recovered_ms").over(place).isNotNull()
-    parts = stretches.where(~whole).withColumn("begins", F.coalesce(begins, F.lit(True)).cast("int"))
+    parts = parts.withColumn("begins", F.coalesce(begins, F.lit(True)).cast("int"))
     parts = parts.withColumn("outage", F.sum("begins").over(place.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    joined = parts.groupBy(*LABEL, "outage").agg(
+    joined = parts.groupBy(*LABEL, "own_block", "outage").agg(
         F.min("started_ms").alias("started_ms"), F.max("last_failure_ms").alias("last_failure_ms"),
         F.min("recovered_ms").alias("recovered_ms"), F.sum("failures").alias("failures"), F.sum("moments").alias("moments"))
-    return stretches.where(whole).unionByName(joined, allowMissingColumns=True).where("moments > 1").select(
-        *LABEL, "started_ms", "last_failure_ms", "recovered_ms", "failures")
+    return joined.where("moments > 1").select(*LABEL, "started_ms", "last_failure_ms", "recovered_ms", "failures")
 
 
 @by_label_number

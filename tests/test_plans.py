@@ -1,5 +1,9 @@
 """Physical plans: filters and columns reach the scan, no Python in hot paths."""
 
+import re
+
+import pytest
+
 from loadlens import jobs
 
 
@@ -45,3 +49,11 @@ def test_series_scan_the_samples_once(spark, data_root):
                jobs.label_error_series(spark, f"{data_root}/sf0.001")):
         plan = _plan(df)
         assert len([line for line in plan.splitlines() if line.startswith("(") and "Scan parquet" in line]) == 1
+
+
+@pytest.mark.parametrize("report", [jobs.outage_report])
+def test_tasks_grow_in_number_with_the_samples(spark, data_root, monkeypatch, report):
+    # Few rows a task stand for many samples.
+    monkeypatch.setattr("loadlens.operators.joins.ROWS_PER_TASK", 500, raising=False)
+    dealt = re.findall(r"hashpartitioning\([^)]*, (\d+)\), REPARTITION_BY_NUM", _plan(report(spark, f"{data_root}/sf0.001")))
+    assert dealt and all(int(n) > 8 for n in dealt)
