@@ -132,10 +132,11 @@ def requests_in_flight(valid: DataFrame) -> DataFrame:
     changes = timed.select("build_id", F.inline(F.array(
         F.struct(F.col("epoch_ms").alias("at"), F.lit(1).alias("started"), F.lit(1).alias("change"), F.col("all_threads").alias("users")),
         F.struct(ended.alias("at"), F.lit(0).alias("started"), F.lit(-1).alias("change"), none.alias("users"))))).where("at IS NOT NULL")
-    moments = changes.groupBy("build_id", "at").agg(
+    # Hardly any changes share a moment, so they are dealt by bucket at once, not added up before.
+    changes = dealt(changes.withColumn("start", bucket_start_ms("at")), "build_id", "start", count=2 * timed.count())
+    moments = changes.groupBy("build_id", "start", "at").agg(
         F.sum("started").alias("started"), F.sum("change").alias("change"), F.max("users").alias("users"))
 
-    moments = moments.withColumn("start", bucket_start_ms("at"))
     running = _sum_before("change", ["build_id", "start"], "at") + F.col("change")
     begins = F.col("started") > 0
     buckets = moments.withColumn("running", running).groupBy("build_id", "start").agg(
