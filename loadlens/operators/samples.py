@@ -124,8 +124,8 @@ def archived_samples(samples: DataFrame) -> DataFrame:
 def duplicate_sample_report(samples: DataFrame) -> DataFrame:
     """Per build: all rows, rows of the chosen file, the rest, and exact repeats.
 
-    Repeats are counted by grouping on every column, so the shuffle is spread
-    by the full row, not by build.
+    Repeats are counted by grouping on the build and 128 bits of hashes over every
+    column, which take far less room than the rows and spread them as well.
     """
     choice = bounded_broadcast(results_choice(samples))
     flagged = samples.join(choice, F.col("build_id") == F.col("_build"), "left").drop("_build").withColumn(
@@ -135,10 +135,11 @@ def duplicate_sample_report(samples: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if("_is_chosen").alias("chosen_rows"),
     )
-    cols = [c for c in samples.columns]
+    # Hashes pass over nulls, so which columns are null is hashed as well.
+    row = [*samples.columns, *[F.col(c).isNull() for c in samples.columns]]
     repeats = (
         flagged.where("_is_chosen")
-        .groupBy(*cols)
+        .groupBy("build_id", F.xxhash64(F.lit(1), *row).alias("_first"), F.xxhash64(F.lit(2), *row).alias("_second"))
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1)
         .groupBy("build_id")

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from loadlens import jobs
+from loadlens.operators.samples import duplicate_sample_report
+from tests import builders as B
 
 
 def _plan(df):
@@ -57,3 +59,15 @@ def test_tasks_grow_in_number_with_the_samples(spark, data_root, monkeypatch, re
     monkeypatch.setattr("loadlens.operators.joins.ROWS_PER_TASK", 500, raising=False)
     dealt = re.findall(r"hashpartitioning\([^)]*, (\d+)\), REPARTITION_BY_NUM", _plan(report(spark, f"{data_root}/sf0.001")))
     assert dealt and all(int(n) > 8 for n in dealt)
+
+
+def test_repeated_rows_are_counted_without_moving_their_texts(spark):
+    plan = _plan(duplicate_sample_report(B.samples_df(spark, {10: B.BUILD_10})))
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert keys and not any("failure_message" in k for k in keys)
+
+
+def test_nulls_in_different_columns_are_no_repeats(spark):
+    one, other = (1, 5, "/a", "x", True, None, "t", 1, 1), (1, 5, "/a", "x", True, "t", None, 1, 1)
+    found = duplicate_sample_report(B.samples_df(spark, {10: [one, other, one]})).first()
+    assert found["repeated_rows"] == 1
