@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from loadlens import config
 from loadlens.functions import quantiles as Q
 from loadlens.functions.scalar import bucket_time, distinct_names, local_wall_clock, round_ratio_tenth
+from loadlens.operators.joins import by_label_number, dealt
 
 
 # Empty buckets that are listed at once when a gap is filled.
@@ -76,9 +77,15 @@ def latency_series(
     to one decimal half to even unless ``rounded`` is false.  Every valid row
     counts for the span, even one without a latency.
     """
-    b = valid.select(*keys, bucket_column(width_s, tz).alias("bucket"), "elapsed_ms")
-    hist = b.groupBy(*keys, "bucket", "elapsed_ms").agg(F.count(F.lit(1)).alias("cnt"))
-    return latency_series_from_histogram(hist, keys, quantiles, rounded, mean, width_s)
+    def series(samples: DataFrame) -> DataFrame:
+        b = samples.select(*keys, bucket_column(width_s, tz).alias("bucket"), "elapsed_ms")
+        if "label" in keys:
+            # A label's samples of one bucket are few, and few of them share a latency.
+            b = dealt(b, *keys, "bucket")
+        hist = b.groupBy(*keys, "bucket", "elapsed_ms").agg(F.count(F.lit(1)).alias("cnt"))
+        return latency_series_from_histogram(hist, keys, quantiles, rounded, mean, width_s)
+
+    return by_label_number(series)(valid) if "label" in keys else series(valid)
 
 
 def latency_series_from_histogram(

@@ -53,7 +53,7 @@ def test_series_scan_the_samples_once(spark, data_root):
         assert len([line for line in plan.splitlines() if line.startswith("(") and "Scan parquet" in line]) == 1
 
 
-@pytest.mark.parametrize("report", [jobs.outage_report, jobs.requests_in_flight])
+@pytest.mark.parametrize("report", [jobs.outage_report, jobs.requests_in_flight, jobs.label_median_series, jobs.label_mean_series])
 def test_tasks_grow_in_number_with_the_samples(spark, data_root, monkeypatch, report):
     # Few rows a task stand for many samples.
     monkeypatch.setattr("loadlens.operators.joins.ROWS_PER_TASK", 500, raising=False)
