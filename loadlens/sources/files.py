@@ -121,7 +121,8 @@ def files_with_line_breaks(spark: SparkSession, uris: list[str]) -> set[str]:
         return set()
     text = spark.read.text(uris)
     quotes = F.length("value") - F.length(F.regexp_replace("value", '"', ""))
-    odd = text.where(F.pmod(quotes, F.lit(2)) == 1).select(_file_uri().alias("uri")).distinct()
+    # Most lines hold no quote, which is told much faster than their number.
+    odd = text.where(F.contains("value", F.lit('"')) & (F.pmod(quotes, F.lit(2)) == 1)).select(_file_uri().alias("uri")).distinct()
     return {r.uri for r in odd.collect()}
 
 
