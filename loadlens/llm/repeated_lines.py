@@ -35,6 +35,8 @@ def windows_of(source: DataFrame) -> DataFrame:
 
 def repeated_stretches(windows: DataFrame) -> DataFrame:
     """For each id the stretches of lines (``first``, ``last``) that windows with an earlier equal cover."""
+    # Dealt by hash once, for both the count and the join with it.
+    windows = windows.repartition("hash")
     earliest = windows.groupBy("hash").agg(F.min(F.struct("id", "place")).alias("earliest"), F.count("*").alias("times"))
     later = windows.join(earliest.where("times > 1").select("hash", "earliest"), "hash").where(~F.struct("id", "place").eqNullSafe(F.col("earliest")))
     # Windows of one text that touch are one stretch.

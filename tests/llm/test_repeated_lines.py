@@ -1,6 +1,7 @@
 """Repeated passages against a plain walk over all windows, odd rows included."""
 
 import random
+import re
 
 import regex
 
@@ -68,3 +69,17 @@ def test_short_common_phrases_stay(spark):
     found = R.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted((r["doc_id"], r["text"]) for r in found.collect()) == rows
     assert R.remove_repeated_lines(found.limit(0)).count() == 0
+
+
+def test_windows_are_shuffled_once(spark):
+    rows = [(i, f"{prose(i, 30)}\n{prose(99, 60)}") for i in range(5)]
+    found = R.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Join as over large tables.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    run = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert len(re.findall(r"\+- Exchange hashpartitioning\(hash", run)) == 1
