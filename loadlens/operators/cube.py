@@ -33,6 +33,12 @@ def summary_from_cube(cube: DataFrame, compat: bool = False) -> DataFrame:
     return M.label_summary_from_histogram(hist, compat)
 
 
+def outcomes_from_cube(cube: DataFrame) -> DataFrame:
+    """Rows with a latency per (build, outcome), as :func:`~loadlens.operators.breakdowns.outcome_counts` gives them."""
+    with_latency = F.when(F.col("elapsed_ms").isNotNull(), F.col("cnt")).otherwise(0)
+    return cube.where(F.col("success").isNotNull()).groupBy("build_id", "success").agg(F.sum(with_latency).alias("n"))
+
+
 def series_from_cube(cube: DataFrame, keys: list[str], quantiles: dict[str, str] | None = None,
                      width_s: int = config.BUCKET_SECONDS) -> DataFrame:
     """Dense latency series with failure counts beside them, from the cube.

@@ -222,12 +222,14 @@ def test_sort_table_puts_nulls_last_both_ways(spark):
 
 def test_cube_gives_the_same_tables(spark, tables):
     from loadlens.operators import cube as CB
+    from loadlens.operators.breakdowns import outcome_counts
     valid = S.valid_samples(spark.read.parquet(tables + "/request_samples.parquet"))
     cube = CB.latency_cube(valid)
     def key(r):
         return repr(tuple(r))
 
     assert sorted(CB.summary_from_cube(cube).collect(), key=key) == sorted(M.label_summary(valid).collect(), key=key)
+    assert sorted(CB.outcomes_from_cube(cube).collect(), key=key) == sorted(outcome_counts(valid).collect(), key=key)
     overview = CB.series_from_cube(cube, ["build_id"], {"median_ms": "0.5"}).where("build_id = 10")
     assert rows(overview, "bucket") == [
         (10, utc(0, 0), 283.3, 200.0, None),
