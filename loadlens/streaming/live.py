@@ -23,6 +23,7 @@ from loadlens import config
 from loadlens.operators import hosts as H
 from loadlens.operators import samples as S
 from loadlens.operators import summary as M
+from loadlens.operators.joins import bounded_broadcast, dealt
 from loadlens.functions.scalar import bucket_time
 from loadlens.sources.tables import MONITOR_LINES, REQUEST_SAMPLES, table_path
 
@@ -53,11 +54,13 @@ def run_to_end(counts: DataFrame, sink: str, checkpoint: str, name: str | None =
     w.start().awaitTermination()
 
 
-def current_state(spark: SparkSession, sink: str, keys: list[str], schema=None) -> DataFrame:
+def current_state(spark: SparkSession, sink: str, keys: list[str], schema=None, gathered_by: int = 0) -> DataFrame:
     """The latest written row of every key of a live job's output.
 
     ``schema`` (of the running counts) gives an empty state before the first
-    batch has been written.
+    batch has been written.  ``gathered_by`` is for a caller that goes on to work
+    on groups of the first so many keys, in the order of the next: one shuffle
+    and one sort then serve both.
     """
     try:
         df = spark.read.parquet(sink)
@@ -66,16 +69,26 @@ def current_state(spark: SparkSession, sink: str, keys: list[str], schema=None)
             raise
         df = spark.createDataFrame([], schema).withColumn("batch", F.lit(0).cast("long"))
     cols = [c for c in df.columns if c != "batch"]
+    if gathered_by:
+        # Rows in order compress far better in the shuffle.
+        df = dealt(df.sortWithinPartitions(*keys), *keys[:gathered_by])
     latest = df.groupBy(*[F.col(k) for k in keys]).agg(
         F.max_by(F.struct(*[c for c in cols if c not in keys]), "batch").alias("_v"))
     return latest.select(*keys, "_v.*")
 
 
-def _chosen(state: DataFrame) -> DataFrame:
-    """Rows of each build's chosen results file (plain if it has any row)."""
-    plain = state.where(F.col("kind") == "plain").select("build_id").distinct().withColumn("_p", F.lit(True))
+def _plain_builds(state: DataFrame) -> DataFrame:
+    """Builds whose plain results file has any row (``_p``)."""
+    return state.where(F.col("kind") == "plain").select("build_id").distinct().withColumn("_p", F.lit(True))
+
+
+def _chosen(state: DataFrame, plain: DataFrame | None = None) -> DataFrame:
+    """Rows of each build's chosen results file (plain if it has any row).
+
+    ``plain`` has the builds with a plain file, if they are known already.
+    """
     return (
-        state.join(plain, "build_id", "left")
+        state.join(_plain_builds(state) if plain is None else plain, "build_id", "left")
         .where(F.when(F.col("_p"), F.col("kind") == "plain").otherwise(F.col("kind") == "zip"))
         .drop("_p")
     )
@@ -167,8 +180,11 @@ def live_label_summary_from(spark: SparkSession, source: str, sink: str, checkpo
                             max_files: int | None = None) -> DataFrame:
     counts = sample_counts(stream_samples(spark, source, max_files))
     run_to_end(counts, sink, checkpoint)
-    state = current_state(spark, sink, ["build_id", "kind", "label", "elapsed_ms", "success"], counts.schema)
-    hist = _chosen(state).where(F.col("label").isNotNull())
+    # Counted first, so that a join with few builds does not move the state again.
+    plain = bounded_broadcast(_plain_builds(current_state(spark, sink, ["build_id", "kind"], counts.schema)))
+    # Quantiles are read off the counts of each label in the order of latency.
+    state = current_state(spark, sink, ["build_id", "label", "elapsed_ms", "kind", "success"], counts.schema, gathered_by=2)
+    hist = _chosen(state, plain).where(F.col("label").isNotNull())
     return M.label_summary_from_histogram(hist)
 
 

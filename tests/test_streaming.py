@@ -1,6 +1,7 @@
 """Live summaries: any split and order of the input, stops and resumes."""
 
 import random
+import re
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -60,6 +61,21 @@ def test_label_summary_survives_stop_and_resume(spark, data_root, scratch):
     assert _same(again, want)
 
 
+def test_label_counts_are_shuffled_once_for_the_summary(spark, scratch, monkeypatch):
+    # Few rows a task stand for many counts.
+    monkeypatch.setattr("loadlens.operators.joins.ROWS_PER_TASK", 20)
+    # The same latencies come in every file, with and without label, latency and outcome.
+    rows = [(at, elapsed, label, "200", ok, "vu 1", None, 1, 1)
+            for at in (1, 2) for elapsed in (None, 0, 5, 7) for label in (None, "", "/a", "exclude_a") for ok in (None, True, False)]
+    samples = B.samples_df(spark, {1: rows, 2: rows[:9]}).unionAll(B.samples_df(spark, {2: rows, 3: rows}, B.ZIP)).cache()
+    for _ in range(3):
+        samples.coalesce(1).write.mode("append").parquet(scratch + "/in")
+    found = live.live_label_summary_from(spark, scratch + "/in", scratch + "/state", scratch + "/ckpt", max_files=1)
+    plan = spark._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "simple")
+    assert len([keys for keys in re.findall(r"hashpartitioning\(([^)]*)\)", plan) if "label" in keys]) == 1
+    assert _same(found, M.label_summary(S.valid_samples(spark.read.parquet(scratch + "/in"))))
+
+
 def test_error_series_and_codes_count_late_rows(spark, data_root, scratch):
     samples = read_table(spark, f"{data_root}/sf0.001", "request_samples")
     _split(samples, scratch + "/parts", 4, seed=11)
