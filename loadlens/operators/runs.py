requests_in_flight: sort the samples of each minute instead of hashing them by moment

Symptom: Tasks held up to 336 MB for half a million starts and ends of requests, so they spill to disk when memory is short.
Evidence: Starts and ends were added up by moment before the running total. Hardly any share a moment, so two hash tables and a sort each held nearly every row.
Fix: The running total now takes in all changes of the same moment by its range, so one sort is enough. Work is dealt by minute instead of by ten minutes, which also spreads a busy stretch over more tasks.
Effect: at 1 GB of input CPU 912 -> 913 s, shuffle 1.52 -> 1.33 GB, spill 1.43 -> 0.00 GB, read 1.52 -> 1.52 GB, longest task 16 -> 50 s, peak JVM execution memory of a task 973 -> 940 MB; at 6 GB of input CPU 4004 -> 3499 s, shuffle 9.02 -> 7.97 GB, spill 8.14 -> 0.00 GB, read 9.23 -> 9.23 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 973 -> 940 MB; with hot keys, at 1 GB of input CPU 957 -> 995 s, shuffle 1.61 -> 1.42 GB, spill 1.21 -> 0.00 GB, read 1.54 -> 1.54 GB, longest task 15 -> 24 s, peak JVM execution memory of a task 1007 -> 940 MB.

@@ -130,18 +130,20 @@ def requests_in_flight(valid: DataFrame) -> DataFrame:
     ended = F.try_add("epoch_ms", "elapsed_ms")
     none = F.lit(None).cast("int")
     changes = timed.select("build_id", F.inline(F.array(
-        F.struct(F.col("epoch_ms").alias("at"), F.lit(1).alias("started"), F.lit(1).alias("change"), F.col("all_threads").alias("users")),
-        F.struct(ended.alias("at"), F.lit(0).alias("started"), F.lit(-1).alias("change"), none.alias("users"))))).where("at IS NOT NULL")
-    # Hardly any changes share a moment, so they are dealt by bucket at once, not added up before.
-    changes = dealt(changes.withColumn("start", bucket_start_ms("at")), "build_id", "start", count=2 * timed.count())
-    moments = changes.groupBy("build_id", "start", "at").agg(
-        F.sum("started").alias("started"), F.sum("change").alias("change"), F.max("users").alias("users"))
-
-    running = _sum_before("change", ["build_id", "start"], "at") + F.col("change")
-    begins = F.col("started") > 0
-    buckets = moments.withColumn("running", running).groupBy("build_id", "start").agg(
-        F.sum("started").alias("started"), F.sum("change").alias("change"), F.max("users").alias("peak_users"),
+        F.struct(F.col("epoch_ms").alias("at"), F.lit(1).alias("change"), F.col("all_threads").alias("users")),
+        F.struct(ended.alias("at"), F.lit(-1).alias("change"), none.alias("users"))))).where("at IS NOT NULL")
+    # By minute, so that a busy bucket is spread over tasks as well.
+    changes = dealt(changes.withColumn("minute", bucket_start_ms("at", 60)), "build_id", "minute", count=2 * timed.count())
+
+    # The range takes in all changes of the same moment, so they need not be added up before.
+    until = Window.partitionBy("build_id", "minute").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    begins = F.col("change") > 0
+    minutes = changes.withColumn("running", F.sum("change").over(until)).groupBy("build_id", "minute").agg(
+        F.count_if(begins).alias("started"), F.sum("change").alias("change"), F.max("users").alias("users"),
         F.max(F.when(begins, F.col("running"))).alias("peak"),
-        F.min_by("at", F.when(begins, F.struct(-F.col("running"), "at"))).alias("peak_at_ms"))
-    in_flight = (_sum_before("change", ["build_id"], "start") + F.col("peak")).alias("peak_in_flight")
-    return buckets.select("build_id", instant(F.col("start")).alias("bucket"), "started", in_flight, "peak_at_ms", "peak_users").where("started > 0")
+        F.min_by("at", F.when(begins, F.struct(-F.col("running"), "at"))).alias("at"))
+    minutes = minutes.withColumn("running", _sum_before("change", ["build_id"], "minute") + F.col("peak")).where("started > 0")
+    buckets = minutes.groupBy("build_id", bucket_start_ms("minute").alias("start")).agg(
+        F.sum("started").alias("started"), F.max("running").alias("peak_in_flight"),
+        F.min_by("at", F.struct(-F.col("running"), "at")).alias("peak_at_ms"), F.max("users").alias("peak_users"))
+    return buckets.select("build_id", instant(F.col("start")).alias("bucket"), "started", "peak_in_flight", "peak_at_ms", "peak_users")

@@ -81,6 +81,21 @@ def test_requests_in_flight_equal_a_count_at_every_start(spark):
     assert found.where("unix_millis(bucket) <> peak_at_ms div 600000 * 600000").count() == 0
 
 
+def test_requests_in_flight_are_sorted_once_and_never_hashed(spark, monkeypatch):
+    # Few rows a task stand for many samples; many requests start and end at the same moments.
+    monkeypatch.setattr("loadlens.operators.joins.ROWS_PER_TASK", 500)
+    samples = [_sample(START + 250 * (k % 400), 250 * (k % 3)) for k in range(1_200)]
+    found = R.requests_in_flight(B.samples_df(spark, {1: samples * 2}))
+    plan = spark._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "simple")
+    # The steps between the shuffle of the samples and the totals of each minute, which hold a task's samples.
+    heavy = plan[plan.rindex("Window [sum(change"):plan.rindex("REPARTITION_BY_NUM")]
+    assert "HashAggregate" not in heavy and heavy.count("Sort [") == 1
+    rows = [(r["started"], r["peak_in_flight"], r["peak_at_ms"] - START) for r in found.collect()]
+    timed = [(s[0], s[0] + s[1]) for s in samples * 2 if s[1]]
+    peak, at = min((-sum(a <= t < b for a, b in timed), t) for t in {a for a, _ in timed})
+    assert rows == [(len(timed), -peak, at - START)]
+
+
 def _tables(spark, folder, samples, **more):
     files = B.files_df(spark, [(f"jobs/app/builds/{n}/{B.PLAIN}", n, 9) for n in samples])
     return B.write_tables(spark, folder, B.samples_df(spark, samples), files, **more)
