@@ -39,8 +39,16 @@ REPLACED, MASKED, INSERTED_SIGN, INSERTED_DIGIT, DOUBLED, SPLIT = 0.5, 3.0, 3.0,
 LETTERS = 28
 SPACED = re.compile(r"(?<!\S)(?:[^\s][ ._*\-]{1,2}){2,}[^\s](?!\S)")
 REPEATED = re.compile(r"(.)\1")
+RUN = re.compile(r"(.)\1*", re.S)
+EMPHASIS = re.compile(r"([^\w\s])\1+$")
+LETTERS_ONLY = re.compile(r"[^\W\d_]{2,}")
 # Written words that are remembered with what they stand for, and the longest of them.
 CACHE_WORDS, CACHE_LENGTH = 400_000, 40
+# Runs of equal characters that are remembered with their readings.
+CACHE_RUNS = 10_000
+
+# Costs by the codes of two letters and the next; lists are read faster than arrays, one number at a time.
+Costs = list[list[list[float]]]
 
 
 def letter_code(character: str) -> int:
@@ -86,11 +94,11 @@ def letter_costs(counts: np.ndarray, words: Iterable[tuple[str, float]] = ()) ->
     return -np.log((counts + 5 * double[None]) / (counts.sum(2) + 5)[:, :, None])
 
 
-def lattice(word: str) -> list[list[tuple[str, float]]]:
-    """For each run of equal characters, what it may stand for and at what cost."""
-    steps: list[list[tuple[str, float]]] = []
-    for match in re.finditer(r"(.)\1*", word, re.S):
-        c, n = match[1], len(match[0])
+class Readings(dict):
+    """What a run of equal characters may stand for: the letters, their codes and the cost."""
+
+    def __missing__(self, run: str) -> list[tuple[str, list[int], float]]:
+        c, n = run[0], len(run)
         if c.isalpha():
             options = [(c, DOUBLED if n > 1 else 0.0)] + [(c * 2, DOUBLED if n > 2 else 0.0)] * (n > 1)
         elif c == " ":
@@ -99,26 +107,37 @@ def lattice(word: str) -> list[list[tuple[str, float]]]:
             options = [(letter, REPLACED) for letter in DISGUISES.get(c, "")] + [("", INSERTED_DIGIT if c.isdigit() else INSERTED_SIGN)]
             if c in "*#_?%" and n < 4:
                 options += [(letter, MASKED * n) for letter in ANY_LETTER]
-        steps.append(options)
-    return steps
+        if len(self) >= CACHE_RUNS:
+            self.clear()
+        self[run] = found = [(output, [letter_code(x) for x in output], price) for output, price in options]
+        return found
+
+
+READINGS = Readings()
+
+
+def lattice(word: str) -> list[list[tuple[str, list[int], float]]]:
+    """For each run of equal characters, what it may stand for and at what cost."""
+    # Runs of more than four are read like those of four.
+    return [READINGS[match[0][:4]] for match in RUN.finditer(word)]
 
 
-def restore(word: str, costs: np.ndarray) -> str:
+def restore(word: str, costs: Costs) -> str:
     """The likeliest plain spelling of a disguised word: the cheapest way through its lattice."""
     best: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
     for options in lattice(word):
         after: dict[tuple[int, int], tuple[float, tuple]] = {}
         for (a, b), (cost, path) in best.items():
-            for output, price in options:
+            for output, codes, price in options:
                 x, y, total = a, b, cost + price
-                for c in output:
-                    code = letter_code(c)
-                    total += costs[x, y, code]
+                for code in codes:
+                    total += costs[x][y][code]
                     x, y = y, code
-                if (x, y) not in after or total < after[x, y][0]:
-                    after[x, y] = (total, (path, output) if output else path)
+                known = after.get(ending := (x, y))
+                if known is None or total < known[0]:
+                    after[ending] = (total, (path, output) if output else path)
         best = after
-    _, path = min((cost + costs[a, b, 0], path) for (a, b), (cost, path) in best.items())
+    _, path = min((cost + costs[a][b][0], path) for (a, b), (cost, path) in best.items())
     parts: list[str] = []
     while path:
         path, output = path
@@ -126,7 +145,7 @@ def restore(word: str, costs: np.ndarray) -> str:
     return "".join(reversed(parts))
 
 
-def plain_words(word: str, costs: np.ndarray) -> list[str]:
+def plain_words(word: str, costs: Costs) -> list[str]:
     """The plain, lower-case words behind one written word; usually the word itself."""
     core = word.lower().strip(".,;:?\"'()[]{}-…»«“”")
     if core.isalpha() and not REPEATED.search(core):
@@ -134,8 +153,8 @@ def plain_words(word: str, costs: np.ndarray) -> list[str]:
     if not any(map(str.isalnum, core)):
         return []
     # Signs repeated at the end of a word are emphasis, not letters.
-    found = restore(re.sub(r"([^\w\s])\1+$", "", core), costs).split()
-    return found + re.findall(r"[^\W\d_]{2,}", core) if found != [core] else found
+    found = restore(EMPHASIS.sub("", core), costs).split()
+    return found + LETTERS_ONLY.findall(core) if found != [core] else found
 
 
 def terms_of(words: Iterable[str]) -> set[str]:
@@ -149,7 +168,7 @@ class Terms(dict):
 
     def __init__(self, costs: np.ndarray, position: dict[str, int]):
         super().__init__()
-        self.costs, self.position = costs, position
+        self.costs, self.position = costs.tolist(), position
         self.starts = {term.rstrip("*")[:SHORTEST] for term in position}
 
     def __missing__(self, word: str) -> tuple[int, ...]:
@@ -157,7 +176,7 @@ class Terms(dict):
         words = plain_words(word, self.costs)
         # Few words begin like a listed term, so the others need no further look.
         if any(w[:SHORTEST] in self.starts for w in words):
-            found = tuple(sorted(self.position[t] for t in terms_of(words) if t in self.position))
+            found = tuple(sorted(self.position[t] for t in self.position.keys() & terms_of(words)))
         if len(word) <= CACHE_LENGTH:
             if len(self) >= CACHE_WORDS:
                 self.clear()
@@ -200,12 +219,13 @@ def choose_terms(labelled: DataFrame, costs: np.ndarray) -> list[str]:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: tuple[Counter, Counter] = (Counter(), Counter())
         restored: dict[str, set[str]] = {}
+        table = costs.tolist()
         for batch in batches:
             for text, toxic in zip(texts_of(batch.column(0)), batch.column(1).to_pylist()):
                 terms: set[str] = set()
                 for word in {*text.split(), *(m[0] for m in SPACED.finditer(text))}:
                     if word not in restored:
-                        restored[word] = terms_of(plain_words(word, costs))
+                        restored[word] = terms_of(plain_words(word, table))
                     terms |= restored[word]
                 counts[toxic == 1].update(terms)
         keys = list(counts[0].keys() | counts[1].keys())

@@ -185,6 +185,20 @@ def test_disguised_words_are_restored():
     assert toxicity.plain_words("Garden,", costs) == ["garden"]
 
 
+def test_readings_of_a_character_are_worked_out_once(monkeypatch):
+    looked_up = []
+    code = toxicity.letter_code
+    monkeypatch.setattr(toxicity, "letter_code", lambda c: looked_up.append(c) or code(c))
+    costs = toxicity.letter_costs(np.zeros(toxicity.LETTERS**3), [("pebble", 5.0), ("tree", 5.0)])
+    toxicity.plain_words("pebble", costs)
+    del looked_up[:]
+    # Disguised spellings made up for this test; all their letters are known by now.
+    assert [toxicity.plain_words(w, costs)[0] for w in ("pebble", "pebbbble", "PEBBLE!!!")] == ["pebble"] * 3
+    assert len(looked_up) <= 4
+    # Odd words: none at all, signs only, and letters without a code of their own.
+    assert [toxicity.plain_words(w, costs) for w in ("", "!!!", "ßß")] == [[], [], ["ß", "ßß"]]
+
+
 @pytest.mark.parametrize("job, label", [(quality.document_quality, "quality"), (toxicity.document_toxicity, "toxic")])
 def test_held_out_accuracy(spark, data_root, job, label):
     folder = os.path.join(data_root, "sf0.01")
